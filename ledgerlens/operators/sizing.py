@@ -1,0 +1,19 @@
+"""Broadcast only what has been measured to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` holds at most ``limit`` rows; reads at most limit + 1 rows."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame | None:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else None.
+
+    Callers use the None result to switch to a shuffle-based plan.
+    """
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else None
