@@ -32,7 +32,7 @@ def strict_date(text: Column | str) -> Column:
     gives NULL.
     """
     text = _col(text)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def is_missing_value(value: Column | str) -> Column:
