@@ -8,6 +8,7 @@ never falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,15 +42,23 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, or a clear error."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder of this session.
+
+    A session in local mode runs on one machine, so when no folder is named
+    a fresh scratch folder is created and set; on a cluster a missing
+    setting is an error, never a silent machine-local fallback.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: the job needs a shared folder for "
-            "its state; set it on the session or call setCheckpointDir"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: the job needs a shared folder for "
+                "its state; set it on the session or call setCheckpointDir"
+            )
+        root = tempfile.mkdtemp(prefix="ledgerlens-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
