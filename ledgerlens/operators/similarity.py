@@ -3,10 +3,10 @@
 Both joins generate candidate pairs from shared signatures and then verify
 each candidate exactly, so every true pair is found and no false pair is kept.
 
-* Edit distance: two strings within distance ``k`` both reduce, by deleting
-  at most ``k`` characters each, to a common string (a substitution is one
-  deletion on each side). Joining strings on their deletion variants finds
-  every such pair; ``levenshtein`` with a threshold then verifies it.
+* Edit distance: cut each string into ``k + 1`` segments; a string within
+  ``k`` edits keeps one segment intact near the same position (pigeonhole).
+  Joining segments with position-shifted substrings finds every such pair;
+  ``levenshtein`` with a threshold then verifies it.
 * Jaccard: with tokens ordered rarest first, two sets whose similarity is at
   least ``t`` share a token among the first ``n - ceil(t * n) + 1`` tokens of
   each (prefix filtering). Intersections are then counted by joins.
@@ -20,36 +20,67 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _deletion_variants(text: str, max_deletions: int) -> str:
-    """SQL expression: array of ``text`` with up to ``max_deletions`` characters removed."""
-    if max_deletions not in (1, 2):
-        raise ValueError("max_deletions must be 1 or 2")
-    one = (
-        f"transform(sequence(1, char_length({text})), "
-        f"i -> concat(substring({text}, 1, i - 1), substring({text}, i + 1)))"
-    )
-    if max_deletions == 1:
-        return f"array_union(array({text}), {one})"
-    two = (
-        f"flatten(transform(sequence(1, char_length({text})), i -> "
-        f"transform(sequence(i + 1, greatest(i + 1, char_length({text}))), j -> "
-        f"concat(substring({text}, 1, i - 1), substring({text}, i + 1, j - i - 1), "
-        f"substring({text}, j + 1)))))"
-    )
-    return f"array_union(array({text}), array_union({one}, {two}))"
+def _segment_len(length: str, i: str, parts: int) -> str:
+    """SQL: length of segment ``i`` when a string of ``length`` is cut into ``parts``."""
+    return f"(({length}) div {parts} + IF({i} >= {parts} - (({length}) % {parts}), 1, 0))"
+
+
+def _segment_start(length: str, i: str, parts: int) -> str:
+    """SQL: 0-based start of segment ``i`` (shorter segments come first)."""
+    return f"({i} * (({length}) div {parts}) + greatest(0, {i} - ({parts} - (({length}) % {parts}))))"
 
 
 def edit_distance_pairs(strings: DataFrame, column: str, max_distance: int = 2) -> DataFrame:
-    """Pairs ``(a, b)``, ``a < b``, of distinct strings within ``max_distance`` edits."""
+    """Pairs ``(a, b)``, ``a < b``, of distinct strings within ``max_distance`` edits.
+
+    Each string ``a`` is cut into ``max_distance + 1`` segments; with at most
+    ``max_distance`` edits one segment survives intact in ``b``, shifted by
+    at most ``max_distance`` positions, and ``b`` is at most that much
+    longer or shorter. So ``a``'s segments are joined with the substrings of
+    ``b`` at those shifted positions, for every length ``a`` may have; each
+    string yields a constant number of signatures. Strings shorter than
+    ``max_distance + 1`` characters cannot be cut and are left out; callers
+    filter to a minimum length at least that large.
+    """
+    k = int(max_distance)
+    parts = k + 1
     words = strings.select(F.col(column).alias("w")).where(F.col("w").isNotNull()).distinct()
-    variants = words.select("w", F.explode(F.expr(_deletion_variants("w", max_distance))).alias("v")).distinct()
-    left = variants.select(F.col("w").alias("a"), "v")
-    right = variants.select(F.col("w").alias("b"), "v")
-    candidates = left.join(right, "v").where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    distance = F.levenshtein("a", "b", max_distance)
-    return candidates.withColumn("distance", distance).where(
-        (F.col("distance") >= 0) & (F.col("distance") <= max_distance)
+    words = words.withColumn("n", F.char_length("w")).where(F.col("n") >= k + 1)
+    seg_len = _segment_len("n", "i", parts)
+    seg_start = _segment_start("n", "i", parts)
+    own = words.where(F.col("n") >= parts).select(
+        F.col("w").alias("a"),
+        F.col("n").alias("len_a"),
+        F.explode(
+            F.expr(
+                f"transform(sequence(0, {parts - 1}), i -> named_struct('i', i, "
+                f"'txt', substring(w, {seg_start} + 1, {seg_len})))"
+            )
+        ).alias("s"),
+    ).select("a", "len_a", "s.i", "s.txt")
+    # Substrings of b where a segment of a string of length m could sit.
+    m_len = _segment_len("m", "i", parts)
+    m_start = _segment_start("m", "i", parts)
+    probes = words.select(
+        F.col("w").alias("b"),
+        F.explode(
+            F.expr(
+                f"flatten(transform(sequence(greatest(n - {k}, {parts}), n + {k}), m -> "
+                f"flatten(transform(sequence(0, {parts - 1}), i -> "
+                f"transform(filter(sequence({m_start} - {k}, {m_start} + {k}), "
+                f"q -> q >= 0 AND q + {m_len} <= n), "
+                f"q -> named_struct('len_a', m, 'i', i, 'txt', substring(w, q + 1, {m_len})))))))"
+            )
+        ).alias("p"),
+    ).select("b", "p.len_a", "p.i", "p.txt")
+    candidates = (
+        own.join(probes, ["len_a", "i", "txt"])
+        .where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
     )
+    distance = F.levenshtein("a", "b", k)
+    return candidates.withColumn("distance", distance).where((F.col("distance") >= 0) & (F.col("distance") <= k))
 
 
 def jaccard_pairs(memberships: DataFrame, entity: str, token: str, threshold: float) -> DataFrame:
