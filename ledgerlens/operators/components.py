@@ -23,7 +23,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     links = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     links = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     links = links.checkpoint()
-    labels = nodes.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
+    # Only linked nodes take part in the rounds; every other node is its own component.
+    linked = links.select(F.col("src").alias("node")).distinct()
+    labels = linked.withColumn("component", F.col("node")).checkpoint()
+    everyone = nodes.select("node").distinct()
     for _ in range(max_rounds):
         reach = (
             links.join(labels.select(F.col("node").alias("src"), F.col("component").alias("c")), "src")
@@ -44,5 +47,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         changed = step.where(F.col("old") != F.col("component")).limit(1).count()
         labels = step.select("node", "component")
         if changed == 0:
-            return labels
+            return everyone.join(labels, "node", "left").select(
+                "node", F.coalesce("component", "node").alias("component")
+            )
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

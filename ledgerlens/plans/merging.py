@@ -86,20 +86,25 @@ def append_batch(actions: DataFrame, stored: DataFrame, fact_table: str) -> bool
 
 
 def latest_raw_values(raw: DataFrame, company_list: DataFrame) -> DataFrame:
-    """Per key of valid raw rows, the value of the latest extraction (NULL when those disagree)."""
+    """Per key of valid raw rows, the value of the latest extraction (NULL when those disagree).
+
+    Two hash aggregations, both combined map-side: per (key, extraction time)
+    the smallest and largest value, then per key the pair at the latest time
+    (unique at that level, so ``max_by`` is deterministic).
+    """
+    key = ["ticker", "statement_type", "line_item", "period_date"]
     tagged = tag_raw_rows(raw, company_list).where(F.col("reason").isNull())
-    # The latest extraction's largest and smallest value, in one map-side combined pass.
-    per_key = tagged.groupBy("ticker", "statement_type", "line_item", "period_date").agg(
-        F.max(F.struct("extracted_at", "value")).alias("hi"),
-        F.max(F.struct("extracted_at", (-F.col("value")).alias("neg"))).alias("lo"),
+    per_time = tagged.groupBy(*key, "extracted_at").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    per_key = per_time.groupBy(*key).agg(
+        F.max_by("lo", "extracted_at").alias("lo"), F.max_by("hi", "extracted_at").alias("hi")
     )
-    agree = F.col("hi.value") == -F.col("lo.neg")
+    agree = F.col("lo") == F.col("hi")
     return per_key.select(
         "ticker",
         "statement_type",
         "line_item",
         F.col("period_date").alias("period"),
-        F.when(agree, F.col("hi.value").try_cast(FACT_VALUE)).alias("raw_value"),
+        F.when(agree, F.col("hi").try_cast(FACT_VALUE)).alias("raw_value"),
         agree.alias("has_raw"),
     )
 
@@ -107,24 +112,19 @@ def latest_raw_values(raw: DataFrame, company_list: DataFrame) -> DataFrame:
 def merge_restatements(raw: DataFrame, company_list: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored table with restated raw values applied and new raw keys added."""
     latest = latest_raw_values(raw, company_list).where("has_raw").drop("has_raw")
-    s = stored.select("id", *FACT_KEY, F.col("value").alias("stored_value"), F.lit(True).alias("_stored"))
-    both = s.join(latest, FACT_KEY, "full_outer")
-    is_stored = F.col("_stored").isNotNull()
+    kept = stored.select("id", *FACT_KEY, F.col("value").alias("stored_value")).join(latest, FACT_KEY, "left")
     has_raw = F.col("raw_value").isNotNull()
-    origin = (
-        F.when(is_stored & (~has_raw | F.col("raw_value").eqNullSafe(F.col("stored_value"))), F.lit("stored"))
-        .when(is_stored, F.lit("updated"))
-        .otherwise(F.lit("new"))
-    )
-    merged = both.select(
+    unchanged = ~has_raw | F.col("raw_value").eqNullSafe(F.col("stored_value"))
+    kept = kept.select(
         "id",
         *FACT_KEY,
         F.when(has_raw, F.col("raw_value")).otherwise(F.col("stored_value")).alias("value"),
-        origin.alias("origin"),
+        F.when(unchanged, F.lit("stored")).otherwise(F.lit("updated")).alias("origin"),
+    )
+    added = latest.join(stored.select(*FACT_KEY), FACT_KEY, "left_anti").select(
+        *FACT_KEY, F.col("raw_value").alias("value"), F.lit("new").alias("origin")
     )
-    kept = merged.where(F.col("origin") != "new")
-    new = fresh_ids(merged.where(F.col("origin") == "new").drop("id"), stored)
-    return kept.unionByName(new.select(*kept.columns))
+    return kept.unionByName(fresh_ids(added, stored).select(*kept.columns))
 
 
 def restatement_merge(spark: SparkSession, base_dir: str) -> DataFrame:
