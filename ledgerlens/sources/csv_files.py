@@ -1,8 +1,8 @@
 """Raw statement CSV datasets: one headed dataset per statement file.
 
 Written columns are ``line_item, period, value, ticker, company_name`` with
-a header, fields quoted by doubling quotes, white space kept, NULL as an
-empty field and the empty string as ``""``. Doubles are written in their
+a header, fields quoted by doubling quotes, white space kept, NULL as
+``\\N`` and the empty string as ``""``. Doubles are written in their
 shortest round-trip form (``NaN``, ``Infinity`` included), so reading back
 with the fixed schema returns every row unchanged. A malformed value fails
 the read (``FAILFAST``) instead of silently becoming NULL.
@@ -16,13 +16,16 @@ from pyspark.sql import types as T
 from ledgerlens.schemas import RAW_CSV
 from ledgerlens.sources.versioned import commit_version, latest_version, version_path
 
+# Marker written for NULL, so that NULL and the empty string stay apart.
+NULL_MARK = "\\N"
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": NULL_MARK,
     "emptyValue": '""',
     "maxRecordsPerFile": "1000000",
 }
@@ -35,7 +38,7 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": NULL_MARK,
     "emptyValue": "",
     "nanValue": "NaN",
     "positiveInf": "Infinity",
