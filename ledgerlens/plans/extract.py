@@ -101,7 +101,7 @@ def extract_ingest_status(spark: SparkSession, base_dir: str) -> DataFrame:
 class ExtractRun:
     rows: DataFrame
     status: DataFrame
-    csv_version: str
+    csv_version: str | None
     status_version: str
 
 
@@ -109,11 +109,14 @@ def extract_job(landed: DataFrame, company_list: DataFrame, csv_root: str, statu
     """Write one headed CSV dataset per statement type (types without rows get none)
     as a new version of ``csv_root``, and the per-ticker status to ``status_root``."""
     rows = extract_rows(landed, company_list)
+    status = ticker_status(landed, company_list).drop("all_cells")
+    status_version, _ = commit_version(status, status_root)
+    if rows.limit(1).count() == 0:
+        # No company succeeded: write no statement dataset at all.
+        return ExtractRun(rows, status, None, status_version)
     as_raw = rows.withColumn(
         "source_file",
         F.coalesce(*[F.when(F.col("statement_type") == k, F.lit(f)) for k, f in FILE_OF_TYPE.items()]),
     ).drop("statement_type")
     csv_version = write_raw_csv(as_raw, csv_root)
-    status = ticker_status(landed, company_list).drop("all_cells")
-    status_version, _ = commit_version(status, status_root)
     return ExtractRun(rows, status, csv_version, status_version)

@@ -26,7 +26,7 @@ from ledgerlens.plans.loading import build_companies_table, quarantined_rows, ra
 from ledgerlens.plans.merging import append_actions, fresh_ids
 from ledgerlens.schemas import FACT_KEY
 from ledgerlens.session import work_dir
-from ledgerlens.sources.csv_files import read_raw_csv
+from ledgerlens.sources.csv_files import RAW_CSV_WITH_FILE, read_raw_csv
 from ledgerlens.sources.tables import FinTables, table_path
 from ledgerlens.sources.versioned import commit_version, version_path
 
@@ -45,9 +45,11 @@ def refresh(spark: SparkSession, base_dir: str, run_root: str) -> DataFrame:
     steps: list[tuple[str, str, int]] = []
 
     extracted = extract_job(t.landed, t.company_list, f"{run_root}/raw_csv", f"{run_root}/extract_status")
-    raw = read_raw_csv(spark, version_path(f"{run_root}/raw_csv", extracted.csv_version)).withColumn(
-        "extracted_at", F.lit(None).cast("timestamp")
-    )
+    if extracted.csv_version is None:
+        raw = spark.createDataFrame([], RAW_CSV_WITH_FILE)
+    else:
+        raw = read_raw_csv(spark, version_path(f"{run_root}/raw_csv", extracted.csv_version))
+    raw = raw.withColumn("extracted_at", F.lit(None).cast("timestamp"))
     steps.append(("extract", f"{run_root}/raw_csv", raw.count()))
 
     companies = build_companies_table(raw, t.sector_map, f"{run_root}/companies")

@@ -106,3 +106,29 @@ def test_csv_read_fails_on_malformed_value(spark, scratch):
     spark.createDataFrame([("Revenue,2024-12-31,abc,A.JK,A",)], "v string").write.text(path)
     with pytest.raises(Exception):
         read_raw_csv(spark, f"{scratch}/bad").collect()
+
+
+def test_sources_for_wide_and_json_landings(spark, scratch):
+    from ledgerlens.sources.csv_files import read_statement_csv
+    from ledgerlens.sources.landed import read_landed_json, select_statement, unpivot_wide
+
+    wide = spark.createDataFrame([("Total Revenue", 1.0, None), ("Net Income", None, 2.0)],
+                                 "line_item string, `2024-12-31` double, `2025-12-31` double")
+    long = {(r["line_item"], r["period"], r["value"]) for r in unpivot_wide(wide).collect()}
+    assert long == {("Total Revenue", "2024-12-31", 1.0), ("Total Revenue", "2025-12-31", None),
+                    ("Net Income", "2024-12-31", None), ("Net Income", "2025-12-31", 2.0)}
+    assert unpivot_wide(wide.select("line_item")).count() == 0
+
+    folder = f"{scratch}/landing/ticker=AAAA.JK/statement_type=income"
+    # Made-up landing lines; the second one is deliberately cut off.
+    spark.createDataFrame([('{"line_item": "Total Revenue", "cells": {"2024-12-31": 5.0}}',),
+                           ('{"line_item": "Net Inc',)], "v string").coalesce(1).write.text(folder)
+    lines = read_landed_json(spark, f"{scratch}/landing").collect()
+    assert sorted((r["ticker"], r["corrupt_record"] is None) for r in lines) == [("AAAA.JK", False), ("AAAA.JK", True)]
+    good = [r for r in lines if r["corrupt_record"] is None][0]
+    assert [tuple(c) for c in good["cells"]] == [("2024-12-31", 5.0)]
+
+    companies = spark.createDataFrame([("AAAA.JK", "A")], "ticker string, company_name string")
+    with pytest.raises(ValueError):
+        select_statement(spark.createDataFrame([], "ticker string, statement_type string"), companies, "equity")
+    assert read_statement_csv(spark, f"{scratch}/absent.csv").count() == 0
