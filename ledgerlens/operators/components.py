@@ -23,10 +23,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     links = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     links = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     links = links.checkpoint()
+    everyone = nodes.select("node").distinct()
+    if links.limit(1).count() == 0:
+        return everyone.withColumn("component", F.col("node"))
     # Only linked nodes take part in the rounds; every other node is its own component.
     linked = links.select(F.col("src").alias("node")).distinct()
     labels = linked.withColumn("component", F.col("node")).checkpoint()
-    everyone = nodes.select("node").distinct()
     for _ in range(max_rounds):
         reach = (
             links.join(labels.select(F.col("node").alias("src"), F.col("component").alias("c")), "src")

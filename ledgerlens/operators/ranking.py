@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import checkpoint_root
+
 
 def global_rank(
     df: DataFrame,
@@ -28,6 +30,10 @@ def global_rank(
     make the order total for the rank to be deterministic.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
+    # The input is read three times (quantiles, range sizes, ranking); cut it
+    # once so an expensive upstream (a scan and aggregation of facts) runs once.
+    df = df.checkpoint()
     if n_ranges is None:
         n_ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     k = F.col(key).cast("double")

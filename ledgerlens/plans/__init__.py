@@ -8,6 +8,6 @@ them take DataFrames so they compose with any source.
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The SQL that states what query ``name`` returns, for cross-checking engines."""
     return resources.files("ledgerlens.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")

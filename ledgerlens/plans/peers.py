@@ -38,6 +38,9 @@ def similar_label_groups(raw: DataFrame, max_distance: int = 2, min_length: int
         .distinct()
         .withColumn("normalized", normalize_label("line_item"))
     )
+    # The label vocabulary is small next to the raw rows and is read by every
+    # later step, so it is computed once.
+    labels = labels.checkpoint()
     nodes = labels.select(F.col("normalized").alias("node")).distinct()
     long = nodes.where(F.length("node") >= min_length)
     links = edit_distance_pairs(long, "node", max_distance)
@@ -55,6 +58,8 @@ def label_similarity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def peer_groups(facts: DataFrame, threshold: float = 0.9) -> DataFrame:
     items = facts.select("ticker", F.struct("statement_type", "line_item").alias("item")).distinct()
+    # One row per company and item, far fewer than facts and read by every later step.
+    items = items.checkpoint()
     sizes = items.groupBy("ticker").agg(F.count("*").alias("n_items"))
     links = jaccard_pairs(items, "ticker", "item", threshold)
     groups = group_members(sizes.select(F.col("ticker").alias("node")), links)

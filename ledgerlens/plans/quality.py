@@ -222,7 +222,7 @@ MAX_CORE_METRICS = 1000
 
 
 def core_categories(core_metric_map: DataFrame) -> list[str]:
-    """The metric categories of the core map, a small reference table of bounded size."""
+    """The metric categories of the core map, a small lookup table of bounded size."""
     rows = core_metric_map.select("metric_category").distinct().limit(MAX_CORE_METRICS + 1).collect()
     if len(rows) > MAX_CORE_METRICS:
         raise ValueError(f"core metric map holds more than {MAX_CORE_METRICS} categories")

@@ -1,4 +1,4 @@
-"""Table schemas, statement files and the default reference data."""
+"""Table schemas, statement files and the default lookup data."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from helpers import as_multiset, data, duck
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import reference_sql
+from ledgerlens.plans import expected_sql
 from ledgerlens.plans.extract import extract_rows
 from ledgerlens.schemas import LANDED_LINE, RAW_ROW
 from ledgerlens.sources.tables import FinTables
@@ -68,7 +68,7 @@ def test_hourly_counts_include_late_lines(spark, scratch):
     run_available(start_landing_counts(source(spark, src, LANDED_LINE), paths))
     land(landed.where(F.col("landing_id") <= cut), src, 1)
     run_available(start_landing_counts(source(spark, src, LANDED_LINE), paths))
-    expected = duck(base).execute(reference_sql("stream_landing_counts_hourly")).fetchall()
+    expected = duck(base).execute(expected_sql("stream_landing_counts_hourly")).fetchall()
     assert as_multiset(read_latest(spark, paths.output).collect()) == as_multiset(expected)
 
 
@@ -82,7 +82,7 @@ def test_latest_value_ignores_older_late_landings(spark, scratch):
     run_available(start_latest_values(source(spark, src, LANDED_LINE), paths))
     land(landed.where(F.col("fetched_at") < F.lit(newest) - F.expr("INTERVAL 20 DAYS")), src, 1)
     run_available(start_latest_values(source(spark, src, LANDED_LINE), paths))
-    expected = duck(base).execute(reference_sql("stream_latest_landed_value")).fetchall()
+    expected = duck(base).execute(expected_sql("stream_latest_landed_value")).fetchall()
     assert as_multiset(read_latest(spark, paths.output).collect()) == as_multiset(expected)
 
 
@@ -96,5 +96,5 @@ def test_dedup_restart_does_not_emit_a_row_twice(spark, scratch):
     land(rows, src, 1)
     run_available(start_raw_dedup(source(spark, src, RAW_ROW), paths))
     got = spark.read.parquet(paths.output).collect()
-    expected = duck(base).execute(reference_sql("stream_raw_dedup")).fetchall()
+    expected = duck(base).execute(expected_sql("stream_raw_dedup")).fetchall()
     assert as_multiset(got) == as_multiset(expected)
