@@ -8,12 +8,14 @@ ends, and do the balance sheets balance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import (
     is_infinite,
+    is_missing_value,
     normalize_label,
+    statement_type_of,
     strict_date,
 )
 from ledgerlens.operators.view import configured
@@ -176,21 +178,25 @@ def balance_identity_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def common_size_income(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every income fact as a share of the same company-period's total revenue."""
+    """Every income fact as a share of the same company-period's total revenue.
+
+    Revenue per company and period is an aggregation joined back on that
+    key, so a company-period with very many items is split by the join's
+    skew handling instead of being gathered in one window task.
+    """
     facts = FinTables(spark, base_dir).stored_facts.where(F.col("statement_type") == "income")
-    revenue = F.max(F.when(F.col("line_item") == TOTAL_REVENUE, F.col("value"))).over(
-        Window.partitionBy("ticker", "period")
-    )
-    return (
-        facts.withColumn("revenue", revenue)
+    revenue = (
+        facts.where(F.col("line_item") == TOTAL_REVENUE)
+        .groupBy("ticker", "period")
+        .agg(F.max("value").alias("revenue"))
         .where(F.col("revenue").isNotNull() & (F.col("revenue") != 0))
-        .select(
-            "ticker",
-            "period",
-            "line_item",
-            "value",
-            (F.col("value").cast("double") / F.col("revenue").cast("double")).alias("share"),
-        )
+    )
+    return facts.join(revenue, ["ticker", "period"]).select(
+        "ticker",
+        "period",
+        "line_item",
+        "value",
+        (F.col("value").cast("double") / F.col("revenue").cast("double")).alias("share"),
     )
 
 
@@ -227,3 +233,50 @@ def core_categories(core_metric_map: DataFrame) -> list[str]:
     if len(rows) > MAX_CORE_METRICS:
         raise ValueError(f"core metric map holds more than {MAX_CORE_METRICS} categories")
     return sorted(r[0] for r in rows if r[0] is not None)
+
+
+def restated_value_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct value a restated raw fact key has carried, with when it was extracted.
+
+    A key (ticker, statement type, line item, period text) is restated when
+    its finite values differ. One row per such key and value: first and last
+    extraction time and the rows carrying it, plus the key's value count.
+    """
+    raw = FinTables(spark, base_dir).raw_rows.withColumn("statement_type", statement_type_of("source_file"))
+    key = ["ticker", "statement_type", "line_item", "period"]
+    rows = raw.where(
+        F.col("ticker").isNotNull() & F.col("line_item").isNotNull() & F.col("period").isNotNull()
+        & ~is_missing_value("value") & ~is_infinite("value")
+    )
+    per_value = rows.groupBy(*key, "value").agg(
+        F.min("extracted_at").alias("first_extracted"),
+        F.max("extracted_at").alias("last_extracted"),
+        F.count("*").alias("n_rows"),
+    )
+    restated = per_value.groupBy(*key).agg(F.count("*").alias("n_values")).where(F.col("n_values") >= 2)
+    return per_value.join(restated, key)
+
+
+def core_metric_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per core metric and year: companies reporting it among companies with any fact that year."""
+    t = FinTables(spark, base_dir)
+    facts = configured(t.stored_facts, t.company_list).withColumn("year", F.year("period"))
+    active = facts.select("ticker", "year").distinct().groupBy("year").agg(F.count("*").alias("n_active"))
+    core = t.core_metric_map.select("line_item", "metric_category")
+    reporting = (
+        facts.join(core, "line_item")
+        .select("metric_category", "ticker", "year")
+        .distinct()
+        .groupBy("metric_category", "year")
+        .agg(F.count("*").alias("n_companies"))
+    )
+    grid = active.withColumn(
+        "metric_category", F.explode(F.array(*[F.lit(c) for c in core_categories(t.core_metric_map)]))
+    )
+    return grid.join(reporting, ["metric_category", "year"], "left").select(
+        "metric_category",
+        F.col("year").cast("int").alias("year"),
+        F.coalesce("n_companies", F.lit(0)).cast("bigint").alias("n_companies"),
+        "n_active",
+        (F.coalesce("n_companies", F.lit(0)) / F.col("n_active")).cast("double").alias("share"),
+    )
