@@ -72,3 +72,9 @@ def read_latest(spark: SparkSession, root: str, fmt: str = "parquet", **options:
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load(version_path(root, found[0]))
+
+
+def create_table(spark: SparkSession, root: str, schema) -> str:
+    """Start a dataset at ``root`` with an empty first version of the given schema."""
+    version, _ = commit_version(spark.createDataFrame([], schema), root)
+    return version
