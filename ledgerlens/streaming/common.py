@@ -81,18 +81,32 @@ def log_write(spark: SparkSession, root: str, batch_id: int, write_id: str) -> N
     )
 
 
-def committed_writes(spark: SparkSession, root: str) -> DataFrame:
-    """One committed write id per batch id: the first one logged."""
-    log = spark.read.parquet(f"{root}/{WRITE_LOG}")
-    return log.groupBy("batch_id").agg(F.min_by("write_id", "logged_at").alias("write_id"))
+WRITE_LOG_SCHEMA = "batch_id bigint, write_id string, logged_at timestamp"
 
 
-def is_logged(spark: SparkSession, root: str, batch_id: int) -> bool:
-    """Whether a write of ``batch_id`` already committed to ``root``."""
+def ensure_write_log(spark: SparkSession, root: str) -> None:
+    """Create an empty write log at ``root`` unless one exists, before a stream starts."""
+    if not _exists(spark, f"{root}/{WRITE_LOG}"):
+        spark.createDataFrame([], WRITE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{WRITE_LOG}")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        log = spark.read.parquet(f"{root}/{WRITE_LOG}")
+        spark.read.parquet(path).schema
+        return True
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return False
         raise
+
+
+def committed_writes(spark: SparkSession, root: str) -> DataFrame:
+    """One committed write id per batch id: the first one logged."""
+    log = spark.read.parquet(f"{root}/{WRITE_LOG}")
+    return log.groupBy("batch_id").agg(F.min_by("write_id", "logged_at").alias("write_id"))
+
+
+def is_logged(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """Whether a write of ``batch_id`` already committed to ``root`` (log made by ``ensure_write_log``)."""
+    log = spark.read.parquet(f"{root}/{WRITE_LOG}")
     return log.where(F.col("batch_id") == batch_id).limit(1).count() > 0

@@ -24,10 +24,11 @@ from ledgerlens.plans.extract import landed_lines
 from ledgerlens.schemas import LANDED_LINE
 from ledgerlens.session import work_dir
 from ledgerlens.sources.tables import FinTables
-from ledgerlens.sources.versioned import commit_version, latest_version, read_latest
+from ledgerlens.sources.versioned import commit_version, create_table, latest_version, read_latest
 from ledgerlens.streaming.common import (
     StreamPaths,
     committed_writes,
+    ensure_write_log,
     is_logged,
     log_write,
     named_table_stream,
@@ -101,18 +102,24 @@ def latest_cells(lines: DataFrame) -> DataFrame:
     )
 
 
+LATEST_SCHEMA = (
+    "ticker string, statement_type string, line_item string, period string, "
+    "value double, fetched_at timestamp, landing_id bigint"
+)
+
+
 def upsert_latest(batch: DataFrame, table_root: str) -> None:
     """Replace the rows of the batch's keys in the keyed table, as one new version."""
-    spark = batch.sparkSession
-    if latest_version(spark, table_root) is None:
-        merged = batch
-    else:
-        previous = read_latest(spark, table_root)
-        merged = previous.join(batch.select(*LATEST_KEY), LATEST_KEY, "left_anti").unionByName(batch)
+    previous = read_latest(batch.sparkSession, table_root)
+    merged = previous.join(batch.select(*LATEST_KEY), LATEST_KEY, "left_anti").unionByName(batch)
     commit_version(merged, table_root)
 
 
 def start_latest_values(lines: DataFrame, paths: StreamPaths, available_now: bool = True):
+    spark = lines.sparkSession
+    if latest_version(spark, paths.output) is None:
+        create_table(spark, paths.output, LATEST_SCHEMA)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         upsert_latest(batch, paths.output)
 
@@ -136,6 +143,9 @@ def stream_latest_landed_value(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- continuous extract
 
 
+STATUS_SCHEMA = "ticker string, corrupt_lines bigint, cells bigint, through_batch bigint"
+
+
 class LandedExtractSink:
     """foreachBatch sink of the streaming extract: cell rows plus per-company status."""
 
@@ -144,6 +154,12 @@ class LandedExtractSink:
         self.rows_root = f"{root}/rows"
         self.status_root = f"{root}/status"
 
+    def prepare(self, spark: SparkSession) -> None:
+        """Create the write log and an empty status table before the first batch."""
+        ensure_write_log(spark, self.rows_root)
+        if latest_version(spark, self.status_root) is None:
+            create_table(spark, self.status_root, STATUS_SCHEMA)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = landed_lines(batch).join(self.company_list, "ticker").persist()
@@ -179,11 +195,10 @@ class LandedExtractSink:
             F.count_if(F.col("corrupt_record").isNotNull()).alias("corrupt_lines"),
             F.sum(cells).cast("bigint").alias("cells"),
         )
-        if latest_version(spark, self.status_root) is not None:
-            previous = read_latest(spark, self.status_root)
-            if previous.where(F.col("through_batch") >= batch_id).limit(1).count() > 0:
-                return
-            update = previous.select("ticker", "corrupt_lines", "cells").unionByName(update)
+        previous = read_latest(spark, self.status_root)
+        if previous.where(F.col("through_batch") >= batch_id).limit(1).count() > 0:
+            return
+        update = previous.select("ticker", "corrupt_lines", "cells").unionByName(update)
         status = (
             update.groupBy("ticker")
             .agg(F.sum("corrupt_lines").alias("corrupt_lines"), F.sum("cells").alias("cells"))
@@ -193,10 +208,6 @@ class LandedExtractSink:
 
     def result(self, spark: SparkSession) -> DataFrame:
         """Rows of every company whose lines so far are all sound and hold some cell."""
-        if latest_version(spark, self.status_root) is None:
-            return spark.createDataFrame(
-                [], "line_item string, period string, value double, ticker string, company_name string, statement_type string"
-            )
         ok = read_latest(spark, self.status_root).where((F.col("corrupt_lines") == 0) & (F.col("cells") > 0))
         rows = spark.read.parquet(self.rows_root).join(
             committed_writes(spark, self.rows_root), ["batch_id", "write_id"], "left_semi"
@@ -210,6 +221,7 @@ def start_landed_extract(
     lines: DataFrame, company_list: DataFrame, root: str, available_now: bool = True
 ) -> tuple[LandedExtractSink, object]:
     sink = LandedExtractSink(company_list, f"{root}/output")
+    sink.prepare(lines.sparkSession)
     writer = lines.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return sink, writer.start()
