@@ -8,6 +8,7 @@ map-side, so no company's history is gathered in one task or on the driver.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
@@ -23,6 +24,8 @@ from ledgerlens.plans.reports import by_category, yearly_item
 from ledgerlens.schemas import TOTAL_REVENUE
 from ledgerlens.sources.tables import FinTables
 
+LOG = logging.getLogger(__name__)
+
 RATIO_FEATURES = ["roa", "roe", "debt_to_equity", "opex_ratio", "net_margin"]
 # Ratios are clipped to this range before averaging so one tiny denominator
 # cannot dominate a company's profile.
@@ -117,9 +120,18 @@ def classify_sectors(raw: DataFrame, sector_map: DataFrame, holdout_fraction: in
 
 
 def sector_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predicted sector of every raw ticker, learnt from the hand-kept labels."""
+    """Predicted sector of every raw ticker, learnt from the hand-kept labels.
+
+    The hold-out accuracy is logged; ``classify_sectors`` returns it too.
+    """
     t = FinTables(spark, base_dir)
-    return classify_sectors(t.raw_rows, t.sector_map).predictions
+    model = classify_sectors(t.raw_rows, t.sector_map)
+    LOG.info(
+        "sector classifier hold-out accuracy %s on %d labelled companies",
+        "n/a" if model.holdout_accuracy is None else f"{model.holdout_accuracy:.3f}",
+        model.holdout_size,
+    )
+    return model.predictions
 
 
 # ---------------------------------------------------------------- revenue forecast

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import is_infinite, is_missing_value, statement_type_of, strict_date
+from ledgerlens.operators.ids import fresh_ids
 from ledgerlens.operators.view import configured
 from ledgerlens.schemas import (
     FACT_KEY,
@@ -206,14 +207,6 @@ def raw_stored_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconcile(raw_facts(t.raw_rows, t.company_list), t.stored_facts)
 
 
-def with_new_ids(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Give rows unique BIGINT ids above every stored id (unique, not dense)."""
-    top = 0
-    if stored is not None:
-        top = stored.agg(F.max("id")).first()[0] or 0
-    return rows.withColumn("id", F.lit(top).cast("bigint") + 1 + F.monotonically_increasing_id())
-
-
 # ---------------------------------------------------------------- dimensions
 
 
@@ -326,7 +319,7 @@ def load_facts_job(
             raise ValueError(f"append rejected, keys already stored: {clashes.limit(20).collect()}")
     quarantine = quarantined_rows(raw, company_list)
     q_version, _ = commit_version(quarantine, quarantine_table)
-    stamped = with_new_ids(facts, stored).withColumn("loaded_at", F.current_timestamp())
+    stamped = fresh_ids(facts, stored, FACT_KEY).withColumn("loaded_at", F.current_timestamp())
     f_version, _ = commit_version(stamped.select("id", *FACT_KEY, "value", "loaded_at"), fact_table)
     return FactLoad(facts, quarantine, accounting(raw, company_list), f_version, q_version)
 

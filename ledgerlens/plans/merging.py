@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import is_infinite, is_missing_value, strict_date
-from ledgerlens.operators.ranking import global_rank
+from ledgerlens.operators.ids import fresh_ids
 from ledgerlens.plans.extract import extract_rows
 from ledgerlens.plans.loading import tag_raw_rows
 from ledgerlens.schemas import FACT_KEY, FACT_VALUE
@@ -61,15 +61,6 @@ def incremental_fact_append(spark: SparkSession, base_dir: str) -> DataFrame:
     return append_actions(landed_batch(t.landed, t.company_list), t.stored_facts)
 
 
-def fresh_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Deterministic unique ids above every stored id: the key's rank in hash order."""
-    top = stored.agg(F.max("id")).first()[0] or 0
-    keyed = rows.withColumn("_h", F.xxhash64(*FACT_KEY))
-    order = [F.asc("_h")] + [F.asc(c) for c in FACT_KEY]
-    ranked = global_rank(keyed, "_h", order, descending=False, rank_col="_r")
-    return ranked.withColumn("id", F.lit(top).cast("bigint") + F.col("_r")).drop("_h", "_r")
-
-
 def append_batch(actions: DataFrame, stored: DataFrame, fact_table: str) -> bool:
     """Append the batch's new facts to ``fact_table`` unless any key conflicts.
 
@@ -79,7 +70,7 @@ def append_batch(actions: DataFrame, stored: DataFrame, fact_table: str) -> bool
     """
     if actions.where(F.col("action").isin("conflict", "batch_conflict")).limit(1).count() > 0:
         return False
-    new = fresh_ids(actions.where(F.col("action") == "append").select(*FACT_KEY, "value"), stored)
+    new = fresh_ids(actions.where(F.col("action") == "append").select(*FACT_KEY, "value"), stored, FACT_KEY)
     new = new.withColumn("loaded_at", F.current_timestamp())
     new.select("id", *FACT_KEY, "value", "loaded_at").write.mode("append").parquet(fact_table)
     return True
@@ -124,7 +115,7 @@ def merge_restatements(raw: DataFrame, company_list: DataFrame, stored: DataFram
     added = latest.join(stored.select(*FACT_KEY), FACT_KEY, "left_anti").select(
         *FACT_KEY, F.col("raw_value").alias("value"), F.lit("new").alias("origin")
     )
-    return kept.unionByName(fresh_ids(added, stored).select(*kept.columns))
+    return kept.unionByName(fresh_ids(added, stored, FACT_KEY).select(*kept.columns))
 
 
 def restatement_merge(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ from ledgerlens.operators.view import financials_view
 from ledgerlens.plans import reports
 from ledgerlens.plans.extract import extract_job
 from ledgerlens.plans.loading import build_companies_table, quarantined_rows, raw_facts, write_core_metrics
-from ledgerlens.plans.merging import append_actions, fresh_ids
+from ledgerlens.operators.ids import fresh_ids
+from ledgerlens.plans.merging import append_actions
 from ledgerlens.schemas import FACT_KEY
 from ledgerlens.session import work_dir
 from ledgerlens.sources.csv_files import RAW_CSV_WITH_FILE, read_raw_csv
@@ -64,7 +65,7 @@ def refresh(spark: SparkSession, base_dir: str, run_root: str) -> DataFrame:
     tables = f"{run_root}/tables"
     facts = t.stored_facts
     if not blocked:
-        new = fresh_ids(actions.where(F.col("action") == "append").select(*FACT_KEY, "value"), t.stored_facts)
+        new = fresh_ids(actions.where(F.col("action") == "append").select(*FACT_KEY, "value"), t.stored_facts, FACT_KEY)
         new = new.withColumn("loaded_at", F.current_timestamp()).select(*t.stored_facts.columns)
         facts = t.stored_facts.unionByName(new)
     steps.append(("fact_append", "appended" if not blocked else "rejected: conflicts", actions.count()))
