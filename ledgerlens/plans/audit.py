@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import statement_type_of
 from ledgerlens.operators.sizing import checked_broadcast
+from ledgerlens.session import checkpoint_root
 from ledgerlens.schemas import STATEMENT_TYPES
 from ledgerlens.sources.tables import FinTables
 
@@ -29,35 +30,52 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("statement_type", statement_type_of("source_file"))
 
 
-def file_stats(typed: DataFrame) -> DataFrame:
+def coverage_counts(raw: DataFrame) -> DataFrame:
+    """Raw rows per (statement_type, line_item, ticker), NULL labels included.
+
+    Every audit measure derives from this table, which is far smaller than
+    the raw rows (periods and repeats fold away map-side). It is computed
+    once per job and read from the checkpoint by every later step, so the
+    raw table is scanned once.
+    """
+    checkpoint_root(raw.sparkSession)
+    return (
+        typed_rows(raw)
+        .groupBy("statement_type", "line_item", "ticker")
+        .agg(F.count("*").alias("n_rows"))
+        .checkpoint()
+    )
+
+
+def file_stats(counts: DataFrame) -> DataFrame:
     """Rows and distinct companies per statement file, repeats and blank labels included."""
-    return typed.groupBy("statement_type").agg(
-        F.count("*").alias("n_rows"), F.countDistinct("ticker").alias("n_companies")
+    return counts.groupBy("statement_type").agg(
+        F.sum("n_rows").cast("bigint").alias("n_rows"), F.countDistinct("ticker").alias("n_companies")
     )
 
 
-def holders(typed: DataFrame) -> DataFrame:
+def holders(counts: DataFrame) -> DataFrame:
     """Distinct (statement_type, line_item, ticker) for non-NULL labels."""
-    return typed.where(F.col("line_item").isNotNull()).select("statement_type", "line_item", "ticker").distinct()
+    return counts.where(F.col("line_item").isNotNull()).select("statement_type", "line_item", "ticker")
 
 
-def item_coverage(typed: DataFrame) -> DataFrame:
+def item_coverage(counts: DataFrame) -> DataFrame:
     """Per file and line item: holder count and whether every company of the file holds it."""
-    counts = holders(typed).groupBy("statement_type", "line_item").agg(F.count("*").alias("n_holders"))
-    stats = file_stats(typed).select("statement_type", F.col("n_companies").alias("file_companies"))
-    return counts.join(stats, "statement_type").withColumn(
+    per_item = holders(counts).groupBy("statement_type", "line_item").agg(F.count("*").alias("n_holders"))
+    stats = file_stats(counts).select("statement_type", F.col("n_companies").alias("file_companies"))
+    return per_item.join(stats, "statement_type").withColumn(
         "is_shared", F.col("n_holders") == F.col("file_companies")
     )
 
 
 def audit_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file: rows, companies, shared and partial line items."""
-    typed = typed_rows(FinTables(spark, base_dir).raw_rows)
-    kinds = item_coverage(typed).groupBy("statement_type").agg(
+    counts = coverage_counts(FinTables(spark, base_dir).raw_rows)
+    kinds = item_coverage(counts).groupBy("statement_type").agg(
         F.count_if("is_shared").alias("shared_items"), F.count_if(~F.col("is_shared")).alias("partial_items")
     )
     return (
-        file_stats(typed)
+        file_stats(counts)
         .join(kinds, "statement_type", "left")
         .select(
             "statement_type",
@@ -71,11 +89,11 @@ def audit_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def line_item_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file and line item: the companies that report it and whether all do."""
-    typed = typed_rows(FinTables(spark, base_dir).raw_rows)
-    lists = holders(typed).groupBy("statement_type", "line_item").agg(
+    counts = coverage_counts(FinTables(spark, base_dir).raw_rows)
+    lists = holders(counts).groupBy("statement_type", "line_item").agg(
         F.count("*").alias("n_companies"), F.array_sort(F.collect_list("ticker")).alias("tickers")
     )
-    stats = file_stats(typed).select("statement_type", F.col("n_companies").alias("file_companies"))
+    stats = file_stats(counts).select("statement_type", F.col("n_companies").alias("file_companies"))
     return lists.join(stats, "statement_type").select(
         "statement_type",
         "line_item",
@@ -91,12 +109,12 @@ def rarest_partial_items(spark: SparkSession, base_dir: str, k: int = 15) -> Dat
     The per-file top-k runs as a window group limit, so each task keeps only
     its own first ``k`` rows per file before the shuffle.
     """
-    typed = typed_rows(FinTables(spark, base_dir).raw_rows)
-    partial = item_coverage(typed).where(~F.col("is_shared"))
+    counts = coverage_counts(FinTables(spark, base_dir).raw_rows)
+    partial = item_coverage(counts).where(~F.col("is_shared"))
     order = Window.partitionBy("statement_type").orderBy("n_holders", "line_item")
     top = partial.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     lists = (
-        holders(typed)
+        holders(counts)
         .join(top.select("statement_type", "line_item"), ["statement_type", "line_item"], "left_semi")
         .groupBy("statement_type", "line_item")
         .agg(F.array_sort(F.collect_list("ticker")).alias("tickers"))
@@ -132,12 +150,12 @@ def term_matches(items: DataFrame, terms: DataFrame) -> DataFrame:
 def core_term_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each audit term against each file: matching labels and the companies lacking each."""
     t = FinTables(spark, base_dir)
-    typed = typed_rows(t.raw_rows)
+    counts = coverage_counts(t.raw_rows)
     terms = t.audit_terms.select("term").where(F.col("term").isNotNull()).distinct()
-    held = holders(typed)
+    held = holders(counts)
     items = held.select("statement_type", "line_item").distinct()
     matches = term_matches(items, terms).select("statement_type", "term", "line_item")
-    file_tickers = typed.select("statement_type", "ticker").distinct()
+    file_tickers = counts.select("statement_type", "ticker").distinct()
     targets = checked_broadcast(matches, MAX_BROADCAST_ROWS)
     expected = file_tickers.join(targets if targets is not None else matches, "statement_type")
     missing = (
@@ -152,7 +170,7 @@ def core_term_search(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce("missing_tickers", F.array().cast("array<string>")).alias("missing_tickers"),
         F.when(F.col("missing_tickers").isNull(), F.lit("ALL")).otherwise(F.lit("MISSING")).alias("status"),
     )
-    present = typed.select("statement_type").where(F.col("statement_type").isNotNull()).distinct()
+    present = counts.select("statement_type").where(F.col("statement_type").isNotNull()).distinct()
     grid = terms.withColumn("statement_type", F.explode(F.array(*[F.lit(s) for s in STATEMENT_TYPES])))
     grid = grid.join(present, "statement_type", "left_semi")
     not_found = grid.join(matches.select("statement_type", "term").distinct(), ["statement_type", "term"], "left_anti")

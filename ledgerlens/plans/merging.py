@@ -21,6 +21,7 @@ from ledgerlens.operators.ids import fresh_ids
 from ledgerlens.plans.extract import extract_rows
 from ledgerlens.plans.loading import tag_raw_rows
 from ledgerlens.schemas import FACT_KEY, FACT_VALUE
+from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.tables import FinTables
 from ledgerlens.sources.versioned import commit_version
 
@@ -102,7 +103,9 @@ def latest_raw_values(raw: DataFrame, company_list: DataFrame) -> DataFrame:
 
 def merge_restatements(raw: DataFrame, company_list: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored table with restated raw values applied and new raw keys added."""
-    latest = latest_raw_values(raw, company_list).where("has_raw").drop("has_raw")
+    # One row per raw key, read by both the kept and the new branch: computed once.
+    checkpoint_root(raw.sparkSession)
+    latest = latest_raw_values(raw, company_list).where("has_raw").drop("has_raw").checkpoint()
     kept = stored.select("id", *FACT_KEY, F.col("value").alias("stored_value")).join(latest, FACT_KEY, "left")
     has_raw = F.col("raw_value").isNotNull()
     unchanged = ~has_raw | F.col("raw_value").eqNullSafe(F.col("stored_value"))

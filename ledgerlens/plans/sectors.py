@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import ratio
 from ledgerlens.operators.view import core_facts
-from ledgerlens.plans.audit import holders, typed_rows
+from ledgerlens.plans.audit import coverage_counts, holders
 from ledgerlens.plans.reports import margin_rows, yearly_item
 from ledgerlens.schemas import NET_INCOME, TOTAL_ASSETS, TOTAL_REVENUE
 from ledgerlens.sources.tables import FinTables
@@ -26,17 +26,17 @@ def _sectors(t: FinTables) -> DataFrame:
 def sector_item_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each sector's companies (per file) that report each raw line item."""
     t = FinTables(spark, base_dir)
-    typed = typed_rows(t.raw_rows)
+    counts = coverage_counts(t.raw_rows)
     sectors = _sectors(t)
     size = (
-        typed.select("statement_type", "ticker")
+        counts.select("statement_type", "ticker")
         .distinct()
         .join(sectors, "ticker")
         .groupBy("sector", "statement_type")
         .agg(F.count("*").alias("sector_size"))
     )
     counts = (
-        holders(typed)
+        holders(counts)
         .join(sectors, "ticker")
         .groupBy("sector", "statement_type", "line_item")
         .agg(F.count("*").alias("n_companies"))
