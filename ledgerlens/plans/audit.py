@@ -183,3 +183,12 @@ def core_term_search(spark: SparkSession, base_dir: str) -> DataFrame:
             F.lit("NOT_FOUND").alias("status"),
         )
     )
+
+
+# Jobs of this module that take (spark, tables folder) and return a DataFrame.
+JOBS = (
+    "audit_file_summary",
+    "line_item_coverage",
+    "rarest_partial_items",
+    "core_term_search",
+)

@@ -149,3 +149,16 @@ def sector_map_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
         "ticker", F.lit("no_company").alias("issue"), "sector"
     )
     return no_sector.unionByName(no_company)
+
+
+# Jobs of this module that take (spark, tables folder) and return a DataFrame.
+JOBS = (
+    "duplicate_fact_keys",
+    "duplicate_company_names",
+    "orphan_facts",
+    "required_columns",
+    "length_limits",
+    "type_coercion_violations",
+    "stored_key_integrity",
+    "sector_map_gaps",
+)

@@ -68,3 +68,10 @@ def database_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
             "id", "ticker", "statement_type", "line_item", "period", "value"
         ),
     }
+
+
+# Jobs of this module that take (spark, tables folder) and return a DataFrame.
+JOBS = (
+    "raw_csv_export",
+    "view_snapshot",
+)

@@ -120,3 +120,10 @@ def extract_job(landed: DataFrame, company_list: DataFrame, csv_root: str, statu
     ).drop("statement_type")
     csv_version = write_raw_csv(as_raw, csv_root)
     return ExtractRun(rows, status, csv_version, status_version)
+
+
+# Jobs of this module that take (spark, tables folder) and return a DataFrame.
+JOBS = (
+    "extract_statements",
+    "extract_ingest_status",
+)

@@ -227,3 +227,12 @@ def flag_anomalies(
 def value_anomaly_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored facts flagged as unit slips, sign flips or outliers within their series."""
     return flag_anomalies(FinTables(spark, base_dir).stored_facts)
+
+
+# Jobs of this module that take (spark, tables folder) and return a DataFrame.
+JOBS = (
+    "company_clusters",
+    "sector_classifier",
+    "revenue_forecast",
+    "value_anomaly_flags",
+)

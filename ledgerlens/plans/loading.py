@@ -330,3 +330,15 @@ def configured_facts(facts: DataFrame, company_list: DataFrame) -> DataFrame:
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
     return read_latest(spark, path)
+
+
+# Jobs of this module that take (spark, tables folder) and return a DataFrame.
+JOBS = (
+    "load_facts",
+    "quarantine_bad_rows",
+    "load_accounting",
+    "append_conflicts",
+    "raw_stored_reconciliation",
+    "build_companies",
+    "load_core_metrics",
+)

@@ -135,3 +135,10 @@ def write_merged(merged: DataFrame, fact_root: str) -> str:
 
 def finite_value(value: str = "value"):
     return ~is_missing_value(value) & ~is_infinite(value)
+
+
+# Jobs of this module that take (spark, tables folder) and return a DataFrame.
+JOBS = (
+    "incremental_fact_append",
+    "restatement_merge",
+)

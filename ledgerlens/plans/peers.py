@@ -72,3 +72,10 @@ def peer_company_groups(spark: SparkSession, base_dir: str, threshold: float = 0
     """Companies grouped with peers whose reported item sets are at least 90% alike."""
     checkpoint_root(spark)
     return peer_groups(FinTables(spark, base_dir).stored_facts, threshold)
+
+
+# Jobs of this module that take (spark, tables folder) and return a DataFrame.
+JOBS = (
+    "label_similarity_groups",
+    "peer_company_groups",
+)

@@ -280,3 +280,19 @@ def core_metric_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
         "n_active",
         (F.coalesce("n_companies", F.lit(0)) / F.col("n_active")).cast("double").alias("share"),
     )
+
+
+# Jobs of this module that take (spark, tables folder) and return a DataFrame.
+JOBS = (
+    "raw_quality_summary",
+    "line_item_name_variants",
+    "company_name_history",
+    "item_in_multiple_statements",
+    "multiple_period_ends",
+    "fiscal_year_end_profile",
+    "balance_identity_check",
+    "common_size_income",
+    "core_metric_gaps",
+    "restated_value_history",
+    "core_metric_coverage",
+)

@@ -96,3 +96,9 @@ def refresh(spark: SparkSession, base_dir: str, run_root: str) -> DataFrame:
 def refresh_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the whole refresh into a fresh run folder and report each step's rows."""
     return refresh(spark, base_dir, work_dir(spark, "refresh_all"))
+
+
+# Jobs of this module that take (spark, tables folder) and return a DataFrame.
+JOBS = (
+    "refresh_all",
+)

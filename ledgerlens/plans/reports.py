@@ -287,3 +287,26 @@ def stale_companies(spark: SparkSession, base_dir: str, cutoff: dt.date = dt.dat
 
 def view_columns() -> list[str]:
     return list(VIEW_COLUMNS)
+
+
+# Jobs of this module that take (spark, tables folder) and return a DataFrame.
+JOBS = (
+    "financials",
+    "count_by_statement",
+    "count_by_core_flag",
+    "preview_rows",
+    "preview_core_rows",
+    "revenue_income_trend",
+    "total_assets_ranking",
+    "capital_structure",
+    "profitability_margin",
+    "max_selected_margin",
+    "company_display_names",
+    "latest_total_assets",
+    "financial_ratios",
+    "core_metrics_wide",
+    "revenue_growth_yoy",
+    "consecutive_loss_years",
+    "company_history_span",
+    "stale_companies",
+)

@@ -134,3 +134,13 @@ def top_assets_per_sector(spark: SparkSession, base_dir: str, year: int = 2025,
         .where(F.col("rank") <= k)
         .select("sector", F.col("rank").cast("int").alias("rank"), "ticker", "total_assets")
     )
+
+
+# Jobs of this module that take (spark, tables folder) and return a DataFrame.
+JOBS = (
+    "sector_item_coverage",
+    "sector_revenue_trend",
+    "sector_net_margin",
+    "sector_asset_share",
+    "top_assets_per_sector",
+)

@@ -236,3 +236,11 @@ def stream_landed_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     run_available(query)
     return sink.result(spark)
+
+
+# Jobs of this module that take (spark, tables folder) and return a DataFrame.
+JOBS = (
+    "stream_landed_extract",
+    "stream_landing_counts_hourly",
+    "stream_latest_landed_value",
+)

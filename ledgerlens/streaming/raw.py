@@ -45,3 +45,9 @@ def stream_raw_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     paths = StreamPaths.under(work_dir(spark, "stream_raw_dedup"))
     run_available(start_raw_dedup(named_table_stream(spark, base_dir, "raw_statement_rows", RAW_ROW), paths))
     return spark.read.parquet(paths.output).select(*RAW_COLUMNS)
+
+
+# Jobs of this module that take (spark, tables folder) and return a DataFrame.
+JOBS = (
+    "stream_raw_dedup",
+)

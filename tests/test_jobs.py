@@ -60,3 +60,14 @@ def test_refresh_runs_every_step(spark, golden, scratch):
     steps = {r["step"]: r["n_rows"] for r in refresh(spark, golden, f"{scratch}/run").collect()}
     assert steps["extract"] == 38 and steps["view_snapshot"] == 31
     assert steps["profitability_margin"] == 6 and steps["total_assets_ranking"] == 3
+
+
+def test_every_job_is_listed_and_tables_register_for_sql(spark, golden):
+    from ledgerlens.jobs import available_jobs, register_tables
+
+    jobs = available_jobs()
+    assert len(jobs) == 74 and "refresh_all" in jobs and "stream_raw_dedup" in jobs
+    names = register_tables(spark, golden)
+    assert "financials" in names
+    got = spark.sql("SELECT is_core_metric, count(*) AS n FROM financials GROUP BY 1").collect()
+    assert {r["is_core_metric"]: r["n"] for r in got} == {True: 26, False: 5}
