@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import is_infinite, is_missing_value, strict_date
+from ledgerlens.functions.columns import strict_date
 from ledgerlens.operators.ids import fresh_ids
 from ledgerlens.plans.extract import extract_rows
 from ledgerlens.plans.loading import tag_raw_rows
@@ -133,10 +133,6 @@ def write_merged(merged: DataFrame, fact_root: str) -> str:
     return version
 
 
-def finite_value(value: str = "value"):
-    return ~is_missing_value(value) & ~is_infinite(value)
-
-
 # Jobs of this module that take (spark, tables folder) and return a DataFrame.
 JOBS = (
     "incremental_fact_append",

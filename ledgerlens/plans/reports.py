@@ -24,7 +24,6 @@ from ledgerlens.schemas import (
     TOTAL_EQUITY,
     TOTAL_LIABILITIES,
     TOTAL_REVENUE,
-    VIEW_COLUMNS,
 )
 from ledgerlens.sources.tables import FinTables
 
@@ -285,10 +284,6 @@ def stale_companies(spark: SparkSession, base_dir: str, cutoff: dt.date = dt.dat
     )
 
 
-def view_columns() -> list[str]:
-    return list(VIEW_COLUMNS)
-
-
 # Jobs of this module that take (spark, tables folder) and return a DataFrame.
 JOBS = (
     "financials",

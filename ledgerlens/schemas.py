@@ -16,7 +16,6 @@ STATEMENT_TYPES = ("income", "balance", "cashflow")
 MAX_TICKER = 10
 MAX_COMPANY_NAME = 100
 MAX_SECTOR = 50
-MAX_STATEMENT_TYPE = 20
 MAX_LINE_ITEM = 150
 MAX_METRIC_CATEGORY = 50
 
@@ -29,7 +28,6 @@ DEFAULT_CORE_METRICS = [
     ("Total Equity Gross Minority Interest", "total_equity"),
     ("Operating Expense", "operating_expense"),
 ]
-CORE_CATEGORIES = [category for _, category in DEFAULT_CORE_METRICS]
 
 # Default lower-case search terms of the line-item audit.
 DEFAULT_AUDIT_TERMS = [

@@ -71,3 +71,13 @@ def test_every_job_is_listed_and_tables_register_for_sql(spark, golden):
     assert "financials" in names
     got = spark.sql("SELECT is_core_metric, count(*) AS n FROM financials GROUP BY 1").collect()
     assert {r["is_core_metric"]: r["n"] for r in got} == {True: 26, False: 5}
+
+
+def test_built_in_lookups_equal_the_shipped_tables(spark):
+    from helpers import data
+
+    from ledgerlens.sources.tables import default_audit_terms, default_core_metrics
+
+    t = FinTables(spark, data("sf0.01"))
+    assert sorted(default_core_metrics(spark).collect()) == sorted(t.core_metric_map.collect())
+    assert sorted(default_audit_terms(spark).collect()) == sorted(t.audit_terms.collect())
