@@ -120,3 +120,17 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark):
         assert "BroadcastNestedLoopJoin" not in plan
     trend = _plan(reports.revenue_income_trend(spark, base))
     assert "PushedFilters" in trend and "In(line_item" in trend
+
+
+@pytest.mark.parametrize("job", [reports.total_assets_ranking, loading.load_facts, audit.rarest_partial_items])
+def test_results_do_not_depend_on_partition_count(spark, job):
+    base = data("sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for parts in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(sorted(map(tuple, job(spark, base).collect()), key=repr))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
