@@ -127,3 +127,27 @@ def test_stored_facts_reconcile_with_raw(spark, golden):
     assert sum(r["equal"] for r in got.values()) == 31
     assert sum(r["raw_only"] + r["stored_only"] + r["different"] for r in got.values()) == 0
     assert loading.append_conflicts(spark, golden).count() == 0
+
+
+def test_sums_cover_every_period_end_and_statement(spark, golden, scratch):
+    import datetime as dt
+
+    from ledgerlens.schemas import FACT
+    from ledgerlens.sources.tables import TABLES, FinTables
+
+    t = FinTables(spark, golden)
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    extra = spark.createDataFrame(
+        [
+            (100, "AAAA.JK", "balance", "Total Assets", dt.date(2025, 1, 1), Decimal(10 * T), at),
+            (101, "AAAA.JK", "cashflow", "Net Income", dt.date(2025, 12, 31), Decimal(6 * T), at),
+        ],
+        FACT,
+    )
+    for name in TABLES:
+        df = t.table(name).unionByName(extra) if name == "stored_facts" else t.table(name)
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    ranking = {r["ticker"]: r for r in reports.total_assets_ranking(spark, scratch).collect()}
+    assert ranking["AAAA.JK"]["total_assets"] == Decimal(1510 * T) and ranking["AAAA.JK"]["label"] == "1,510 T"
+    margin = {(r["ticker"], r["period_year"]): r for r in reports.profitability_margin(spark, scratch).collect()}
+    assert margin[("AAAA.JK", D25)]["net_margin"] == pytest.approx(0.5)

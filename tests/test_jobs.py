@@ -81,3 +81,30 @@ def test_built_in_lookups_equal_the_shipped_tables(spark):
     t = FinTables(spark, data("sf0.01"))
     assert sorted(default_core_metrics(spark).collect()) == sorted(t.core_metric_map.collect())
     assert sorted(default_audit_terms(spark).collect()) == sorted(t.audit_terms.collect())
+
+
+def test_stored_key_rules_find_each_violation(spark, golden):
+    import datetime as dt
+    from decimal import Decimal
+
+    from ledgerlens.plans.checks import stored_key_violations
+
+    t = FinTables(spark, golden)
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up bad rows: a repeated fact (same id and key), an unknown company, a NULL label.
+    extra = spark.createDataFrame(
+        [
+            (1, "AAAA.JK", "income", "Total Revenue", dt.date(2024, 12, 31), Decimal("1.000000"), at),
+            (900, "ZZZZ.JK", "income", "Total Revenue", dt.date(2024, 12, 31), Decimal("1.000000"), at),
+            (901, "AAAA.JK", "income", None, dt.date(2024, 12, 31), Decimal("1.000000"), at),
+        ],
+        FACT,
+    )
+    got = {(r["rule"], r["key"]): r["n_rows"] for r in stored_key_violations(t.stored_facts.unionByName(extra), t.company_list).collect()}
+    assert got == {
+        ("duplicate_id", "1"): 2,
+        ("duplicate_key", "AAAA.JK|income|Total Revenue|2024-12-31"): 2,
+        ("orphan", "ZZZZ.JK"): 1,
+        ("null_required", "line_item"): 1,
+    }
+    assert stored_key_violations(t.stored_facts, t.company_list).count() == 0
