@@ -10,7 +10,8 @@
   per UTC hour of landing time. No watermark is set, so no line is ever
   dropped as late; the hourly state stays bounded by the hours covered.
 * ``stream_latest_landed_value``: latest value per fact key by landing time
-  (ties by landing id), upserted into a keyed table after every micro-batch.
+  (ties by landing id), kept as a keyed table: each micro-batch appends the
+  keys it changed, and a read takes each key's newest row.
 """
 
 from __future__ import annotations
@@ -102,26 +103,43 @@ def latest_cells(lines: DataFrame) -> DataFrame:
     )
 
 
-LATEST_SCHEMA = (
-    "ticker string, statement_type string, line_item string, period string, "
-    "value double, fetched_at timestamp, landing_id bigint"
-)
-
-
-def upsert_latest(batch: DataFrame, table_root: str) -> None:
-    """Replace the rows of the batch's keys in the keyed table, as one new version."""
-    previous = read_latest(batch.sparkSession, table_root)
-    merged = previous.join(batch.select(*LATEST_KEY), LATEST_KEY, "left_anti").unionByName(batch)
-    commit_version(merged, table_root)
+def append_updates(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Append one micro-batch of updated keys to the keyed table's update log.
+
+    Update mode emits, for every key touched by the batch, its running
+    latest value, so a key's row from the newest batch is its current value.
+    Writing costs O(batch), not O(table); a replayed batch is skipped.
+    """
+    spark = batch.sparkSession
+    if is_logged(spark, root, batch_id):
+        return
+    write_id = uuid.uuid4().hex
+    batch.select(
+        *LATEST_KEY,
+        "value",
+        "fetched_at",
+        "landing_id",
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.lit(write_id).alias("write_id"),
+    ).write.mode("append").parquet(root)
+    log_write(spark, root, batch_id, write_id)
+
+
+def read_latest_values(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed table: per key, the row of the newest committed batch (one hash aggregation)."""
+    rows = spark.read.parquet(root).join(committed_writes(spark, root), ["batch_id", "write_id"], "left_semi")
+    return rows.groupBy(*LATEST_KEY).agg(
+        F.max_by("value", "batch_id").alias("value"),
+        F.max_by("fetched_at", "batch_id").alias("fetched_at"),
+        F.max_by("landing_id", "batch_id").alias("landing_id"),
+    )
 
 
 def start_latest_values(lines: DataFrame, paths: StreamPaths, available_now: bool = True):
-    spark = lines.sparkSession
-    if latest_version(spark, paths.output) is None:
-        create_table(spark, paths.output, LATEST_SCHEMA)
+    ensure_write_log(lines.sparkSession, paths.output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch, paths.output)
+        append_updates(batch, batch_id, paths.output)
 
     writer = (
         latest_cells(lines)
@@ -137,7 +155,7 @@ def stream_latest_landed_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest landed value of every fact key after streaming every landed line."""
     paths = StreamPaths.under(work_dir(spark, "stream_latest_landed_value"))
     run_available(start_latest_values(named_table_stream(spark, base_dir, "landed_statements", LANDED_LINE), paths))
-    return read_latest(spark, paths.output)
+    return read_latest_values(spark, paths.output)
 
 
 # ---------------------------------------------------------------- continuous extract
