@@ -18,6 +18,7 @@ from ledgerlens.sources.versioned import commit_version
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and print or write its result."""
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="ledgerlens", description="Run a ledgerlens job over a table folder.")
     parser.add_argument("job", nargs="?", choices=sorted(jobs))

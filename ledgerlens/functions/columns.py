@@ -42,6 +42,7 @@ def is_missing_value(value: Column | str) -> Column:
 
 
 def is_infinite(value: Column | str) -> Column:
+    """True for +Infinity or -Infinity."""
     value = _col(value)
     return value.isin(float("inf"), float("-inf"))
 

@@ -133,6 +133,7 @@ def stored_key_violations(facts: DataFrame, company_list: DataFrame) -> DataFram
 
 
 def stored_key_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Key, NULL and company violations of the stored fact table; no rows when it is sound."""
     t = FinTables(spark, base_dir)
     return stored_key_violations(t.stored_facts, t.company_list)
 

@@ -99,6 +99,8 @@ def extract_ingest_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @dataclass
 class ExtractRun:
+    """What an extract run produced: rows, per-company status and the versions written."""
+
     rows: DataFrame
     status: DataFrame
     csv_version: str | None

@@ -75,6 +75,8 @@ def company_clusters(spark: SparkSession, base_dir: str, k: int = 8) -> DataFram
 
 @dataclass
 class SectorModel:
+    """Predictions of the sector classifier with its hold-out accuracy and size."""
+
     predictions: DataFrame
     holdout_accuracy: float | None
     holdout_size: int

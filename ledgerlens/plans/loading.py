@@ -149,6 +149,7 @@ def accounting(raw: DataFrame, company_list: DataFrame) -> DataFrame:
 
 
 def load_accounting(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per statement file: raw rows, dropped, quarantined, loaded and repeated rows of the fact load."""
     t = FinTables(spark, base_dir)
     return accounting(t.raw_rows, t.company_list)
 
@@ -194,6 +195,7 @@ def reconcile(new_facts: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def raw_stored_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per statement type: fact keys only in the raw rows, only stored, equal, or different."""
     t = FinTables(spark, base_dir)
     return reconcile(raw_facts(t.raw_rows, t.company_list), t.stored_facts)
 
@@ -284,6 +286,8 @@ def load_core_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @dataclass
 class FactLoad:
+    """What a fact load produced: facts, quarantined rows, accounting and versions written."""
+
     facts: DataFrame
     quarantine: DataFrame
     accounting: DataFrame

@@ -32,6 +32,7 @@ def group_members(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def similar_label_groups(raw: DataFrame, max_distance: int = 2, min_length: int = 8) -> DataFrame:
+    """Each distinct raw label with its normalised form and its near-spelling group."""
     labels = (
         raw.where(F.col("line_item").isNotNull())
         .select("line_item")
@@ -57,6 +58,7 @@ def label_similarity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def peer_groups(facts: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """Each company with its peer group (Jaccard similarity of item sets at least ``threshold``, chained)."""
     items = facts.select("ticker", F.struct("statement_type", "line_item").alias("item")).distinct()
     # One row per company and item, far fewer than facts and read by every later step.
     items = items.checkpoint()

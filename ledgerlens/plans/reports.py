@@ -125,6 +125,7 @@ def margins(core_rows: DataFrame) -> DataFrame:
 
 
 def margin_rows(t: FinTables, tickers: Iterable[str] | DataFrame | None = None) -> DataFrame:
+    """Per selected configured company and year: bar figure, revenue, net income and net margin."""
     rows = core_facts(t.stored_facts, t.company_list, t.core_metric_map, [TOTAL_REVENUE, NET_INCOME])
     return margins(select_tickers(rows, tickers))
 

@@ -31,6 +31,7 @@ JSON_LINE = T.StructType(
 
 
 def check_statement_type(statement_type: str) -> str:
+    """The statement type itself, or ``ValueError`` for a type other than income, balance or cashflow."""
     if statement_type not in STATEMENT_TYPES:
         raise ValueError(f"unknown statement type {statement_type!r}; expected one of {STATEMENT_TYPES}")
     return statement_type

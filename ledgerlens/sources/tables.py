@@ -26,10 +26,12 @@ TABLES = (
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Location of table ``name`` below a table-set folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One table of a table-set folder, read lazily."""
     return spark.read.parquet(table_path(base_dir, name))
 
 
@@ -85,6 +87,7 @@ def default_core_metrics(spark: SparkSession) -> DataFrame:
 
 
 def default_audit_terms(spark: SparkSession) -> DataFrame:
+    """The seven default lower-case audit search terms as a relation."""
     return spark.createDataFrame([(t,) for t in DEFAULT_AUDIT_TERMS], "term string")
 
 

@@ -60,6 +60,7 @@ def latest_version(spark: SparkSession, root: str) -> tuple[str, int] | None:
 
 
 def version_path(root: str, version: str) -> str:
+    """Folder holding one version of the dataset at ``root``."""
     return f"{root.rstrip('/')}/version-{version}"
 
 

@@ -75,6 +75,7 @@ WRITE_LOG = "_writes"
 
 
 def log_write(spark: SparkSession, root: str, batch_id: int, write_id: str) -> None:
+    """Record that write ``write_id`` of micro-batch ``batch_id`` committed under ``root``."""
     entry = spark.createDataFrame([(batch_id, write_id)], "batch_id bigint, write_id string")
     entry.withColumn("logged_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
         f"{root}/{WRITE_LOG}"

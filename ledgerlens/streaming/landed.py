@@ -136,6 +136,7 @@ def read_latest_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_latest_values(lines: DataFrame, paths: StreamPaths, available_now: bool = True):
+    """Start the latest-value stream over ``lines``; returns the streaming query."""
     ensure_write_log(lines.sparkSession, paths.output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -238,6 +239,7 @@ class LandedExtractSink:
 def start_landed_extract(
     lines: DataFrame, company_list: DataFrame, root: str, available_now: bool = True
 ) -> tuple[LandedExtractSink, object]:
+    """Start the streaming extract over ``lines``; returns the sink (to read results) and the query."""
     sink = LandedExtractSink(company_list, f"{root}/output")
     sink.prepare(lines.sparkSession)
     writer = lines.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/checkpoint")

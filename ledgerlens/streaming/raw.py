@@ -29,6 +29,7 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
 
 
 def start_raw_dedup(rows: DataFrame, paths: StreamPaths, available_now: bool = True):
+    """Start the de-duplicating stream over ``rows``; returns the streaming query."""
     writer = (
         distinct_rows(rows)
         .writeStream.format("parquet")
