@@ -108,3 +108,12 @@ def test_stored_key_rules_find_each_violation(spark, golden):
         ("null_required", "line_item"): 1,
     }
     assert stored_key_violations(t.stored_facts, t.company_list).count() == 0
+
+
+def test_command_line_runner_writes_a_version(spark, golden, scratch, capsys):
+    from ledgerlens.__main__ import main
+
+    assert main(["--list"]) == 0
+    assert "profitability_margin" in capsys.readouterr().out.split()
+    assert main(["total_assets_ranking", golden, "--out", f"{scratch}/ranking"]) == 0
+    assert sorted(r["ticker"] for r in read_latest(spark, f"{scratch}/ranking").collect()) == ["AAAA.JK", "BBBB.JK", "CCCC.JK"]
