@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import normalize_label
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.similarity import edit_distance_pairs, jaccard_pairs
+from ledgerlens.plans import reports
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.tables import FinTables
 
@@ -76,8 +77,31 @@ def peer_company_groups(spark: SparkSession, base_dir: str, threshold: float = 0
     return peer_groups(FinTables(spark, base_dir).stored_facts, threshold)
 
 
+RATIOS = ["roa", "roe", "debt_to_equity", "opex_ratio"]
+
+
+def peer_group_ratios(spark: SparkSession, base_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Median yearly ratios per peer group, to compare a company with companies reporting alike.
+
+    Peer groups are those of ``peer_company_groups``; the ratios are those of
+    ``financial_ratios``. Medians come from a mergeable quantile sketch, so a
+    large group is never gathered in one task.
+    """
+    checkpoint_root(spark)
+    t = FinTables(spark, base_dir)
+    groups = peer_groups(t.stored_facts, threshold).select("ticker", "group_id")
+    ratios = reports.financial_ratios(spark, base_dir)
+    medians = [F.percentile_approx(c, 0.5, 10000).alias(f"{c}_median") for c in RATIOS]
+    return (
+        ratios.join(groups, "ticker")
+        .groupBy("group_id", "period_year")
+        .agg(F.count("*").alias("n_companies"), *medians)
+    )
+
+
 # Jobs of this module that take (spark, tables folder) and return a DataFrame.
 JOBS = (
     "label_similarity_groups",
     "peer_company_groups",
+    "peer_group_ratios",
 )

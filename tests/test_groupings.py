@@ -70,3 +70,31 @@ def test_previews_are_distinct_view_rows(spark):
         assert len(got) == n and len(set(got)) == n
         assert all(row in view for row in got)
         assert all(row[7] for row in got) or not core_only
+
+
+def test_peer_group_ratio_medians_within_rank_bounds(spark):
+    import math
+
+    base = data("sf0.01")
+    groups = {r["ticker"]: r["group_id"] for r in peers.peer_company_groups(spark, base).collect()}
+    values: dict[tuple, dict[str, list[float]]] = {}
+    for r in reports.financial_ratios(spark, base).collect():
+        if r["ticker"] not in groups:
+            continue
+        cell = values.setdefault((groups[r["ticker"]], r["period_year"]), {})
+        for c in peers.RATIOS:
+            if r[c] is not None:
+                cell.setdefault(c, []).append(r[c])
+    got = peers.peer_group_ratios(spark, base).collect()
+    assert len(got) == len(values)
+    for r in got:
+        cell = values[(r["group_id"], r["period_year"])]
+        for c in peers.RATIOS:
+            ordered = sorted(cell.get(c, []))
+            if not ordered:
+                assert r[f"{c}_median"] is None
+                continue
+            n = len(ordered)
+            lo = min(max(math.floor(0.49 * n), 1), n)
+            hi = min(max(math.ceil(0.51 * n), 1), n)
+            assert ordered[lo - 1] <= r[f"{c}_median"] <= ordered[hi - 1]
