@@ -9,7 +9,7 @@ WITH first_seen AS (
            count(*) FILTER (WHERE period IS NULL) AS null_periods,
            count(*) FILTER (WHERE period IS NOT NULL AND NOT (regexp_full_match(period, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(period, '%Y-%m-%d') IS NOT NULL)) AS bad_periods,
            count(*) FILTER (WHERE line_item IS NULL) AS null_line_items,
-           count(*) FILTER (WHERE r.extracted_at > f.first_extracted + INTERVAL 30 DAYS) AS late_rows
+           count(*) FILTER (WHERE r.extracted_at > f.first_extracted + INTERVAL 720 HOURS) AS late_rows
     FROM raw_statement_rows r LEFT JOIN first_seen f ON r.ticker = f.ticker
     GROUP BY 1
 ), d AS (
