@@ -125,9 +125,22 @@ def append_updates(batch: DataFrame, batch_id: int, root: str) -> None:
     log_write(spark, root, batch_id, write_id)
 
 
+COMPACTED = "_compacted"
+
+
 def read_latest_values(spark: SparkSession, root: str) -> DataFrame:
-    """The keyed table: per key, the row of the newest committed batch (one hash aggregation)."""
+    """The keyed table: per key, the row of the newest committed batch (one hash aggregation).
+
+    When a compaction exists, only its snapshot and the batches after it are
+    read; older batch files are skipped by their ``batch_id`` statistics.
+    """
     rows = spark.read.parquet(root).join(committed_writes(spark, root), ["batch_id", "write_id"], "left_semi")
+    rows = rows.select(*LATEST_KEY, "value", "fetched_at", "landing_id", "batch_id")
+    if latest_version(spark, f"{root}/{COMPACTED}") is not None:
+        base = read_latest(spark, f"{root}/{COMPACTED}")
+        through = base.agg(F.max("batch_id")).first()[0]
+        if through is not None:
+            rows = rows.where(F.col("batch_id") > through).unionByName(base)
     return rows.groupBy(*LATEST_KEY).agg(
         F.max_by("value", "batch_id").alias("value"),
         F.max_by("fetched_at", "batch_id").alias("fetched_at"),
@@ -135,6 +148,20 @@ def read_latest_values(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def compact_latest_values(spark: SparkSession, root: str) -> int:
+    """Snapshot the current value of every key so later reads skip the older batches.
+
+    The snapshot is a new version under ``<root>/_compacted``, tagged with the
+    newest batch it covers; nothing is deleted. Returns the rows written.
+    """
+    through = committed_writes(spark, root).agg(F.max("batch_id")).first()[0]
+    if through is None:
+        return 0
+    current = read_latest_values(spark, root).withColumn("batch_id", F.lit(through).cast("bigint"))
+    _, n_rows = commit_version(current, f"{root}/{COMPACTED}")
+    return n_rows
+
+
 def start_latest_values(lines: DataFrame, paths: StreamPaths, available_now: bool = True):
     """Start the latest-value stream over ``lines``; returns the streaming query."""
     ensure_write_log(lines.sparkSession, paths.output)

@@ -16,6 +16,7 @@ from ledgerlens.sources.tables import FinTables
 from ledgerlens.sources.versioned import read_latest
 from ledgerlens.streaming.common import StreamPaths, run_available, table_stream
 from ledgerlens.streaming.landed import (
+    compact_latest_values,
     read_latest_values,
     start_landed_extract,
     start_landing_counts,
@@ -85,10 +86,13 @@ def test_latest_value_ignores_older_late_landings(spark, scratch):
     land(landed.where(F.col("fetched_at") >= F.lit(newest) - F.expr("INTERVAL 20 DAYS")), src, 0)
     paths = StreamPaths.under(f"{scratch}/job")
     run_available(start_latest_values(source(spark, src, LANDED_LINE), paths))
+    assert compact_latest_values(spark, paths.output) > 0
     land(landed.where(F.col("fetched_at") < F.lit(newest) - F.expr("INTERVAL 20 DAYS")), src, 1)
     run_available(start_latest_values(source(spark, src, LANDED_LINE), paths))
     expected = duck(base).execute(expected_sql("stream_latest_landed_value")).fetchall()
     assert as_multiset(read_latest_values(spark, paths.output).collect()) == as_multiset(expected)
+    compact_latest_values(spark, paths.output)
+    assert as_multiset(read_latest_values(spark, paths.output).collect()) == as_multiset(expected)
 
 
 def test_dedup_restart_does_not_emit_a_row_twice(spark, scratch):
