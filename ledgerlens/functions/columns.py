@@ -70,7 +70,11 @@ def trillions_label(amount: Column | str) -> Column:
     formatting; the sign is taken from the unrounded amount.
     """
     amount = _col(amount)
-    scaled = F.round(F.abs(amount).cast("decimal(38,6)") / F.lit(10**12).cast("decimal(13,0)"), 0)
+    # Round the amount itself to whole trillions (exact decimal rounding), then
+    # divide: dividing first would round the quotient to six places before the
+    # whole-number rounding and turn 1.4999999... into 2.
+    whole = F.round(F.abs(amount).cast("decimal(38,6)"), -12)
+    scaled = (whole / F.lit(10**12).cast("decimal(13,0)")).cast("decimal(38,0)")
     sign = F.when(amount < 0, F.lit("-")).otherwise(F.lit(""))
     return F.when(amount.isNull(), F.lit(None).cast("string")).when(amount == 0, F.lit("0")).otherwise(
         F.concat(sign, F.format_number(scaled, 0), F.lit(" T"))

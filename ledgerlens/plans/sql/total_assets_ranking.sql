@@ -12,6 +12,6 @@ SELECT ticker, total_assets,
        CAST(row_number() OVER (ORDER BY total_assets DESC NULLS LAST, ticker) AS INTEGER) AS rank,
        CASE WHEN total_assets = 0 THEN '0'
             ELSE (CASE WHEN total_assets < 0 THEN '-' ELSE '' END)
-                 || format('{:,}', CAST(round(abs(total_assets) / 1000000000000) AS HUGEINT)) || ' T'
+                 || format('{:,}', CAST(round(abs(total_assets), -12) / 1000000000000 AS HUGEINT)) || ' T'
        END AS label
 FROM t

@@ -132,3 +132,30 @@ def test_sources_for_wide_and_json_landings(spark, scratch):
     with pytest.raises(ValueError):
         select_statement(spark.createDataFrame([], "ticker string, statement_type string"), companies, "equity")
     assert read_statement_csv(spark, f"{scratch}/absent.csv").count() == 0
+
+
+def test_labels_match_a_decimal_reference_on_many_values(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rng = random.Random(17)
+    amounts = [Decimal(rng.randrange(-(10**17), 10**17)) / Decimal(10 ** rng.randrange(0, 7)) for _ in range(300)]
+    amounts += [Decimal("500000000000"), Decimal("-500000000000"), Decimal("1499999999999.999999"), Decimal(0)]
+    fractions = [rng.uniform(-10, 10) for _ in range(300)] + [0.0005, -0.0005, 0.14, -6.0]
+
+    def trillions(v: Decimal) -> str:
+        if v == 0:
+            return "0"
+        whole = (abs(v) / Decimal(10**12)).quantize(Decimal(1), rounding=ROUND_HALF_UP)
+        return ("-" if v < 0 else "") + f"{int(whole):,} T"
+
+    def percent(x: float) -> str:
+        rounded = Decimal(repr(x * 100)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+        return f"{abs(rounded) if rounded == 0 else rounded}%"
+
+    df = spark.createDataFrame([(a,) for a in amounts], "amount decimal(38,6)")
+    got = [r[0] for r in df.select(trillions_label("amount")).collect()]
+    assert got == [trillions(a) for a in amounts]
+    df = spark.createDataFrame([(x,) for x in fractions], "margin double")
+    got = [r[0] for r in df.select(percent_label("margin")).collect()]
+    assert got == [percent(x) for x in fractions]
