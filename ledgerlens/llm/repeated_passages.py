@@ -1,16 +1,16 @@
 """Passages that occur in more than one document, by a sparse suffix array.
 
 A full suffix array has an entry for every word of the corpus. This one keeps
-only suffixes that start at minimisers: in every run of ``STEP`` short word
+only suffixes that start at minimisers: in every run of neighbouring short word
 groups, the one with the smallest hash. The choice depends on the text alone,
 so copies of a passage keep the same suffixes. Sorted by their first words,
 equal suffixes become neighbours, across partitions of one global order, and
 even a passage that a third of all documents share spreads over many of them.
 
-Around every suffix that equals a neighbour, the match is then extended to both
-sides: each window of the least passage length that contains the suffix is
-looked up among the windows around all such suffixes. Windows found in another
-document merge to passages. The result is exact: a word belongs to a passage if
+From every suffix that equals a neighbour, the match is then extended to both
+sides: each window of the least passage length that keeps this suffix is looked
+up among the windows of all such suffixes. Windows found in another document
+merge to passages. The result is exact: a word belongs to a passage if
 and only if it lies in a run of that many words that another document has too.
 """
 
@@ -58,7 +58,7 @@ def minimisers(words: Words, step: int) -> tuple[np.ndarray, np.ndarray]:
 
 def kept_suffixes(docs: DataFrame, passage: int) -> DataFrame:
     """``prefix, doc_id, position`` of every kept suffix; ``prefix`` hashes its first words."""
-    step = passage // 2
+    step = 2 * passage // 3
     prefix = passage - step + 1
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +112,7 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS) -> DataFram
     leaves one copy. Repeats within one document do not count. Null texts and
     texts of fewer than ``passage`` words have none. ``doc_id`` must be unique.
     """
-    step = passage // 2
+    step = 2 * passage // 3
     equal = equal_neighbours(kept_suffixes(docs, passage))
     per_text = equal.groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
 
@@ -120,19 +120,19 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS) -> DataFram
         for batch in batches:
             for at, words in word_batches(batch):
                 hashes, counts = words.windows(passage)
-                firsts = np.cumsum(counts) - counts
-                wanted = np.zeros(len(hashes) + 1, np.int64)
-                suffixes = batch.column("positions").slice(at, len(counts))
-                texts = np.repeat(np.arange(len(counts)), suffixes.value_lengths().to_numpy())
-                places = suffixes.flatten().to_numpy()
-                low, high = np.maximum(places - step + 1, 0), np.minimum(places + 1, counts[texts])
-                some = low < high
-                np.add.at(wanted, (firsts[texts] + low)[some], 1)
-                np.add.at(wanted, (firsts[texts] + high)[some], -1)
-                starts = np.flatnonzero(np.cumsum(wanted)[:-1])
-                texts = np.searchsorted(np.cumsum(counts), starts, "right")
+                groups, n_groups = words.windows(GROUP_WORDS)
+                begins = np.cumsum(n_groups) - n_groups
+                found = batch.column("positions").slice(at, len(counts))
+                equal = np.repeat(begins, found.value_lengths().to_numpy()) + found.flatten().to_numpy()
+                # Copies of a window keep the smallest group of its first run, so the suffix there must have an equal.
+                known = np.full(len(groups), np.iinfo(np.uint64).max)
+                known[equal] = groups[equal]
+                near = sliding(np.minimum, known, step) == sliding(np.minimum, groups, step)
+                starts = positions(begins, counts)
+                chosen = np.flatnonzero(near[starts])
+                texts = np.searchsorted(np.cumsum(counts), chosen, "right")
                 ids = batch.column("doc_id").take(pa.array(texts + at))
-                found = {"window": hashes[starts].view(np.int64), "start": (starts - firsts[texts]).astype(np.int32)}
+                found = {"window": hashes[chosen].view(np.int64), "start": (starts[chosen] - begins[texts]).astype(np.int32)}
                 yield pa.record_batch({"doc_id": ids, **{k: pa.array(v) for k, v in found.items()}})
 
     texts = docs.select("doc_id", "text").join(per_text, "doc_id")
