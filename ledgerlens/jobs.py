@@ -16,6 +16,7 @@ from ledgerlens.plans import (
     loading,
     merging,
     peers,
+    performance,
     profiles,
     quality,
     refresh,
@@ -28,7 +29,7 @@ from ledgerlens.streaming import landed, raw
 Job = Callable[[SparkSession, str], DataFrame]
 
 MODULES = (
-    reports, audit, extract, loading, merging, checks, quality, sectors, profiles, peers, learning, exports, refresh,
+    reports, performance, audit, extract, loading, merging, checks, quality, sectors, profiles, peers, learning, exports, refresh,
     landed, raw,
 )
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of every node: the smallest node id reachable from it.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` of the
@@ -29,7 +29,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     # Only linked nodes take part in the rounds; every other node is its own component.
     linked = links.select(F.col("src").alias("node")).distinct()
     labels = linked.withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # labels only get smaller, so the rounds end
         reach = (
             links.join(labels.select(F.col("node").alias("src"), F.col("component").alias("c")), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -52,4 +52,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             return everyone.join(labels, "node", "left").select(
                 "node", F.coalesce("component", "node").alias("component")
             )
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -1,23 +1,29 @@
 """Surrogate keys for new facts.
 
-New ids continue above the largest stored id. Each new row gets the rank of
-its key in (hash, key) order, so the same rows get the same ids however the
-data is partitioned, and a recomputed task (after a lost executor) or a rerun
-assigns exactly the same values.
+New ids continue above the largest stored id. Rows are dealt to buckets by the
+hash of their key and numbered in key order within each bucket, after all rows
+of earlier buckets. The same rows thus get the same ids however the data is
+partitioned, also when a lost executor's tasks run again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ranking import global_rank
+from ledgerlens.session import checkpoint_root
+
+BUCKETS = 4096
 
 
 def fresh_ids(rows: DataFrame, stored: DataFrame | None, key: list[str]) -> DataFrame:
     """``rows`` with a unique BIGINT ``id`` above every id in ``stored``; ``key`` must be unique in ``rows``."""
     top = (stored.agg(F.max("id")).first()[0] if stored is not None else None) or 0
-    keyed = rows.withColumn("_h", F.xxhash64(*key))
-    order = [F.asc("_h")] + [F.asc(c) for c in key]
-    ranked = global_rank(keyed, "_h", order, descending=False, rank_col="_r")
-    return ranked.withColumn("id", F.lit(top).cast("bigint") + F.col("_r")).drop("_h", "_r")
+    checkpoint_root(rows.sparkSession)
+    # Counted and numbered from one computation.
+    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(BUCKETS))).checkpoint()
+    counts = rows.groupBy("_bucket").agg(F.count("*").alias("_n"))
+    earlier = F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")
+    offsets = F.broadcast(counts.select("_bucket", earlier.alias("_earlier")))  # one row per bucket
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*key))
+    return rows.join(offsets, "_bucket").withColumn("id", F.lit(top).cast("bigint") + F.col("_earlier") + place).drop("_bucket", "_earlier")

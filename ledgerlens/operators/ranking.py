@@ -61,6 +61,6 @@ def global_rank(
     within = Window.partitionBy("_range").orderBy(*order)
     return (
         tagged.join(F.broadcast(offsets), "_range")
-        .withColumn(rank_col, (F.col("_offset") + F.row_number().over(within)).cast("int"))
+        .withColumn(rank_col, F.col("_offset") + F.row_number().over(within))
         .drop("_range", "_offset")
     )

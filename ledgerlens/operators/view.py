@@ -5,9 +5,8 @@ the company list, whose ticker is unique) and marks a fact as core when its
 line item exactly equals a core line item, whatever its statement type.
 
 Dimension joins are plain equi-joins: the planner broadcasts a dimension only
-when its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and
-falls back to a sort-merge join otherwise, and adaptive execution splits a
-hot ticker's partition if it is skewed.
+when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``. In a
+sort-merge join a company's facts are dealt out to several tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import year_start
+from ledgerlens.operators.spread import spread_join
 from ledgerlens.schemas import VIEW_COLUMNS
 
 
@@ -39,8 +39,7 @@ def financials_view(
         F.col("line_item").alias("core_line_item"), "metric_category"
     )
     return (
-        facts.join(companies, "ticker")
-        .join(sectors, "ticker", "left")
+        spread_join(facts, companies.join(sectors, "ticker", "left"), "ticker", ["line_item", "period"])
         .join(core, F.col("line_item") == F.col("core_line_item"), "left")
         .withColumn("is_core_metric", F.col("core_line_item").isNotNull())
         .select(*VIEW_COLUMNS)

@@ -16,14 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import statement_type_of
-from ledgerlens.operators.sizing import checked_broadcast
 from ledgerlens.session import checkpoint_root
 from ledgerlens.schemas import STATEMENT_TYPES
 from ledgerlens.sources.tables import FinTables
 
-# Largest number of search terms or term matches shipped to every task.
-MAX_BROADCAST_ROWS = 100_000
-
 
 def typed_rows(raw: DataFrame) -> DataFrame:
     """Raw rows with the statement type their file implies."""
@@ -131,20 +127,21 @@ def rarest_partial_items(spark: SparkSession, base_dir: str, k: int = 15) -> Dat
 def term_matches(items: DataFrame, terms: DataFrame) -> DataFrame:
     """(statement_type, line_item, term) where the lower-cased label contains the term.
 
-    A term list of checked, bounded size is broadcast into a nested-loop
-    join; a larger one is matched by an equi-join of every label substring
-    of each term length against the terms.
+    Every piece of a label that is as long as some term is looked up among the
+    terms, so no term is compared with every label.
     """
-    lowered = F.lower(F.col("line_item"))
-    small = checked_broadcast(terms, MAX_BROADCAST_ROWS)
-    if small is not None:
-        return items.join(small, lowered.contains(F.col("term")))
-    lengths = sorted({r[0] for r in terms.select(F.length("term")).distinct().collect()})
-    pieces = items.withColumn("_len", F.explode(F.array(*[F.lit(n) for n in lengths]))).withColumn(
-        "_pos", F.explode(F.sequence(F.lit(1), F.greatest(F.length("line_item") - F.col("_len") + 1, F.lit(0))))
+    # Distinct lengths of terms; a label's pieces can have no others.
+    lengths = sorted(r[0] for r in terms.select(F.length("term")).distinct().collect())
+    if not lengths:
+        return items.select("statement_type", "line_item", F.lit("").alias("term")).where("false")
+    pieces = (
+        items.withColumn("_text", F.lower("line_item"))
+        .withColumn("_len", F.explode(F.array(*map(F.lit, lengths))))
+        .where(F.length("_text") >= F.col("_len"))
+        .withColumn("_pos", F.explode(F.sequence(F.lit(1), F.length("_text") - F.col("_len") + 1)))
+        .select("statement_type", "line_item", F.substring("_text", F.col("_pos"), F.col("_len")).alias("term"))
     )
-    pieces = pieces.where(F.col("_pos") >= 1).withColumn("term", F.expr("substring(lower(line_item), _pos, _len)"))
-    return pieces.join(terms, "term").select("statement_type", "line_item", "term").distinct()
+    return pieces.join(terms.select("term"), "term").select("statement_type", "line_item", "term").distinct()
 
 
 def core_term_search(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,8 +153,7 @@ def core_term_search(spark: SparkSession, base_dir: str) -> DataFrame:
     items = held.select("statement_type", "line_item").distinct()
     matches = term_matches(items, terms).select("statement_type", "term", "line_item")
     file_tickers = counts.select("statement_type", "ticker").distinct()
-    targets = checked_broadcast(matches, MAX_BROADCAST_ROWS)
-    expected = file_tickers.join(targets if targets is not None else matches, "statement_type")
+    expected = file_tickers.join(matches, "statement_type")
     missing = (
         expected.join(held, ["statement_type", "line_item", "ticker"], "left_anti")
         .groupBy("statement_type", "term", "line_item")

@@ -21,10 +21,10 @@ def export_raw_csv(raw: DataFrame, root: str) -> DataFrame:
     return read_raw_csv(raw.sparkSession, version_path(root, version))
 
 
-def raw_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+def raw_csv_export(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """CSV round trip of the raw statement rows through a fresh export folder."""
     raw = FinTables(spark, base_dir).raw_rows
-    return export_raw_csv(raw, work_dir(spark, "raw_csv_export"))
+    return export_raw_csv(raw, root or work_dir(spark, "raw_csv_export"))
 
 
 def snapshot_view(view: DataFrame, root: str) -> DataFrame:
@@ -33,11 +33,11 @@ def snapshot_view(view: DataFrame, root: str) -> DataFrame:
     return view.sparkSession.createDataFrame([(n_rows,)], "n_rows bigint")
 
 
-def view_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+def view_snapshot(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Snapshot the serving view for dashboard reads and record its row count."""
     t = FinTables(spark, base_dir)
     view = financials_view(t.stored_facts, t.company_list, t.sector_map, t.core_metric_map)
-    return snapshot_view(view, work_dir(spark, "view_snapshot"))
+    return snapshot_view(view, root or work_dir(spark, "view_snapshot"))
 
 
 def export_to_database(

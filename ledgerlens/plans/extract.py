@@ -18,10 +18,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import statement_type_of
 from ledgerlens.schemas import LANDED_LINE, STATEMENT_FILES
-from ledgerlens.sources.csv_files import write_raw_csv
+from ledgerlens.session import work_dir
+from ledgerlens.sources.csv_files import read_raw_csv, write_raw_csv
 from ledgerlens.sources.tables import FinTables
-from ledgerlens.sources.versioned import commit_version
+from ledgerlens.sources.versioned import commit_version, version_path
 
 FILE_OF_TYPE = {kind: name for name, kind in STATEMENT_FILES.items()}
 
@@ -85,10 +87,15 @@ def extract_rows(landed: DataFrame, company_list: DataFrame) -> DataFrame:
     )
 
 
-def extract_statements(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw long rows from the landed statements of configured, non-failed companies."""
+def extract_statements(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Write the landed statements of non-failed companies as raw CSV datasets below ``root``; return their rows."""
     t = FinTables(spark, base_dir)
-    return extract_rows(t.landed, t.company_list)
+    root = root or work_dir(spark, "extract_statements")
+    run = extract_job(t.landed, t.company_list, f"{root}/raw_csv", f"{root}/status")
+    if run.csv_version is None:
+        return run.rows
+    written = read_raw_csv(spark, version_path(f"{root}/raw_csv", run.csv_version))
+    return written.withColumn("statement_type", statement_type_of("source_file")).select(run.rows.columns)
 
 
 def extract_ingest_status(spark: SparkSession, base_dir: str) -> DataFrame:

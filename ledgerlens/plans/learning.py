@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +22,7 @@ from ledgerlens.functions.columns import normalize_label, ratio, statement_type_
 from ledgerlens.operators.view import core_facts
 from ledgerlens.plans.reports import by_category, yearly_item
 from ledgerlens.schemas import TOTAL_REVENUE
+from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.tables import FinTables
 
 LOG = logging.getLogger(__name__)
@@ -101,10 +102,12 @@ def classify_sectors(raw: DataFrame, sector_map: DataFrame, holdout_fraction: in
     """
     bags = item_bags(raw).join(sector_map.select("ticker", F.col("sector").alias("label")), "ticker", "left")
     in_holdout = F.pmod(F.xxhash64("ticker", F.lit(seed)), F.lit(holdout_fraction)) == 0
-    bags = bags.withColumn("holdout", in_holdout & F.col("label").isNotNull())
+    # One row per company, read by every fitting step.
+    checkpoint_root(raw.sparkSession)
+    bags = bags.withColumn("holdout", in_holdout & F.col("label").isNotNull()).checkpoint()
     training = bags.where(F.col("label").isNotNull() & ~F.col("holdout"))
     indexer = StringIndexer(inputCol="label", outputCol="y", handleInvalid="skip")
-    vectorizer = CountVectorizer(inputCol="words", outputCol="tf", binary=True, minDF=2.0)
+    vectorizer = HashingTF(inputCol="words", outputCol="tf", binary=True, numFeatures=1 << 18)
     weighting = IDF(inputCol="tf", outputCol="features")
     bayes = NaiveBayes(featuresCol="features", labelCol="y", modelType="multinomial", smoothing=1.0)
     model = Pipeline(stages=[indexer, vectorizer, weighting, bayes]).fit(training)

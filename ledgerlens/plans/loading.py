@@ -10,7 +10,8 @@ breaks. Rules are checked on every row before anything is written:
 3. ``infinite_value``
 4. ``too_long``: ticker over 10 or line item over 150 characters
 5. ``unknown_ticker``: not in the configured company list
-6. ``key_conflict``: another row that passed 1-5 has the same fact key
+6. ``amount_too_large``: more than the 22 whole digits that a fact can hold
+7. ``key_conflict``: another row that passed 1-6 has the same fact key
    (ticker, statement type, line item, period) with a different value
 
 Rows equal in key and value load once. Key conflicts are found with one
@@ -20,6 +21,7 @@ a key repeated on many rows never lands whole in one task.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import is_infinite, is_missing_value, statement_type_of, strict_date
 from ledgerlens.operators.ids import fresh_ids
+from ledgerlens.operators.spread import spread_join
 from ledgerlens.schemas import (
     FACT_KEY,
     FACT_VALUE,
@@ -36,26 +39,26 @@ from ledgerlens.schemas import (
     MAX_SECTOR,
     MAX_TICKER,
 )
+from ledgerlens.session import work_dir
 from ledgerlens.sources.tables import FinTables
-from ledgerlens.sources.versioned import commit_version
-
-RAW_COLUMNS = ["line_item", "period", "value", "ticker", "company_name", "source_file", "extracted_at"]
+from ledgerlens.sources.versioned import commit_version, latest_version, read_latest
 
+LOG = logging.getLogger(__name__)
 
-def _known_tickers(company_list: DataFrame) -> DataFrame:
-    return company_list.select(F.col("ticker").alias("_known")).distinct()
+RAW_COLUMNS = ["line_item", "period", "value", "ticker", "company_name", "source_file", "extracted_at"]
 
 
 def tag_raw_rows(raw: DataFrame, company_list: DataFrame) -> DataFrame:
     """Raw rows with ``statement_type``, ``period_date`` and ``reason``.
 
     ``reason`` is ``missing`` for a dropped amount, the first failing rule
-    among 1-5 for a quarantined row, and NULL for a load candidate.
+    among 1-6 for a quarantined row, and NULL for a load candidate.
     """
     typed = raw.withColumn("statement_type", statement_type_of("source_file")).withColumn(
         "period_date", strict_date("period")
     )
-    flagged = typed.join(_known_tickers(company_list), F.col("ticker") == F.col("_known"), "left")
+    known = company_list.select("ticker", F.lit(True).alias("_known")).distinct()
+    flagged = spread_join(typed, known, "ticker", ["line_item", "period"], "left")
     reason = (
         F.when(is_missing_value("value"), F.lit("missing"))
         .when(
@@ -68,6 +71,7 @@ def tag_raw_rows(raw: DataFrame, company_list: DataFrame) -> DataFrame:
             (F.length("ticker") > MAX_TICKER) | (F.length("line_item") > MAX_LINE_ITEM), F.lit("too_long")
         )
         .when(F.col("_known").isNull(), F.lit("unknown_ticker"))
+        .when(F.col("value").try_cast(FACT_VALUE).isNull(), F.lit("amount_too_large"))
     )
     return flagged.withColumn("reason", reason).drop("_known")
 
@@ -111,16 +115,24 @@ def quarantined_rows(raw: DataFrame, company_list: DataFrame) -> DataFrame:
     return early.unionByName(late).select(*RAW_COLUMNS, "reason")
 
 
-def load_facts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed facts loaded from the raw statement rows of configured companies."""
+def load_facts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Load the raw statement rows into the fact table below ``root`` and return its facts.
+
+    Rows that break a rule go to the quarantine table beside it. Without
+    ``root`` the run gets tables of its own.
+    """
     t = FinTables(spark, base_dir)
-    return raw_facts(t.raw_rows, t.company_list)
+    root = root or work_dir(spark, "load_facts")
+    load_facts_job(t.raw_rows, t.company_list, f"{root}/facts", f"{root}/quarantine")
+    return read_latest(spark, f"{root}/facts").select(*FACT_KEY, "value")
 
 
-def quarantine_bad_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw rows set aside by the fact load, each with the first rule it breaks."""
+def quarantine_bad_rows(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Write the raw rows that the fact load sets aside, each with the first rule it breaks, and return them."""
     t = FinTables(spark, base_dir)
-    return quarantined_rows(t.raw_rows, t.company_list)
+    table = f"{root or work_dir(spark, 'quarantine_bad_rows')}/quarantine"
+    commit_version(quarantined_rows(t.raw_rows, t.company_list), table)
+    return read_latest(spark, table)
 
 
 def accounting(raw: DataFrame, company_list: DataFrame) -> DataFrame:
@@ -247,10 +259,19 @@ def build_companies_table(raw: DataFrame, sector_map: DataFrame, dest: str | Non
     return CompanyBuild(companies, clashes, True, dest)
 
 
-def build_companies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Company dimension from the tickers and names in the raw rows, with sector labels."""
+def build_companies(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Company dimension from the tickers and names in the raw rows, with sector labels.
+
+    It is written below ``root`` only if no company breaks a rule of the
+    company table; the log names those that do.
+    """
     t = FinTables(spark, base_dir)
-    return companies_from_raw(t.raw_rows, t.sector_map)
+    table = f"{root or work_dir(spark, 'build_companies')}/companies"
+    build = build_companies_table(t.raw_rows, t.sector_map, table)
+    if build.written:
+        return read_latest(spark, table)
+    LOG.warning("company table not written; clashes such as %s", build.clashes.limit(20).collect())
+    return build.companies
 
 
 def core_metric_violations(core_map: DataFrame) -> DataFrame:
@@ -276,9 +297,11 @@ def write_core_metrics(core_map: DataFrame, dest: str) -> DataFrame:
     return core_map
 
 
-def load_core_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The core-metric dimension, as kept in the core map."""
-    return FinTables(spark, base_dir).core_metric_map.select("line_item", "metric_category")
+def load_core_metrics(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Validate the core map, write it as the core-metric dimension below ``root`` and return that."""
+    table = f"{root or work_dir(spark, 'load_core_metrics')}/core_metrics"
+    write_core_metrics(FinTables(spark, base_dir).core_metric_map, table)
+    return read_latest(spark, table)
 
 
 # ---------------------------------------------------------------- writing jobs
@@ -304,10 +327,13 @@ def load_facts_job(
 ) -> FactLoad:
     """Validate every raw row, then append new facts with ids and write the quarantine.
 
+    ``stored`` are the facts loaded before, by default those in ``fact_table``.
     Nothing is written when a new fact's key is already stored (append
     conflict); such a batch raises ``ValueError``.
     """
     facts = raw_facts(raw, company_list)
+    if stored is None and latest_version(raw.sparkSession, fact_table):
+        stored = read_latest(raw.sparkSession, fact_table)
     if stored is not None:
         clashes = facts.join(stored.select(*FACT_KEY), FACT_KEY, "left_semi")
         if clashes.limit(1).count() > 0:
@@ -315,7 +341,7 @@ def load_facts_job(
     quarantine = quarantined_rows(raw, company_list)
     q_version, _ = commit_version(quarantine, quarantine_table)
     stamped = fresh_ids(facts, stored, FACT_KEY).withColumn("loaded_at", F.current_timestamp())
-    f_version, _ = commit_version(stamped.select("id", *FACT_KEY, "value", "loaded_at"), fact_table)
+    f_version, _ = commit_version(stamped.select("id", *FACT_KEY, "value", "loaded_at"), fact_table, append=True)
     return FactLoad(facts, quarantine, accounting(raw, company_list), f_version, q_version)
 
 

@@ -21,9 +21,9 @@ from ledgerlens.operators.ids import fresh_ids
 from ledgerlens.plans.extract import extract_rows
 from ledgerlens.plans.loading import tag_raw_rows
 from ledgerlens.schemas import FACT_KEY, FACT_VALUE
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpoint_root, work_dir
 from ledgerlens.sources.tables import FinTables
-from ledgerlens.sources.versioned import commit_version
+from ledgerlens.sources.versioned import commit_version, latest_version, read_latest
 
 
 def landed_batch(landed: DataFrame, company_list: DataFrame) -> DataFrame:
@@ -56,10 +56,20 @@ def append_actions(batch: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def incremental_fact_append(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What appending the latest landed batch to the stored facts would do, key by key."""
+def incremental_fact_append(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Append the latest landed batch to the stored facts and return what became of each key.
+
+    New facts go to the fact table below ``root``, which continues the stored
+    facts; any conflict keeps the whole batch out.
+    """
     t = FinTables(spark, base_dir)
-    return append_actions(landed_batch(t.landed, t.company_list), t.stored_facts)
+    table = f"{root or work_dir(spark, 'incremental_fact_append')}/facts"
+    stored = t.stored_facts
+    if latest_version(spark, table):
+        stored = stored.unionByName(read_latest(spark, table))
+    actions = append_actions(landed_batch(t.landed, t.company_list), stored).checkpoint()
+    append_batch(actions, stored, table)
+    return actions
 
 
 def append_batch(actions: DataFrame, stored: DataFrame, fact_table: str) -> bool:
@@ -67,13 +77,13 @@ def append_batch(actions: DataFrame, stored: DataFrame, fact_table: str) -> bool
 
     The stored rows and ids stay unchanged. A rerun after a stop sees the
     already appended facts as stored and skips them, so each key lands once.
-    Returns whether anything was written.
+    Returns whether the batch was accepted.
     """
     if actions.where(F.col("action").isin("conflict", "batch_conflict")).limit(1).count() > 0:
         return False
     new = fresh_ids(actions.where(F.col("action") == "append").select(*FACT_KEY, "value"), stored, FACT_KEY)
     new = new.withColumn("loaded_at", F.current_timestamp())
-    new.select("id", *FACT_KEY, "value", "loaded_at").write.mode("append").parquet(fact_table)
+    commit_version(new.select("id", *FACT_KEY, "value", "loaded_at"), fact_table, append=True)
     return True
 
 
@@ -102,34 +112,41 @@ def latest_raw_values(raw: DataFrame, company_list: DataFrame) -> DataFrame:
 
 
 def merge_restatements(raw: DataFrame, company_list: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored table with restated raw values applied and new raw keys added."""
-    # One row per raw key, read by both the kept and the new branch: computed once.
+    """The stored table with restated raw values applied and new raw keys added.
+
+    ``loaded_at`` is NULL where the figure is new or restated.
+    """
+    latest = latest_raw_values(raw, company_list).where("has_raw").drop("has_raw")
     checkpoint_root(raw.sparkSession)
-    latest = latest_raw_values(raw, company_list).where("has_raw").drop("has_raw").checkpoint()
-    kept = stored.select("id", *FACT_KEY, F.col("value").alias("stored_value")).join(latest, FACT_KEY, "left")
-    has_raw = F.col("raw_value").isNotNull()
-    unchanged = ~has_raw | F.col("raw_value").eqNullSafe(F.col("stored_value"))
-    kept = kept.select(
+    both = stored.select("id", *FACT_KEY, F.col("value").alias("stored_value"), "loaded_at").join(latest, FACT_KEY, "full_outer")
+    changed = F.col("raw_value").isNotNull() & ~F.col("raw_value").eqNullSafe(F.col("stored_value"))
+    origin = F.when(F.col("id").isNull(), "new").when(changed, "updated").otherwise("stored")
+    merged = both.select(
         "id",
         *FACT_KEY,
-        F.when(has_raw, F.col("raw_value")).otherwise(F.col("stored_value")).alias("value"),
-        F.when(unchanged, F.lit("stored")).otherwise(F.lit("updated")).alias("origin"),
-    )
-    added = latest.join(stored.select(*FACT_KEY), FACT_KEY, "left_anti").select(
-        *FACT_KEY, F.col("raw_value").alias("value"), F.lit("new").alias("origin")
-    )
-    return kept.unionByName(fresh_ids(added, stored, FACT_KEY).select(*kept.columns))
+        F.coalesce("raw_value", "stored_value").alias("value"),
+        origin.alias("origin"),
+        F.when(~changed, F.col("loaded_at")).alias("loaded_at"),
+    ).checkpoint()
+    added = fresh_ids(merged.where("id IS NULL").drop("id"), stored, FACT_KEY)
+    return merged.where("id IS NOT NULL").unionByName(added)
 
 
-def restatement_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored facts with restated raw figures replacing stored ones and new keys added."""
+def restatement_merge(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Write the stored facts with restated raw figures and new keys as a fact table below ``root``; return its rows.
+
+    ``origin`` says which rows changed.
+    """
     t = FinTables(spark, base_dir)
-    return merge_restatements(t.raw_rows, t.company_list, t.stored_facts)
+    merged = merge_restatements(t.raw_rows, t.company_list, t.stored_facts)
+    write_merged(merged, f"{root or work_dir(spark, 'restatement_merge')}/facts")
+    return merged.drop("loaded_at")
 
 
 def write_merged(merged: DataFrame, fact_root: str) -> str:
     """Write the merged table as one new version of ``fact_root`` (atomic for readers)."""
-    version, _ = commit_version(merged, fact_root)
+    loaded_at = F.coalesce("loaded_at", F.current_timestamp()).alias("loaded_at")
+    version, _ = commit_version(merged.select("id", *FACT_KEY, "value", loaded_at), fact_root)
     return version
 
 

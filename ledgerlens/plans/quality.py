@@ -8,7 +8,7 @@ ends, and do the balance sheets balance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import (
@@ -203,7 +203,6 @@ def common_size_income(spark: SparkSession, base_dir: str) -> DataFrame:
 def core_metric_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Company-years with facts but without every core metric, and which are missing."""
     t = FinTables(spark, base_dir)
-    categories = core_categories(t.core_metric_map)
     facts = configured(t.stored_facts, t.company_list)
     core = t.core_metric_map.select("line_item", "metric_category")
     per_year = (
@@ -211,9 +210,10 @@ def core_metric_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("ticker", F.year("period").alias("year"))
         .agg(F.collect_set("metric_category").alias("present"))
     )
-    missing = F.array_sort(F.array_except(F.array(*[F.lit(c) for c in categories]), F.col("present")))
+    missing = F.array_sort(F.array_except("categories", "present"))
     return (
-        per_year.withColumn("missing", missing)
+        per_year.withColumn("categories", core_categories(t.core_metric_map))
+        .withColumn("missing", missing)
         .where(F.size("missing") > 0)
         .select(
             "ticker",
@@ -224,15 +224,9 @@ def core_metric_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-MAX_CORE_METRICS = 1000
-
-
-def core_categories(core_metric_map: DataFrame) -> list[str]:
-    """The metric categories of the core map, a small lookup table of bounded size."""
-    rows = core_metric_map.select("metric_category").distinct().limit(MAX_CORE_METRICS + 1).collect()
-    if len(rows) > MAX_CORE_METRICS:
-        raise ValueError(f"core metric map holds more than {MAX_CORE_METRICS} categories")
-    return sorted(r[0] for r in rows if r[0] is not None)
+def core_categories(core_metric_map: DataFrame) -> Column:
+    """The sorted metric categories of the core map, as one array for every row of a query."""
+    return core_metric_map.agg(F.array_sort(F.collect_set("metric_category")).alias("categories")).scalar()
 
 
 def restated_value_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -270,8 +264,8 @@ def core_metric_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("metric_category", "year")
         .agg(F.count("*").alias("n_companies"))
     )
-    grid = active.withColumn(
-        "metric_category", F.explode(F.array(*[F.lit(c) for c in core_categories(t.core_metric_map)]))
+    grid = active.withColumn("categories", core_categories(t.core_metric_map)).select(
+        "year", "n_active", F.explode("categories").alias("metric_category")
     )
     return grid.join(reporting, ["metric_category", "year"], "left").select(
         "metric_category",

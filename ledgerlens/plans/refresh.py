@@ -5,8 +5,7 @@
 2. Build the company dimension from the extracted rows (written only when
    no ticker has two names) and validate and write the core metrics.
 3. Load the extracted rows as facts: rows breaking a rule are quarantined,
-   facts already stored unchanged are skipped, and the batch is appended
-   with fresh ids unless a stored fact would change (then nothing is added).
+   restated figures replace stored ones and new facts get fresh ids.
 4. Write the refreshed table set, snapshot the serving view and compute the
    four dashboard reports over it.
 
@@ -22,10 +21,8 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.view import financials_view
 from ledgerlens.plans import reports
 from ledgerlens.plans.extract import extract_job
-from ledgerlens.plans.loading import build_companies_table, quarantined_rows, raw_facts, write_core_metrics
-from ledgerlens.operators.ids import fresh_ids
-from ledgerlens.plans.merging import append_actions
-from ledgerlens.schemas import FACT_KEY
+from ledgerlens.plans.loading import build_companies_table, quarantined_rows, write_core_metrics
+from ledgerlens.plans.merging import merge_restatements
 from ledgerlens.session import work_dir
 from ledgerlens.sources.csv_files import RAW_CSV_WITH_FILE, read_raw_csv
 from ledgerlens.sources.tables import FinTables, table_path
@@ -60,16 +57,13 @@ def refresh(spark: SparkSession, base_dir: str, run_root: str) -> DataFrame:
 
     quarantine_version, n_quarantined = commit_version(quarantined_rows(raw, t.company_list), f"{run_root}/quarantine")
     steps.append(("quarantine", f"{run_root}/quarantine", n_quarantined))
-    actions = append_actions(raw_facts(raw, t.company_list), t.stored_facts).persist()
-    blocked = actions.where(F.col("action").isin("conflict", "batch_conflict")).limit(1).count() > 0
+    # A later fetch restates earlier figures, so the merge replaces them and adds new keys.
+    merged = merge_restatements(raw.withColumn("extracted_at", F.current_timestamp()), t.company_list, t.stored_facts)
+    changes = {r["origin"]: r["n"] for r in merged.groupBy("origin").agg(F.count("*").alias("n")).collect()}
+    steps.append(("facts_added", "new keys", changes.get("new", 0)))
+    steps.append(("facts_restated", "changed values", changes.get("updated", 0)))
     tables = f"{run_root}/tables"
-    facts = t.stored_facts
-    if not blocked:
-        new = fresh_ids(actions.where(F.col("action") == "append").select(*FACT_KEY, "value"), t.stored_facts, FACT_KEY)
-        new = new.withColumn("loaded_at", F.current_timestamp()).select(*t.stored_facts.columns)
-        facts = t.stored_facts.unionByName(new)
-    steps.append(("fact_append", "appended" if not blocked else "rejected: conflicts", actions.count()))
-    actions.unpersist()
+    facts = merged.withColumn("loaded_at", F.coalesce("loaded_at", F.current_timestamp())).select(t.stored_facts.columns)
     steps.append(("stored_facts", tables, _write_table(facts, tables, "stored_facts")))
     for name in ("company_list", "sector_map", "core_metric_map", "ticker_aliases"):
         _write_table(t.table(name), tables, name)

@@ -89,7 +89,7 @@ def total_assets_ranking(
     t = FinTables(spark, base_dir)
     rows = _in_range(core_facts(t.stored_facts, t.company_list, t.core_metric_map, [TOTAL_ASSETS]), lo, hi)
     totals = rows.groupBy("ticker").agg(F.sum("value").alias("total_assets"))
-    ranked = global_rank(totals, "total_assets", [F.desc_nulls_last("total_assets"), F.asc("ticker")])
+    ranked = global_rank(totals, "total_assets", [F.desc_nulls_last("total_assets"), F.asc("ticker")]).withColumn("rank", F.col("rank").cast("int"))
     return ranked.select("ticker", "total_assets", "rank", trillions_label("total_assets").alias("label"))
 
 
@@ -105,7 +105,7 @@ def capital_structure(
     )
     parts = rows.groupBy("ticker", "line_item").agg(F.sum("value").alias("value"))
     stacks = parts.groupBy("ticker").agg(F.sum("value").alias("stack_total"))
-    ranked = global_rank(stacks, "stack_total", [F.desc_nulls_last("stack_total"), F.asc("ticker")])
+    ranked = global_rank(stacks, "stack_total", [F.desc_nulls_last("stack_total"), F.asc("ticker")]).withColumn("rank", F.col("rank").cast("int"))
     return parts.join(ranked, "ticker").select("ticker", "line_item", "value", "stack_total", "rank")
 
 

@@ -5,7 +5,8 @@ folder ``<root>/version-<id>/`` and, only after that write has committed,
 appends one row (version, row count, time) to ``<root>/_log``. Readers take
 the newest logged version, so they see either the old table or the new one,
 never a half-written mix, and a rerun after a crash simply writes another
-version. Earlier versions stay in place for audit or rollback.
+version. A job that adds rows logs its version as appended; readers then take
+the newest complete version and everything appended after it. Earlier versions stay in place for audit or rollback.
 """
 
 from __future__ import annotations
@@ -13,9 +14,12 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+LOG_SCHEMA = "version string, n_rows bigint, appended boolean"
+
 
 def new_version_id() -> str:
     """Sortable by commit time, unique across writers."""
@@ -28,8 +32,12 @@ def commit_version(
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
     options: dict[str, str] | None = None,
+    append: bool = False,
 ) -> tuple[str, int]:
-    """Write ``df`` as a new version of the dataset at ``root``; return (version, rows)."""
+    """Write ``df`` as a new version of the dataset at ``root``; return (version, rows).
+
+    With ``append`` the rows join those of the current version instead of replacing them.
+    """
     spark = df.sparkSession
     version = new_version_id()
     observation = Observation(f"rows-{version}")
@@ -40,39 +48,52 @@ def commit_version(
         writer = writer.option(key, value)
     writer.save(f"{root.rstrip('/')}/version-{version}")
     n_rows = int(observation.get.get("n_rows", 0))
-    log = spark.createDataFrame([(version, n_rows)], "version string, n_rows bigint").withColumn(
-        "committed_at", F.current_timestamp()
-    )
+    log = spark.createDataFrame([(version, n_rows, append)], LOG_SCHEMA).withColumn("committed_at", F.current_timestamp())
     log.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_log")
     return version, n_rows
 
 
-def latest_version(spark: SparkSession, root: str) -> tuple[str, int] | None:
-    """The newest committed (version, row count) of ``root``, or None."""
+def version_log(spark: SparkSession, root: str) -> DataFrame | None:
+    """One row per committed version of ``root``; None before the first."""
     try:
-        log = spark.read.parquet(f"{root.rstrip('/')}/_log")
-    except Exception as exc:  # an absent log means nothing was committed yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{root.rstrip('/')}/_log")
+    except AnalysisException as exc:  # an absent log means nothing was committed yet
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    row = log.orderBy(F.desc("version")).select("version", "n_rows").first()
+
+
+def latest_version(spark: SparkSession, root: str) -> tuple[str, int] | None:
+    """The newest committed (version, row count) of ``root``, or None."""
+    log = version_log(spark, root)
+    row = log.orderBy(F.desc("version")).select("version", "n_rows").first() if log is not None else None
     return (row["version"], row["n_rows"]) if row else None
 
 
+def current_versions(spark: SparkSession, root: str) -> list[str]:
+    """The versions that make up the dataset: the newest complete one and all appended since."""
+    log = version_log(spark, root)
+    if log is None:
+        return []
+    complete = log.where("NOT appended").agg(F.max("version")).first()[0]
+    rows = log if complete is None else log.where(F.col("version") >= complete)
+    return sorted(r["version"] for r in rows.select("version").collect())
+
+
 def version_path(root: str, version: str) -> str:
     """Folder holding one version of the dataset at ``root``."""
     return f"{root.rstrip('/')}/version-{version}"
 
 
 def read_latest(spark: SparkSession, root: str, fmt: str = "parquet", **options: str) -> DataFrame:
-    """The newest committed version of the dataset at ``root``."""
-    found = latest_version(spark, root)
-    if found is None:
+    """The current rows of the dataset at ``root``."""
+    found = current_versions(spark, root)
+    if not found:
         raise FileNotFoundError(f"no committed version under {root}")
     reader = spark.read.format(fmt)
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.load(version_path(root, found[0]))
+    return reader.load([version_path(root, version) for version in found])
 
 
 def create_table(spark: SparkSession, root: str, schema) -> str:

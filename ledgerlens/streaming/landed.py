@@ -80,9 +80,9 @@ def start_landing_counts(lines: DataFrame, paths: StreamPaths, available_now: bo
     return writer.start()
 
 
-def stream_landing_counts_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_landing_counts_hourly(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Hourly landing counts after streaming every landed line."""
-    paths = StreamPaths.under(work_dir(spark, "stream_landing_counts_hourly"))
+    paths = StreamPaths.under(root or work_dir(spark, "stream_landing_counts_hourly"))
     run_available(start_landing_counts(named_table_stream(spark, base_dir, "landed_statements", LANDED_LINE), paths))
     return read_latest(spark, paths.output)
 
@@ -179,9 +179,9 @@ def start_latest_values(lines: DataFrame, paths: StreamPaths, available_now: boo
     return writer.start()
 
 
-def stream_latest_landed_value(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_latest_landed_value(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """The latest landed value of every fact key after streaming every landed line."""
-    paths = StreamPaths.under(work_dir(spark, "stream_latest_landed_value"))
+    paths = StreamPaths.under(root or work_dir(spark, "stream_latest_landed_value"))
     run_available(start_latest_values(named_table_stream(spark, base_dir, "landed_statements", LANDED_LINE), paths))
     return read_latest_values(spark, paths.output)
 
@@ -274,10 +274,10 @@ def start_landed_extract(
     return sink, writer.start()
 
 
-def stream_landed_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_landed_extract(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Raw long rows from streaming every landed line, failed companies withdrawn."""
     t = FinTables(spark, base_dir)
-    root = work_dir(spark, "stream_landed_extract")
+    root = root or work_dir(spark, "stream_landed_extract")
     sink, query = start_landed_extract(
         named_table_stream(spark, base_dir, "landed_statements", LANDED_LINE), t.company_list, root
     )

@@ -41,9 +41,9 @@ def start_raw_dedup(rows: DataFrame, paths: StreamPaths, available_now: bool = T
     return writer.start()
 
 
-def stream_raw_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_raw_dedup(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Each distinct raw row once, after streaming the whole raw table."""
-    paths = StreamPaths.under(work_dir(spark, "stream_raw_dedup"))
+    paths = StreamPaths.under(root or work_dir(spark, "stream_raw_dedup"))
     run_available(start_raw_dedup(named_table_stream(spark, base_dir, "raw_statement_rows", RAW_ROW), paths))
     return spark.read.parquet(paths.output).select(*RAW_COLUMNS)
 

@@ -16,6 +16,7 @@ TABLES = [
     "raw_statement_rows",
     "landed_statements",
     "stored_facts",
+    "quarterly_facts",
     "company_list",
     "sector_map",
     "ticker_aliases",

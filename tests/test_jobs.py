@@ -66,7 +66,7 @@ def test_every_job_is_listed_and_tables_register_for_sql(spark, golden):
     from ledgerlens.jobs import available_jobs, register_tables
 
     jobs = available_jobs()
-    assert len(jobs) == 75 and "refresh_all" in jobs and "stream_raw_dedup" in jobs
+    assert len(jobs) == 79 and "refresh_all" in jobs and "stream_raw_dedup" in jobs
     names = register_tables(spark, golden)
     assert "financials" in names
     got = spark.sql("SELECT is_core_metric, count(*) AS n FROM financials GROUP BY 1").collect()
@@ -117,3 +117,66 @@ def test_command_line_runner_writes_a_version(spark, golden, scratch, capsys):
     assert "profitability_margin" in capsys.readouterr().out.split()
     assert main(["total_assets_ranking", golden, "--out", f"{scratch}/ranking"]) == 0
     assert sorted(r["ticker"] for r in read_latest(spark, f"{scratch}/ranking").collect()) == ["AAAA.JK", "BBBB.JK", "CCCC.JK"]
+
+
+def test_two_fact_loads_keep_both_batches(spark, golden, scratch):
+    t = FinTables(spark, golden)
+    first, second = t.raw_rows.where("ticker = 'AAAA.JK'"), t.raw_rows.where("ticker != 'AAAA.JK'")
+    for batch in (first, second):
+        load_facts_job(batch, t.company_list, f"{scratch}/facts", f"{scratch}/quarantine")
+    facts = read_latest(spark, f"{scratch}/facts")
+    assert facts.count() == 31 and facts.select("id").distinct().count() == 31
+    assert facts.select("ticker").distinct().count() == 3
+
+
+def test_writing_jobs_leave_what_they_return(spark, golden, scratch):
+    from ledgerlens.plans import exports, extract, loading, merging
+
+    written = {
+        "facts": loading.load_facts(spark, golden, f"{scratch}/load"),
+        "quarantine": loading.quarantine_bad_rows(spark, golden, f"{scratch}/bad"),
+        "companies": loading.build_companies(spark, golden, f"{scratch}/companies"),
+        "core_metrics": loading.load_core_metrics(spark, golden, f"{scratch}/core"),
+    }
+    for (table, rows), root in zip(written.items(), ("load", "bad", "companies", "core")):
+        assert read_latest(spark, f"{scratch}/{root}/{table}").count() == rows.count()
+    merged = merging.restatement_merge(spark, golden, f"{scratch}/merge")
+    table = read_latest(spark, f"{scratch}/merge/facts")
+    assert table.columns == FACT.names and table.count() == merged.count() and table.where("loaded_at IS NULL").count() == 0
+    for _ in range(2):  # a second run on the same root continues or replaces the first
+        merging.incremental_fact_append(spark, golden, f"{scratch}/append")
+        extract.extract_statements(spark, golden, f"{scratch}/extract")
+        assert exports.view_snapshot(spark, golden, f"{scratch}/view").first()[0] == read_latest(spark, f"{scratch}/view").count()
+
+
+def test_amounts_beyond_the_fact_type_are_quarantined(spark, golden):
+    from ledgerlens.plans.loading import quarantined_rows, raw_facts
+
+    t = FinTables(spark, golden)
+    huge = t.raw_rows.where("line_item = 'Total Assets'").withColumn("value", F.lit(1e23))
+    assert {r["reason"] for r in quarantined_rows(huge, t.company_list).collect()} == {"amount_too_large"}
+    assert raw_facts(huge, t.company_list).count() == 0
+
+
+def test_facts_of_one_company_are_dealt_to_many_tasks(spark, golden):
+    from ledgerlens.plans.loading import raw_facts
+
+    t = FinTables(spark, golden)
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = raw_facts(t.raw_rows, t.company_list)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    deals = [line for line in plan.splitlines() if "hashpartitioning(ticker" in line]
+    assert any("_part" in line for line in deals)
+    assert any("statement_type" in line and "line_item" in line and "period_date" in line for line in deals)
+
+
+def test_terms_match_labels_that_grow_in_lower_case(spark):
+    from ledgerlens.plans.audit import term_matches
+
+    items = spark.createDataFrame([("income", "İİ total revenue"), ("income", "Total"), ("income", "x")], "statement_type string, line_item string")
+    terms = spark.createDataFrame([("total revenue",), ("total",)], "term string")
+    got = {(r["line_item"], r["term"]) for r in term_matches(items, terms).collect()}
+    assert got == {("İİ total revenue", "total revenue"), ("İİ total revenue", "total"), ("Total", "total")}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans.merging import append_actions, append_batch, landed_batch, merge_restatements
 from ledgerlens.sources.tables import FinTables
+from ledgerlens.sources.versioned import commit_version, read_latest
 
 # The merge written as plain SQL: valid raw rows, the latest extraction per key
 # when its values agree, then a full outer join with the stored facts.
@@ -67,20 +68,20 @@ def test_append_rejects_conflicts_and_appends_each_key_once(spark, golden, scrat
     t = FinTables(spark, golden)
     batch = landed_batch(t.landed, t.company_list)
     table = f"{scratch}/facts"
-    t.stored_facts.where(F.col("line_item") != "Total Assets").write.parquet(table)
+    commit_version(t.stored_facts.where(F.col("line_item") != "Total Assets"), table)
 
-    stored = spark.read.parquet(table)
+    stored = read_latest(spark, table)
     actions = append_actions(batch, stored)
     assert {r["action"] for r in actions.collect()} == {"skip", "append"}
     assert append_batch(actions, stored, table)
-    after = spark.read.parquet(table)
+    after = read_latest(spark, table)
     assert after.count() == t.stored_facts.count()
     assert after.select("id").distinct().count() == after.count()
 
     rerun = append_actions(batch, after)
     assert {r["action"] for r in rerun.collect()} == {"skip"}
     assert append_batch(rerun, after, table)
-    assert spark.read.parquet(table).count() == t.stored_facts.count()
+    assert read_latest(spark, table).count() == t.stored_facts.count()
 
     changed = after.withColumn(
         "value", F.when(F.col("line_item") == "Net Income", F.col("value") + F.lit(Decimal(1))).otherwise(F.col("value"))
