@@ -117,6 +117,8 @@ def fit_toxicity(
         return n_toxic / (n_toxic + n_clean)
 
     kept = F.array(*(F.array_contains("terms", int(t)).cast("double") for t in terms))
+    # Texts have hundreds of terms and few kept ones; only those are then compared with each kept term.
+    rows = rows.withColumn("terms", F.array_intersect("terms", F.array(*(F.lit(int(t)) for t in terms))))
     vectors = stored(rows.select((F.col("toxic") > 0).cast("double").alias("label"), kept.alias("kept")), "toxicity-vectors")
     train = vectors.select("label", array_to_vector("kept").alias("features"))
     fitted = FMClassifier(factorSize=factors, maxIter=100, stepSize=0.1, regParam=0.001, solver="adamW", seed=seed).fit(train)
