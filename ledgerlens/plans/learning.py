@@ -108,8 +108,10 @@ def classify_sectors(raw: DataFrame, sector_map: DataFrame, holdout_fraction: in
     training = bags.where(F.col("label").isNotNull() & ~F.col("holdout"))
     indexer = StringIndexer(inputCol="label", outputCol="y", handleInvalid="skip")
     vectorizer = HashingTF(inputCol="words", outputCol="tf", binary=True, numFeatures=1 << 18)
-    weighting = IDF(inputCol="tf", outputCol="features")
-    bayes = NaiveBayes(featuresCol="features", labelCol="y", modelType="multinomial", smoothing=1.0)
+    # A word of a single company says nothing about others.
+    weighting = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
+    # Smoothing adds to every hash bucket, most of which are empty, so it must be small.
+    bayes = NaiveBayes(featuresCol="features", labelCol="y", modelType="multinomial", smoothing=0.005)
     model = Pipeline(stages=[indexer, vectorizer, weighting, bayes]).fit(training)
     labels = model.stages[0].labels
     scored = bags
