@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import FMClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -120,7 +121,8 @@ def fit_toxicity(
     # Texts have hundreds of terms and few kept ones; only those are then compared with each kept term.
     rows = rows.withColumn("terms", F.array_intersect("terms", F.array(*(F.lit(int(t)) for t in terms))))
     vectors = stored(rows.select((F.col("toxic") > 0).cast("double").alias("label"), kept.alias("kept")), "toxicity-vectors")
-    train = vectors.select("label", array_to_vector("kept").alias("features"))
+    # The assembler makes sparse vectors. A text has about one kept term in hundreds, and each iteration visits every entry.
+    train = VectorAssembler(inputCols=["kept"], outputCol="features").transform(vectors.withColumn("kept", array_to_vector("kept")))
     fitted = FMClassifier(factorSize=factors, maxIter=100, stepSize=0.1, regParam=0.001, solver="adamW", seed=seed).fit(train)
     return ToxicityModel(terms, fitted.intercept, fitted.linear.toArray(), fitted.factors.toArray())
 
