@@ -122,7 +122,9 @@ def fit_toxicity(
     rows = rows.withColumn("terms", F.array_intersect("terms", F.array(*(F.lit(int(t)) for t in terms))))
     vectors = stored(rows.select((F.col("toxic") > 0).cast("double").alias("label"), kept.alias("kept")), "toxicity-vectors")
     # The assembler makes sparse vectors. A text has about one kept term in hundreds, and each iteration visits every entry.
-    train = VectorAssembler(inputCols=["kept"], outputCol="features").transform(vectors.withColumn("kept", array_to_vector("kept")))
+    # The sample is bounded and then small, so one task per iteration is faster than several and a merge.
+    dense = vectors.coalesce(1).withColumn("kept", array_to_vector("kept"))
+    train = VectorAssembler(inputCols=["kept"], outputCol="features").transform(dense)
     fitted = FMClassifier(factorSize=factors, maxIter=100, stepSize=0.1, regParam=0.001, solver="adamW", seed=seed).fit(train)
     return ToxicityModel(terms, fitted.intercept, fitted.linear.toArray(), fitted.factors.toArray())
 
