@@ -19,13 +19,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import stored
-from ledgerlens.llm.text_hashes import NON_ALPHANUMERIC, positions, word_batches
+from ledgerlens.llm.text_hashes import NON_ALPHANUMERIC, word_batches
 
 TERM_BUCKETS = 1 << 20
 
@@ -117,14 +116,9 @@ def fit_toxicity(
     if not len(terms):
         return n_toxic / (n_toxic + n_clean)
 
-    kept = F.array(*(F.array_contains("terms", int(t)).cast("double") for t in terms))
-    # Texts have hundreds of terms and few kept ones; only those are then compared with each kept term.
-    rows = rows.withColumn("terms", F.array_intersect("terms", F.array(*(F.lit(int(t)) for t in terms))))
-    vectors = stored(rows.select((F.col("toxic") > 0).cast("double").alias("label"), kept.alias("kept")), "toxicity-vectors")
-    # The assembler makes sparse vectors. A text has about one kept term in hundreds, and each iteration visits every entry.
-    # The sample is bounded and then small, so one task per iteration is faster than several and a merge.
-    dense = vectors.coalesce(1).withColumn("kept", array_to_vector("kept"))
-    train = VectorAssembler(inputCols=["kept"], outputCol="features").transform(dense)
+    words = CountVectorizerModel.from_vocabulary([str(t) for t in terms], inputCol="terms", outputCol="features", binary=True)
+    # The sample is bounded and each text has few kept terms, so one task per iteration is faster than several and a merge.
+    train = words.transform(rows.select((F.col("toxic") > 0).cast("double").alias("label"), F.col("terms").cast("array<string>")).coalesce(1))
     fitted = FMClassifier(factorSize=factors, maxIter=100, stepSize=0.1, regParam=0.001, solver="adamW", seed=seed).fit(train)
     return ToxicityModel(terms, fitted.intercept, fitted.linear.toArray(), fitted.factors.toArray())
 
