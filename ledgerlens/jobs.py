@@ -12,6 +12,7 @@ from ledgerlens.plans import (
     checks,
     exports,
     extract,
+    labels,
     learning,
     loading,
     merging,
@@ -29,7 +30,7 @@ from ledgerlens.streaming import landed, raw
 Job = Callable[[SparkSession, str], DataFrame]
 
 MODULES = (
-    reports, performance, audit, extract, loading, merging, checks, quality, sectors, profiles, peers, learning, exports, refresh,
+    reports, performance, audit, extract, loading, merging, checks, quality, sectors, profiles, peers, labels, learning, exports, refresh,
     landed, raw,
 )
 

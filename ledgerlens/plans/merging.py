@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import strict_date
 from ledgerlens.operators.ids import fresh_ids
+from ledgerlens.operators.view import core_facts
 from ledgerlens.plans.extract import extract_rows
 from ledgerlens.plans.loading import tag_raw_rows
 from ledgerlens.schemas import FACT_KEY, FACT_VALUE
@@ -111,14 +112,19 @@ def latest_raw_values(raw: DataFrame, company_list: DataFrame) -> DataFrame:
     )
 
 
+def beside_latest(stored: DataFrame, raw: DataFrame, company_list: DataFrame) -> DataFrame:
+    """Every key of ``stored`` or ``raw`` with its ``stored_value`` and latest ``raw_value``, NULL where it has none."""
+    latest = latest_raw_values(raw, company_list).where("has_raw").drop("has_raw")
+    return stored.select("id", *FACT_KEY, F.col("value").alias("stored_value"), "loaded_at").join(latest, FACT_KEY, "full_outer")
+
+
 def merge_restatements(raw: DataFrame, company_list: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored table with restated raw values applied and new raw keys added.
 
     ``loaded_at`` is NULL where the figure is new or restated.
     """
-    latest = latest_raw_values(raw, company_list).where("has_raw").drop("has_raw")
     checkpoint_root(raw.sparkSession)
-    both = stored.select("id", *FACT_KEY, F.col("value").alias("stored_value"), "loaded_at").join(latest, FACT_KEY, "full_outer")
+    both = beside_latest(stored, raw, company_list)
     changed = F.col("raw_value").isNotNull() & ~F.col("raw_value").eqNullSafe(F.col("stored_value"))
     origin = F.when(F.col("id").isNull(), "new").when(changed, "updated").otherwise("stored")
     merged = both.select(
@@ -150,8 +156,27 @@ def write_merged(merged: DataFrame, fact_root: str) -> str:
     return version
 
 
+def changed_core_figures(raw: DataFrame, company_list: DataFrame, stored: DataFrame, core_metric_map: DataFrame) -> DataFrame:
+    """Yearly core figures per company that differ once restated and new raw values are merged into ``stored``."""
+    core = core_metric_map.select("line_item")
+    # Only core items matter here, a few percent of all rows.
+    both = beside_latest(stored.join(core, "line_item", "left_semi"), raw.join(core, "line_item", "left_semi"), company_list)
+    sums = core_facts(both, company_list, core_metric_map).groupBy("ticker", "year", "metric_category").agg(
+        F.sum("stored_value").alias("stored_value"), F.sum(F.coalesce("raw_value", "stored_value")).alias("merged_value")
+    )
+    change = (F.col("merged_value") - F.col("stored_value")).cast("decimal(38,6)")
+    return sums.where(~F.col("stored_value").eqNullSafe(F.col("merged_value"))).withColumn("change", change)
+
+
+def restatement_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a restatement merge would change in the yearly core figures of the reports; nothing is written."""
+    t = FinTables(spark, base_dir)
+    return changed_core_figures(t.raw_rows, t.company_list, t.stored_facts, t.core_metric_map)
+
+
 # Jobs of this module that take (spark, tables folder) and return a DataFrame.
 JOBS = (
     "incremental_fact_append",
     "restatement_merge",
+    "restatement_impact",
 )

@@ -2,15 +2,17 @@
 
 Written columns are ``line_item, period, value, ticker, company_name`` with
 a header, fields quoted by doubling quotes, white space kept, NULL as
-``\\N`` and the empty string as ``""``. Doubles are written in their
-shortest round-trip form (``NaN``, ``Infinity`` included), so reading back
-with the fixed schema returns every row unchanged. A malformed value fails
-the read (``FAILFAST``) instead of silently becoming NULL.
+``\\N`` and the empty string as ``""``; a text that looks like that mark gets
+one more backslash. Doubles are written in their shortest round-trip form
+(``NaN``, ``Infinity`` included), so reading back with the fixed schema returns
+every row unchanged. A malformed value fails the read (``FAILFAST``) instead of
+silently becoming NULL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.schemas import RAW_CSV
@@ -49,6 +51,21 @@ CSV_READ_OPTIONS = {
 RAW_CSV_WITH_FILE = T.StructType(RAW_CSV.fields + [T.StructField("source_file", T.StringType())])
 
 
+def marked(rows: DataFrame) -> DataFrame:
+    """``rows`` with one more backslash in texts such as ``\\N``, which would else read back as NULL."""
+    return replaced(rows, r"^(\\+N)\z", r"\\$1")
+
+
+def unmarked(rows: DataFrame) -> DataFrame:
+    """``rows`` as they were before ``marked``."""
+    return replaced(rows, r"^\\(\\+N)\z", "$1")
+
+
+def replaced(rows: DataFrame, pattern: str, by: str) -> DataFrame:
+    texts = [f.name for f in RAW_CSV.fields if f.dataType == T.StringType()]
+    return rows.withColumns({c: F.regexp_replace(c, F.lit(pattern), F.lit(by)) for c in texts})
+
+
 def write_raw_csv(rows: DataFrame, root: str) -> str:
     """Write ``rows`` (raw columns plus ``source_file``) as a new version of ``root``.
 
@@ -57,7 +74,7 @@ def write_raw_csv(rows: DataFrame, root: str) -> str:
     """
     columns = [f.name for f in RAW_CSV.fields] + ["source_file"]
     version, _ = commit_version(
-        rows.select(*columns), root, fmt="csv", partition_by=["source_file"], options=CSV_WRITE_OPTIONS
+        marked(rows.select(*columns)), root, fmt="csv", partition_by=["source_file"], options=CSV_WRITE_OPTIONS
     )
     return version
 
@@ -67,7 +84,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.schema(RAW_CSV_WITH_FILE).option("basePath", path)
     for key, value in CSV_READ_OPTIONS.items():
         reader = reader.option(key, value)
-    return reader.csv(path)
+    return unmarked(reader.csv(path))
 
 
 def read_statement_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -80,7 +97,7 @@ def read_statement_csv(spark: SparkSession, path: str) -> DataFrame:
         reader = spark.read.schema(RAW_CSV)
         for key, value in CSV_READ_OPTIONS.items():
             reader = reader.option(key, value)
-        return reader.csv(path)
+        return unmarked(reader.csv(path))
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], RAW_CSV)

@@ -88,6 +88,7 @@ def test_csv_round_trip_keeps_every_value(spark, scratch):
         ("Kas – neto", "2024-12-31", -math.inf, "A.JK", "n", "balance_sheet_raw.csv"),
         (None, "2024-12-31", None, "A.JK", "n", INC),
         ("", "2024-12-31", -0.0, "A.JK", "n", INC),
+        ("\\N", "2024-12-31", 1.0, "A.JK", "\\\\N", INC),
         ("dup", "2024-12-31", 1e300, "A.JK", "n", INC),
         ("dup", "2024-12-31", 1e300, "A.JK", "n", INC),
     ]
