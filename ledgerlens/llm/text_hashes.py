@@ -21,6 +21,8 @@ NON_ALPHANUMERIC = bytes(c for c in range(128) if not chr(c).isalnum())
 
 #: Text handled in one step; a longer single text is a step of its own.
 STEP_BYTES = 1 << 20
+#: Bytes hashed at once, so that a very long text needs little more memory than a short one.
+BLOCK_BYTES = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
@@ -88,24 +90,41 @@ def positions(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - counts), counts)
 
 
+def block_ends(data: np.ndarray, is_word: np.ndarray) -> Iterator[int]:
+    """Ends of successive blocks of ``data``, each at a separator or the end of the data, so that no word is cut."""
+    end = 0
+    while end < len(data):
+        end += BLOCK_BYTES
+        while end < len(data) and is_word[data[end : end + BLOCK_BYTES]].all():
+            end += BLOCK_BYTES
+        if end < len(data):
+            end += int(np.argmin(is_word[data[end : end + BLOCK_BYTES]]))
+        yield min(end, len(data))
+
+
 def hash_words(data: np.ndarray, offsets: np.ndarray, separators: bytes, lower: bool) -> Words:
     """The words of the texts ``data[offsets[i]:offsets[i + 1]]``; A-Z count as a-z if ``lower``."""
-    n = len(data)
     is_word = np.ones(256, bool)
     is_word[list(separators)] = False
     values = _BYTE_VALUES.copy()
     if lower:
         values[65:91] = values[97:123]
-    inside = np.zeros(n + 2, bool)
-    inside[1:-1] = is_word[data]
-    breaks = np.zeros(n + 1, bool)
-    breaks[offsets] = True
-    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | breaks))
-    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | breaks))
-    up, down = _BYTE_POWERS.upto(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(values[data] * up[:n], out=sums[1:])
-    return Words(scramble((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets))
+    hashes, begins, at = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+    for to in block_ends(data, is_word):
+        block, n = data[at:to], to - at
+        inside = np.zeros(n + 2, bool)
+        inside[1:-1] = is_word[block]
+        breaks = np.zeros(n + 1, bool)
+        breaks[offsets[np.searchsorted(offsets, at) : np.searchsorted(offsets, to, "right")] - at] = True
+        starts = np.flatnonzero(inside[1:] & (~inside[:-1] | breaks))
+        ends = np.flatnonzero(inside[:-1] & (~inside[1:] | breaks))
+        up, down = _BYTE_POWERS.upto(n + 1)
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(values[block] * up[:n], out=sums[1:])
+        hashes.append(scramble((sums[ends] - sums[starts]) * down[starts]))
+        begins.append(starts + at)
+        at = to
+    return Words(np.concatenate(hashes), np.searchsorted(np.concatenate(begins), offsets))
 
 
 def word_batches(
