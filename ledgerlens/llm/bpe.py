@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words remembered per Python worker.
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 16
+#: Texts coded before their tokens are handed on; Spark passes thousands at once, whose token lists would fill the memory.
+STEP_TEXTS = 256
 NO_RANK = 1 << 60
 
 
@@ -113,8 +115,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text") -
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(SparkFiles.get(name))
         for texts in batches:
-            ids = [tokenizer.encode(x or "") for x in texts]
-            yield pd.DataFrame({"token_ids": ids, "decoded": [tokenizer.decode(x) for x in ids]})
+            for at in range(0, len(texts), STEP_TEXTS):
+                ids = [tokenizer.encode(x or "") for x in texts.iloc[at : at + STEP_TEXTS]]
+                yield pd.DataFrame({"token_ids": ids, "decoded": [tokenizer.decode(x) for x in ids]})
 
     return (
         docs.withColumn("token_ids", coded(F.col(text)))
