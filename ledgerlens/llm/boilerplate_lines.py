@@ -4,6 +4,11 @@ A menu or a footer stands on a large share of a site's pages, while a sentence
 of an article stands on one, however often other sites quote it. Lines are
 counted per site, once per page, and those above a share of the site's pages
 are cut from its texts.
+
+Copies of a page repeat its lines too, but those are its content. Pages with
+equal lines count as one, and lines whose pages have hardly any text of their
+own, as in a group of slightly edited copies, stay. A line that begins like
+lines of many other pages is an edited copy, not a page's own text.
 """
 
 from __future__ import annotations
@@ -11,10 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.storage import stored
+
 #: A line on a larger share of its site's pages is boilerplate.
 MAX_SHARE = 0.1
 #: Lines on fewer pages are never boilerplate, so small sites keep their texts.
 MIN_PAGES = 5
+#: Pages with a boilerplate line have at least this share of text of their own, on average.
+MIN_OWN_TEXT = 1 / 3
+#: Lines that agree in so many first characters are versions of one line.
+HEAD_CHARS = 32
 
 
 def boilerplate(pages: DataFrame, site: str, text: str, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -23,13 +34,32 @@ def boilerplate(pages: DataFrame, site: str, text: str, max_share: float = MAX_S
     Each page holds few lines, so at most (mean lines per page) / ``max_share``
     lines of a site can exceed the share, however large the site is.
     """
-    lines = F.array_distinct(F.transform(F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x)))
-    held = pages.select(F.col(site).alias("site"), F.explode(lines).alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
-    totals = pages.groupBy(F.col(site).alias("own_site")).agg(F.count("*").alias("n_pages"))
-    return (
-        held.where(F.col("n") >= min_pages)
+    held = F.transform(
+        F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""),
+        lambda x: F.struct(F.xxhash64(x).alias("line"), F.xxhash64(F.substring(x, 1, HEAD_CHARS)).alias("head"), F.length(x).alias("size")),
+    )
+    differing = stored(pages.select(F.col(site).alias("site"), F.array_distinct(held).alias("held")).distinct(), "page-lines")
+    totals = differing.groupBy(F.col("site").alias("own_site")).agg(F.count("*").alias("n_pages"))
+    # A line of at most HEAD_CHARS is its own head.
+    repeated = (
+        differing.select("site", F.explode(F.array_union("held.line", "held.head")).alias("part"))
+        .groupBy("site", "part")
+        .agg(F.count("*").alias("n"))
+        .where(F.col("n") >= min_pages)
         .join(totals, F.expr("site <=> own_site"))
         .where(F.col("n") > max_share * F.col("n_pages"))
+        .groupBy(F.col("site").alias("own_site"))
+        .agg(F.collect_list("part").alias("parts"))
+    )
+    own_size = F.aggregate("held", F.lit(0), lambda total, x: total + F.when(F.array_contains("parts", x["head"]), 0).otherwise(x["size"]))
+    size = F.aggregate("held", F.lit(0), lambda total, x: total + x["size"])
+    return (
+        differing.where(F.size("held") > 0)
+        .join(repeated, F.expr("site <=> own_site"))
+        .select("site", (own_size / size).alias("own_text"), F.explode(F.array_intersect("held.line", "parts")).alias("line"))
+        .groupBy("site", "line")
+        .agg(F.avg("own_text").alias("own_text"))
+        .where(F.col("own_text") >= MIN_OWN_TEXT)
         .groupBy("site")
         .agg(F.collect_list("line").alias("lines"))
     )
