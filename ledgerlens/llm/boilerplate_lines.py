@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import stored
 
-#: A line on a larger share of its site's pages is boilerplate.
-MAX_SHARE = 0.1
+#: A line on a larger share of its site's pages is boilerplate. Each common license
+#: line stands on 0.5 to 0.8% of all documents, nearly all other lines on a single one.
+MAX_SHARE = 0.005
 #: Lines on fewer pages are never boilerplate, so small sites keep their texts.
 MIN_PAGES = 5
 #: Pages with a boilerplate line have at least this share of text of their own, on average.
