@@ -21,7 +21,7 @@ from ledgerlens.llm.storage import stored
 #: A line on a larger share of its site's pages is boilerplate. Each common license
 #: line stands on 0.5 to 0.8% of all documents, nearly all other lines on a single one.
 MAX_SHARE = 0.005
-#: Lines on fewer pages are never boilerplate, so small sites keep their texts.
+#: Lines on fewer pages are boilerplate only if more than half of the site's pages, and at least two, have them.
 MIN_PAGES = 5
 #: Pages with a boilerplate line have at least this share of text of their own, on average.
 MIN_OWN_TEXT = 1 / 3
@@ -46,9 +46,9 @@ def boilerplate(pages: DataFrame, site: str, text: str, max_share: float = MAX_S
         differing.select("site", F.explode(F.array_union("held.line", "held.head")).alias("part"))
         .groupBy("site", "part")
         .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= min_pages)
+        .where("n > 1")
         .join(totals, F.expr("site <=> own_site"))
-        .where(F.col("n") > max_share * F.col("n_pages"))
+        .where((F.col("n") > F.col("n_pages") / 2) | (F.col("n") >= min_pages) & (F.col("n") > max_share * F.col("n_pages")))
         .groupBy(F.col("site").alias("own_site"))
         .agg(F.collect_list("part").alias("parts"))
     )
