@@ -13,7 +13,9 @@ lines of many other pages is an edited copy, not a page's own text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import stored
@@ -29,6 +31,11 @@ MIN_OWN_TEXT = 1 / 3
 HEAD_CHARS = 32
 
 
+def with_common(own: str | Column, found: str, result: Callable[[Column], Column]) -> Column:
+    """``result`` of the values that both arrays hold, so that each element is looked up among few values, not all of ``found``."""
+    return F.transform(F.array(F.array_intersect(own, found)), result)[0]
+
+
 def boilerplate(pages: DataFrame, site: str, text: str, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """``site, lines``: hashes of the boilerplate lines of each site that has any.
 
@@ -52,7 +59,9 @@ def boilerplate(pages: DataFrame, site: str, text: str, max_share: float = MAX_S
         .groupBy(F.col("site").alias("own_site"))
         .agg(F.collect_list("part").alias("parts"))
     )
-    own_size = F.aggregate("held", F.lit(0), lambda total, x: total + F.when(F.array_contains("parts", x["head"]), 0).otherwise(x["size"]))
+    own_size = with_common(
+        "held.head", "parts", lambda known: F.aggregate("held", F.lit(0), lambda total, x: total + F.when(F.array_contains(known, x["head"]), 0).otherwise(x["size"]))
+    )
     size = F.aggregate("held", F.lit(0), lambda total, x: total + x["size"])
     return (
         differing.where(F.size("held") > 0)
@@ -76,7 +85,8 @@ def drop_boilerplate(
     """
     found = boilerplate(pages, site, text, max_share, min_pages).select(F.col("site").alias("_site"), F.col("lines").alias("_lines"))
     before = F.split(text, "\n")
-    after = F.filter(before, lambda x: ~F.array_contains("_lines", F.xxhash64(x)))
+    hashes = F.transform(before, lambda x: F.xxhash64(x))
+    after = with_common(hashes, "_lines", lambda known: F.filter(before, lambda x: ~F.array_contains(known, F.xxhash64(x))))
     cut = F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(after, "\n"))
     dropped = F.when(F.col("_lines").isNull() | F.col(text).isNull(), 0).otherwise(F.size(before) - F.size(after))
     joined = pages.join(found, F.col(site).eqNullSafe(F.col("_site")), "left")
