@@ -31,6 +31,17 @@ def test_toxicity_on_held_out_labels(spark):
     assert hits / (hits + missed) > 0.8 and hits / (hits + false_alarms) > 0.9
 
 
+def test_toxicity_of_word_pairs(spark, documents):
+    # Made-up texts: each marked word is as common in toxic as in clean texts, only some pairs of them are toxic.
+    rng = random.Random(1)
+    pairs = [(rng.choice("ab"), rng.choice("cd")) for _ in range(900)]
+    docs = documents([" ".join([*(f"w{rng.randrange(300)}" for _ in range(10)), f"x{a}", f"x{b}"]) for a, b in pairs])
+    toxic = [int((a == "a") == (b == "c")) for a, b in pairs]
+    model = fit_toxicity(docs, spark.createDataFrame(list(enumerate(toxic[:600])), "doc_id long, toxic int"))
+    scores = {r.doc_id: r.toxicity for r in score_toxicity(docs, model).collect()}
+    assert sum((scores[i] >= 0.5) == toxic[i] for i in range(600, 900)) > 270
+
+
 def test_toxicity_without_usable_labels(spark, documents):
     docs = documents([None, "", "some text"])
     for rows in ([], [(0, 0), (1, 0), (2, None)], [(None, 1)]):
