@@ -1,93 +1,96 @@
 """Boilerplate lines, found by how many pages of their site repeat them.
 
 A menu or a footer stands on a large share of a site's pages, while a sentence
-of an article stands on one, however often other sites quote it. Lines are
-counted per site, once per page, and those above a share of the site's pages
-are cut from its texts.
-
-Copies of a page repeat its lines too, but those are its content. Pages with
-equal lines count as one, and lines whose pages have hardly any text of their
-own, as in a group of slightly edited copies, stay. A line that begins like
-lines of many other pages is an edited copy, not a page's own text.
+of an article stands on one, however often other sites quote it. For each line
+of a page, the share of the site's other pages that have the line too decides.
+
+Copies of a page repeat its lines as well, but those are its content. Pages
+that are equal or nearly equal count as one: each page draws a few of its
+pairs of its lines, long lines more readily, and pages that draw a pair in
+common belong together. Pages that share only a menu draw their own text instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import stored
+from ledgerlens.operators.spread import spread_join
+
+#: A line is boilerplate if a larger share of the site's other pages have it.
+MAX_SHARE = 0.02
+#: Every site counts as having so many more pages without the line. On the smallest sites
+#: a line then has to stand on most pages, and on large ones the number does not matter.
+UNSEEN_PAGES = 48
+#: Pairs of lines that each page draws to find its copies.
+PAIRS = 6
+
+
+def drawn_pairs(held: str) -> Column:
+    """Hashes of ``PAIRS`` pairs of the lines in ``held``. A line may pair with itself; its chance grows with the fourth power of its length."""
+
+    def draw(k: int) -> Column:
+        chance = lambda x: (F.shiftrightunsigned(F.xxhash64(x["line"], F.lit(k)), 11) + 1) / F.lit(float(1 << 53))
+        ranked = F.transform(held, lambda x: F.struct((-F.log(chance(x)) / F.pow(x["size"], F.lit(4))).alias("rank"), x["line"].alias("line")))
+        return F.array_min(ranked)["line"]
 
-#: A line on a larger share of its site's pages is boilerplate. Each common license
-#: line stands on 0.5 to 0.8% of all documents, nearly all other lines on a single one.
-MAX_SHARE = 0.005
-#: Lines on fewer pages are boilerplate only if more than half of the site's pages, and at least two, have them.
-MIN_PAGES = 5
-#: Pages with a boilerplate line have at least this share of text of their own, on average.
-MIN_OWN_TEXT = 1 / 3
-#: Lines that agree in so many first characters are versions of one line.
-HEAD_CHARS = 32
+    return F.array(*(F.xxhash64(draw(2 * k), draw(2 * k + 1)) for k in range(PAIRS)))
 
 
-def with_common(own: str | Column, found: str, result: Callable[[Column], Column]) -> Column:
-    """``result`` of the values that both arrays hold, so that each element is looked up among few values, not all of ``found``."""
-    return F.transform(F.array(F.array_intersect(own, found)), result)[0]
+def differing_pages(pages: DataFrame) -> DataFrame:
+    """``site, page, lines``: ``page`` is the same for equal and nearly equal pages of a site.
+
+    ``pages`` has the hashed ``site`` and the array ``held`` of (line, size).
+    """
+    pages = stored(pages.distinct().withColumn("own", F.xxhash64("held.line")), "page-lines")
+    drawn = pages.select("site", "own", F.posexplode(drawn_pairs("held")).alias("draw", "pair"))
+    common = drawn.groupBy("site", "draw", "pair").agg(F.min("own").alias("page"), F.max("own").alias("last")).where("page < last")
+    copies = drawn.join(common, ["site", "draw", "pair"]).groupBy("site", "own").agg(F.min("page").alias("page"))
+    return pages.join(copies, ["site", "own"], "left").select("site", F.coalesce("page", "own").alias("page"), F.col("held.line").alias("lines"))
 
 
-def boilerplate(pages: DataFrame, site: str, text: str, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``site, lines``: hashes of the boilerplate lines of each site that has any.
+def boilerplate(pages: DataFrame, site: str, text: str, max_share: float = MAX_SHARE) -> DataFrame:
+    """``site, lines``: hashes of the boilerplate lines of each site that has any; ``site`` is hashed too.
 
-    Each page holds few lines, so at most (mean lines per page) / ``max_share``
-    lines of a site can exceed the share, however large the site is.
+    Lines without a letter or digit, such as closing braces in code, are never
+    boilerplate. Each page holds few lines, so at most (mean lines per page) /
+    ``max_share`` lines of a site can exceed the share, however large it is.
     """
     held = F.transform(
-        F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""),
-        lambda x: F.struct(F.xxhash64(x).alias("line"), F.xxhash64(F.substring(x, 1, HEAD_CHARS)).alias("head"), F.length(x).alias("size")),
-    )
-    differing = stored(pages.select(F.col(site).alias("site"), F.array_distinct(held).alias("held")).distinct(), "page-lines")
-    totals = differing.groupBy(F.col("site").alias("own_site")).agg(F.count("*").alias("n_pages"))
-    # A line of at most HEAD_CHARS is its own head.
-    repeated = (
-        differing.select("site", F.explode(F.array_union("held.line", "held.head")).alias("part"))
-        .groupBy("site", "part")
-        .agg(F.count("*").alias("n"))
-        .where("n > 1")
-        .join(totals, F.expr("site <=> own_site"))
-        .where((F.col("n") > F.col("n_pages") / 2) | (F.col("n") >= min_pages) & (F.col("n") > max_share * F.col("n_pages")))
-        .groupBy(F.col("site").alias("own_site"))
-        .agg(F.collect_list("part").alias("parts"))
-    )
-    own_size = with_common(
-        "held.head", "parts", lambda known: F.aggregate("held", F.lit(0), lambda total, x: total + F.when(F.array_contains(known, x["head"]), 0).otherwise(x["size"]))
+        F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[\p{L}\p{N}]")),
+        lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).cast("double").alias("size")),
     )
-    size = F.aggregate("held", F.lit(0), lambda total, x: total + x["size"])
+    own = pages.select(F.xxhash64(site).alias("site"), F.array_distinct(held).alias("held")).where(F.size("held") > 0)
+    differing = differing_pages(own)
+    totals = differing.groupBy("site").agg(F.count_distinct("page").alias("n_pages"))
+    others = F.col("n") - 1
     return (
-        differing.where(F.size("held") > 0)
-        .join(repeated, F.expr("site <=> own_site"))
-        .select("site", (own_size / size).alias("own_text"), F.explode(F.array_intersect("held.line", "parts")).alias("line"))
+        differing.select("site", "page", F.explode("lines").alias("line"))
         .groupBy("site", "line")
-        .agg(F.avg("own_text").alias("own_text"))
-        .where(F.col("own_text") >= MIN_OWN_TEXT)
+        .agg(F.count_distinct("page").alias("n"))
+        .where("n > 1")
+        .join(totals, "site")
+        .where(others / (F.col("n_pages") - 1 + UNSEEN_PAGES) > max_share)
         .groupBy("site")
         .agg(F.collect_list("line").alias("lines"))
     )
 
 
-def drop_boilerplate(
-    pages: DataFrame, site: str = "source", text: str = "text", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
-) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text", max_share: float = MAX_SHARE) -> DataFrame:
     """``pages`` with boilerplate lines cut from ``text``, and ``n_dropped_lines``.
 
     Blank lines stay, null texts stay null, and pages without a site count as
-    one site. A page of boilerplate alone keeps an empty text.
+    one site. A page of boilerplate alone keeps an empty text. A column of
+    ``pages`` named ``n_dropped_lines`` is replaced.
     """
-    found = boilerplate(pages, site, text, max_share, min_pages).select(F.col("site").alias("_site"), F.col("lines").alias("_lines"))
+    found = stored(boilerplate(pages, site, text, max_share), "boilerplate").select(F.col("site").alias("_site"), F.col("lines").alias("_known"))
+    joined = spread_join(pages.withColumn("_site", F.xxhash64(site)), found, "_site", [text], "left")
     before = F.split(text, "\n")
-    hashes = F.transform(before, lambda x: F.xxhash64(x))
-    after = with_common(hashes, "_lines", lambda known: F.filter(before, lambda x: ~F.array_contains(known, F.xxhash64(x))))
-    cut = F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(after, "\n"))
-    dropped = F.when(F.col("_lines").isNull() | F.col(text).isNull(), 0).otherwise(F.size(before) - F.size(after))
-    joined = pages.join(found, F.col(site).eqNullSafe(F.col("_site")), "left")
-    return joined.select(*(cut.alias(c) if c == text else F.col(c) for c in pages.columns if c != "n_dropped_lines"), dropped.alias("n_dropped_lines"))
+    # The few boilerplate lines that a page holds are found first, so that its lines need not be compared with all those of the site.
+    own = joined.withColumn("_own", F.array_intersect(F.transform(before, lambda x: F.xxhash64(x)), "_known"))
+    cut = own.withColumn("_left", F.when(F.size("_own") > 0, F.filter(before, lambda x: ~F.array_contains("_own", F.xxhash64(x)))))
+    dropped = F.when(F.col("_left").isNull(), 0).otherwise(F.size(before) - F.size("_left"))
+    counted = cut.withColumn("n_dropped_lines", dropped)
+    kept = F.when(F.col("_left").isNull(), F.col(text)).otherwise(F.array_join("_left", "\n")).alias(text)
+    return counted.select(*(kept if c == text else F.col(c) for c in pages.columns if c != "n_dropped_lines"), "n_dropped_lines")
