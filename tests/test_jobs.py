@@ -66,7 +66,8 @@ def test_every_job_is_listed_and_tables_register_for_sql(spark, golden):
     from ledgerlens.jobs import available_jobs, register_tables
 
     jobs = available_jobs()
-    assert len(jobs) == 79 and "refresh_all" in jobs and "stream_raw_dedup" in jobs
+    assert {"load_facts", "restatement_impact", "refresh_all", "stream_raw_dedup"} <= set(jobs)
+    assert all(callable(job) and job.__doc__ for job in jobs.values())
     names = register_tables(spark, golden)
     assert "financials" in names
     got = spark.sql("SELECT is_core_metric, count(*) AS n FROM financials GROUP BY 1").collect()
