@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.boilerplate_lines import drop_boilerplate
 from ledgerlens.llm.bpe import encode_documents, token_digests
+from ledgerlens.llm.fill_in_middle import fill_in_middle, moved_digests
+from ledgerlens.llm.language_model import fit_suffix_tree, score_texts
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.quality_cascade import judge_quality
@@ -92,3 +94,19 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Passwords, keys and tokens in every document."""
     docs = read_table(spark, folder, "documents")
     return secret_digests(docs, scan_secrets(docs))
+
+
+def document_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document is cut to train filling in its middle, with digests of the text rearranged and restored."""
+    return moved_digests(fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text")))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10-probability of every document, by its words alone and by their contexts, learned from four fifths of all."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.expr("crc32(cast(doc_id AS string)) % 5 = 1")
+    tree = fit_suffix_tree(docs.where(~held_out))
+    scores = score_texts(docs, tree)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.train_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
