@@ -10,6 +10,7 @@ from ledgerlens.operators.view import financials_view, register_financials_view
 from ledgerlens.plans import (
     audit,
     checks,
+    companies,
     exports,
     extract,
     labels,
@@ -30,7 +31,7 @@ from ledgerlens.streaming import landed, raw
 Job = Callable[[SparkSession, str], DataFrame]
 
 MODULES = (
-    reports, performance, audit, extract, loading, merging, checks, quality, sectors, profiles, peers, labels, learning, exports, refresh,
+    reports, performance, audit, extract, companies, loading, merging, checks, quality, sectors, profiles, peers, labels, learning, exports, refresh,
     landed, raw,
 )
 

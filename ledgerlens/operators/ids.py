@@ -16,9 +16,9 @@ from ledgerlens.session import checkpoint_root
 BUCKETS = 4096
 
 
-def fresh_ids(rows: DataFrame, stored: DataFrame | None, key: list[str]) -> DataFrame:
-    """``rows`` with a unique BIGINT ``id`` above every id in ``stored``; ``key`` must be unique in ``rows``."""
-    top = (stored.agg(F.max("id")).first()[0] if stored is not None else None) or 0
+def fresh_ids(rows: DataFrame, stored: DataFrame | int | None, key: list[str]) -> DataFrame:
+    """``rows`` with a unique BIGINT ``id`` above every id in ``stored``, a table or its largest id; ``key`` must be unique in ``rows``."""
+    top = (stored.agg(F.max("id")).first()[0] if isinstance(stored, DataFrame) else stored) or 0
     checkpoint_root(rows.sparkSession)
     # Counted and numbered from one computation.
     rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(BUCKETS))).checkpoint()

@@ -66,7 +66,11 @@ def item_coverage(counts: DataFrame) -> DataFrame:
 
 def audit_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file: rows, companies, shared and partial line items."""
-    counts = coverage_counts(FinTables(spark, base_dir).raw_rows)
+    return file_summary(coverage_counts(FinTables(spark, base_dir).raw_rows))
+
+
+def file_summary(counts: DataFrame) -> DataFrame:
+    """The summary of each file whose rows ``counts`` holds."""
     kinds = item_coverage(counts).groupBy("statement_type").agg(
         F.count_if("is_shared").alias("shared_items"), F.count_if(~F.col("is_shared")).alias("partial_items")
     )
@@ -152,19 +156,21 @@ def core_term_search(spark: SparkSession, base_dir: str) -> DataFrame:
     held = holders(counts)
     items = held.select("statement_type", "line_item").distinct()
     matches = term_matches(items, terms).select("statement_type", "term", "line_item")
-    file_tickers = counts.select("statement_type", "ticker").distinct()
-    expected = file_tickers.join(matches, "statement_type")
-    missing = (
-        expected.join(held, ["statement_type", "line_item", "ticker"], "left_anti")
-        .groupBy("statement_type", "term", "line_item")
-        .agg(F.array_sort(F.collect_list("ticker")).alias("missing_tickers"))
+    # One sorted list of companies per file, from which the holders of each match are taken away.
+    companies = counts.select("statement_type", "ticker").distinct().groupBy("statement_type").agg(
+        F.array_sort(F.collect_list("ticker")).alias("companies")
+    )
+    matched = matches.select("statement_type", "line_item").distinct()
+    holding = held.join(matched, ["statement_type", "line_item"]).groupBy("statement_type", "line_item").agg(
+        F.collect_list("ticker").alias("holding")
     )
-    found = matches.join(missing, ["statement_type", "term", "line_item"], "left").select(
+    missing = F.array_except("companies", "holding")
+    found = matches.join(holding, ["statement_type", "line_item"]).join(companies, "statement_type").select(
         "statement_type",
         "term",
         "line_item",
-        F.coalesce("missing_tickers", F.array().cast("array<string>")).alias("missing_tickers"),
-        F.when(F.col("missing_tickers").isNull(), F.lit("ALL")).otherwise(F.lit("MISSING")).alias("status"),
+        missing.alias("missing_tickers"),
+        F.when(F.size(missing) == 0, F.lit("ALL")).otherwise(F.lit("MISSING")).alias("status"),
     )
     present = counts.select("statement_type").where(F.col("statement_type").isNotNull()).distinct()
     grid = terms.withColumn("statement_type", F.explode(F.array(*[F.lit(s) for s in STATEMENT_TYPES])))

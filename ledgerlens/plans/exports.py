@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.view import financials_view
-from ledgerlens.plans.loading import companies_from_raw
+from ledgerlens.plans.companies import companies_from_raw
 from ledgerlens.session import work_dir
 from ledgerlens.sources.csv_files import read_raw_csv, write_raw_csv
 from ledgerlens.sources.tables import FinTables
@@ -18,7 +18,7 @@ DATABASE_BATCH_ROWS = 500
 def export_raw_csv(raw: DataFrame, root: str) -> DataFrame:
     """Write raw rows as one headed CSV dataset per statement file, then read them back."""
     version = write_raw_csv(raw, root)
-    return read_raw_csv(raw.sparkSession, version_path(root, version))
+    return read_raw_csv(raw.sparkSession, version_path(root, version, "source_file"))
 
 
 def raw_csv_export(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:

@@ -6,9 +6,9 @@ a company whole when any of its lines is corrupt or when its lines hold no
 cell at all, and emits one row per cell of every other line (NULL values
 kept, nothing de-duplicated, trimmed or re-cased).
 
-The per-company verdict is one aggregation over the landed lines (combined
-map-side, so a company with many lines is never gathered in one task); the
-cell rows are then filtered by a semi-join against the passing companies.
+The per-company verdict is one aggregation over the landed lines, combined
+before the shuffle; the lines of the passing companies are then dealt out to
+several tasks each, so a company with many lines is never gathered in one.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import statement_type_of
+from ledgerlens.operators.spread import spread_join
 from ledgerlens.schemas import LANDED_LINE, STATEMENT_FILES
 from ledgerlens.session import work_dir
 from ledgerlens.sources.csv_files import read_raw_csv, write_raw_csv
@@ -39,23 +40,22 @@ def _cells_of_line():
 
 
 def ticker_status(landed: DataFrame, company_list: DataFrame) -> DataFrame:
-    """Per configured ticker: cells per statement type, corrupt lines and ok/failed."""
-    lines = landed_lines(landed).join(company_list.select("ticker"), "ticker", "left_semi")
+    """Per configured ticker: cells per statement type, corrupt lines and ok/failed.
+
+    Lines are counted per ticker before anything is joined, so a company with
+    many lines is never gathered in one task.
+    """
+    kinds = ("income", "balance", "cashflow")
     cells = _cells_of_line()
-    counts = lines.groupBy("ticker").agg(
-        *[
-            F.sum(F.when(F.col("statement_type") == kind, cells).otherwise(0)).alias(f"{kind}_rows")
-            for kind in ("income", "balance", "cashflow")
-        ],
+    counts = landed_lines(landed).groupBy("ticker").agg(
+        *[F.sum(F.when(F.col("statement_type") == kind, cells).otherwise(0)).alias(f"{kind}_rows") for kind in kinds],
         F.count_if(F.col("corrupt_record").isNotNull()).alias("corrupt_lines"),
         F.sum(cells).alias("all_cells"),
     )
     zero = F.lit(0).cast("bigint")
     result = company_list.select("ticker").join(counts, "ticker", "left").select(
         "ticker",
-        *[F.coalesce(f"{k}_rows", zero).cast("bigint").alias(f"{k}_rows") for k in ("income", "balance", "cashflow")],
-        F.coalesce("corrupt_lines", zero).cast("bigint").alias("corrupt_lines"),
-        F.coalesce("all_cells", zero).cast("bigint").alias("all_cells"),
+        *[F.coalesce(c, zero).cast("bigint").alias(c) for c in (*(f"{kind}_rows" for kind in kinds), "corrupt_lines", "all_cells")],
     )
     failed = (F.col("corrupt_lines") > 0) | (
         (F.col("income_rows") == 0) & (F.col("balance_rows") == 0) & (F.col("cashflow_rows") == 0)
@@ -64,26 +64,25 @@ def ticker_status(landed: DataFrame, company_list: DataFrame) -> DataFrame:
 
 
 def extract_rows(landed: DataFrame, company_list: DataFrame) -> DataFrame:
-    """Raw long rows of every configured company that did not fail."""
-    lines = landed_lines(landed).join(company_list.select("ticker"), "ticker", "left_semi")
+    """Raw long rows of every configured company that did not fail.
+
+    Each company's lines meet its verdict in several tasks.
+    """
+    lines = landed_lines(landed)
     verdict = lines.groupBy("ticker").agg(
         F.count_if(F.col("corrupt_record").isNotNull()).alias("corrupt_lines"),
         F.sum(_cells_of_line()).alias("all_cells"),
     )
     passing = verdict.where((F.col("corrupt_lines") == 0) & (F.col("all_cells") > 0)).select("ticker")
-    names = company_list.select("ticker", "company_name")
-    return (
-        lines.join(passing, "ticker", "left_semi")
-        .select("ticker", "statement_type", "line_item", F.explode("cells").alias("cell"))
-        .join(names, "ticker")
-        .select(
-            "line_item",
-            F.col("cell.period").alias("period"),
-            F.col("cell.value").alias("value"),
-            "ticker",
-            "company_name",
-            "statement_type",
-        )
+    named = company_list.select("ticker", "company_name").join(passing, "ticker")
+    cells = spread_join(lines, named, "ticker", ["landing_id"])
+    return cells.select("ticker", "company_name", "statement_type", "line_item", F.explode("cells").alias("cell")).select(
+        "line_item",
+        F.col("cell.period").alias("period"),
+        F.col("cell.value").alias("value"),
+        "ticker",
+        "company_name",
+        "statement_type",
     )
 
 
@@ -94,7 +93,7 @@ def extract_statements(spark: SparkSession, base_dir: str, root: str | None = No
     run = extract_job(t.landed, t.company_list, f"{root}/raw_csv", f"{root}/status")
     if run.csv_version is None:
         return run.rows
-    written = read_raw_csv(spark, version_path(f"{root}/raw_csv", run.csv_version))
+    written = read_raw_csv(spark, version_path(f"{root}/raw_csv", run.csv_version, "source_file"))
     return written.withColumn("statement_type", statement_type_of("source_file")).select(run.rows.columns)
 
 

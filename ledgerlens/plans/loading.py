@@ -1,4 +1,4 @@
-"""Building the dimensions and loading typed facts from raw statement rows.
+"""Loading typed facts and the core-metric dimension from raw statement rows.
 
 The fact load tags each raw row with the statement type of its file, drops
 missing amounts (NULL or NaN; zero and negative are real), and sets aside
@@ -21,7 +21,6 @@ a key repeated on many rows never lands whole in one task.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,18 +32,16 @@ from ledgerlens.operators.spread import spread_join
 from ledgerlens.schemas import (
     FACT_KEY,
     FACT_VALUE,
-    MAX_COMPANY_NAME,
     MAX_LINE_ITEM,
     MAX_METRIC_CATEGORY,
-    MAX_SECTOR,
     MAX_TICKER,
 )
 from ledgerlens.session import work_dir
+from ledgerlens.sources.facts import largest_id, read_facts, write_facts
+from ledgerlens.sources.intermediate import stored as stored_once
 from ledgerlens.sources.tables import FinTables
 from ledgerlens.sources.versioned import commit_version, latest_version, read_latest
 
-LOG = logging.getLogger(__name__)
-
 RAW_COLUMNS = ["line_item", "period", "value", "ticker", "company_name", "source_file", "extracted_at"]
 
 
@@ -103,8 +100,13 @@ def raw_facts(raw: DataFrame, company_list: DataFrame) -> DataFrame:
 def quarantined_rows(raw: DataFrame, company_list: DataFrame) -> DataFrame:
     """Every raw row the load sets aside, repeats kept, with its first failing rule."""
     tagged = tag_raw_rows(raw, company_list)
+    return quarantined(tagged, key_stats(tagged))
+
+
+def quarantined(tagged: DataFrame, stats: DataFrame) -> DataFrame:
+    """The rows of ``tagged`` that break a rule; ``stats`` are its ``key_stats``."""
     early = tagged.where(F.col("reason").isNotNull() & (F.col("reason") != "missing"))
-    conflicts = key_stats(tagged).where(F.col("vmin") != F.col("vmax")).select(
+    conflicts = stats.where(F.col("vmin") != F.col("vmax")).select(
         "ticker", "statement_type", "line_item", "period_date"
     )
     late = (
@@ -124,7 +126,7 @@ def load_facts(spark: SparkSession, base_dir: str, root: str | None = None) -> D
     t = FinTables(spark, base_dir)
     root = root or work_dir(spark, "load_facts")
     load_facts_job(t.raw_rows, t.company_list, f"{root}/facts", f"{root}/quarantine")
-    return read_latest(spark, f"{root}/facts").select(*FACT_KEY, "value")
+    return read_facts(spark, f"{root}/facts").select(*FACT_KEY, "value")
 
 
 def quarantine_bad_rows(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -138,13 +140,18 @@ def quarantine_bad_rows(spark: SparkSession, base_dir: str, root: str | None = N
 def accounting(raw: DataFrame, company_list: DataFrame) -> DataFrame:
     """Per statement type: raw rows = dropped + quarantined + loaded + repeats."""
     tagged = tag_raw_rows(raw, company_list)
+    return accounted(tagged, key_stats(tagged))
+
+
+def accounted(tagged: DataFrame, stats: DataFrame) -> DataFrame:
+    """The accounting of tagged rows; ``stats`` are their ``key_stats``."""
     per_type = tagged.groupBy("statement_type").agg(
         F.count("*").alias("raw_rows"),
         F.count_if(F.col("reason") == "missing").alias("dropped_missing"),
         F.count_if(F.col("reason").isNotNull() & (F.col("reason") != "missing")).alias("early"),
     )
     conflict = F.col("vmin") != F.col("vmax")
-    per_key = key_stats(tagged).groupBy("statement_type").agg(
+    per_key = stats.groupBy("statement_type").agg(
         F.sum(F.when(conflict, F.col("n")).otherwise(0)).alias("conflicted"),
         F.count_if(~conflict).alias("loaded"),
         F.sum(F.when(~conflict, F.col("n") - 1).otherwise(0)).alias("repeats"),
@@ -212,66 +219,7 @@ def raw_stored_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconcile(raw_facts(t.raw_rows, t.company_list), t.stored_facts)
 
 
-# ---------------------------------------------------------------- dimensions
-
-
-@dataclass
-class CompanyBuild:
-    """Result of building the company dimension."""
-
-    companies: DataFrame
-    clashes: DataFrame
-    written: bool
-    path: str | None
-
-
-def companies_from_raw(raw: DataFrame, sector_map: DataFrame) -> DataFrame:
-    """One row per distinct (ticker, company_name) seen in the raw rows, with the sector label."""
-    pairs = raw.select("ticker", "company_name").distinct()
-    return pairs.join(sector_map.select("ticker", "sector"), "ticker", "left").select(
-        "ticker", "company_name", "sector"
-    )
-
-
-def company_violations(companies: DataFrame) -> DataFrame:
-    """Tickers that would break the company table: two names, NULLs or over-long text."""
-    names = companies.groupBy("ticker").agg(
-        F.count("*").alias("n_names"), F.array_sort(F.collect_list("company_name")).alias("names")
-    )
-    clash = names.where(F.col("n_names") > 1).select("ticker", F.lit("two_names").alias("rule"), "names")
-    long = companies.where(
-        F.col("ticker").isNull()
-        | F.col("company_name").isNull()
-        | (F.length("ticker") > MAX_TICKER)
-        | (F.length("company_name") > MAX_COMPANY_NAME)
-        | (F.length("sector") > MAX_SECTOR)
-    ).select("ticker", F.lit("null_or_too_long").alias("rule"), F.array("company_name").alias("names"))
-    return clash.unionByName(long)
-
-
-def build_companies_table(raw: DataFrame, sector_map: DataFrame, dest: str | None) -> CompanyBuild:
-    """Build the company dimension; write it to ``dest`` only when no ticker clashes."""
-    companies = companies_from_raw(raw, sector_map)
-    clashes = company_violations(companies)
-    if dest is None or clashes.limit(1).count() > 0:
-        return CompanyBuild(companies, clashes, False, None)
-    commit_version(companies, dest)
-    return CompanyBuild(companies, clashes, True, dest)
-
-
-def build_companies(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Company dimension from the tickers and names in the raw rows, with sector labels.
-
-    It is written below ``root`` only if no company breaks a rule of the
-    company table; the log names those that do.
-    """
-    t = FinTables(spark, base_dir)
-    table = f"{root or work_dir(spark, 'build_companies')}/companies"
-    build = build_companies_table(t.raw_rows, t.sector_map, table)
-    if build.written:
-        return read_latest(spark, table)
-    LOG.warning("company table not written; clashes such as %s", build.clashes.limit(20).collect())
-    return build.companies
+# ---------------------------------------------------------------- core metrics
 
 
 def core_metric_violations(core_map: DataFrame) -> DataFrame:
@@ -329,20 +277,25 @@ def load_facts_job(
 
     ``stored`` are the facts loaded before, by default those in ``fact_table``.
     Nothing is written when a new fact's key is already stored (append
-    conflict); such a batch raises ``ValueError``.
+    conflict); such a batch raises ``ValueError``. Raw rows are validated once,
+    and only the parts of the fact table that hold the batch's companies are read.
     """
-    facts = raw_facts(raw, company_list)
-    if stored is None and latest_version(raw.sparkSession, fact_table):
-        stored = read_latest(raw.sparkSession, fact_table)
+    spark = raw.sparkSession
+    tagged = stored_once(tag_raw_rows(raw, company_list).select(*RAW_COLUMNS, "statement_type", "period_date", "reason"), "tagged-rows")
+    stats = stored_once(key_stats(tagged), "fact-keys")
+    facts = facts_from_stats(stats)
+    top = largest_id(spark, fact_table) if stored is None else stored
+    if stored is None and latest_version(spark, fact_table):
+        stored = read_facts(spark, fact_table, of=facts)
     if stored is not None:
         clashes = facts.join(stored.select(*FACT_KEY), FACT_KEY, "left_semi")
         if clashes.limit(1).count() > 0:
             raise ValueError(f"append rejected, keys already stored: {clashes.limit(20).collect()}")
-    quarantine = quarantined_rows(raw, company_list)
-    q_version, _ = commit_version(quarantine, quarantine_table)
-    stamped = fresh_ids(facts, stored, FACT_KEY).withColumn("loaded_at", F.current_timestamp())
-    f_version, _ = commit_version(stamped.select("id", *FACT_KEY, "value", "loaded_at"), fact_table, append=True)
-    return FactLoad(facts, quarantine, accounting(raw, company_list), f_version, q_version)
+    quarantine = quarantined(tagged, stats)
+    q_version, _ = commit_version(quarantine, quarantine_table, append=True)
+    stamped = fresh_ids(facts, top, FACT_KEY).withColumn("loaded_at", F.current_timestamp())
+    f_version = write_facts(stamped, fact_table, append=True)
+    return FactLoad(facts, quarantine, stored_once(accounted(tagged, stats), "load-accounting"), f_version, q_version)
 
 
 # Jobs of this module that take (spark, tables folder) and return a DataFrame.
@@ -352,6 +305,5 @@ JOBS = (
     "load_accounting",
     "append_conflicts",
     "raw_stored_reconciliation",
-    "build_companies",
     "load_core_metrics",
 )

@@ -23,8 +23,10 @@ from ledgerlens.plans.extract import extract_rows
 from ledgerlens.plans.loading import tag_raw_rows
 from ledgerlens.schemas import FACT_KEY, FACT_VALUE
 from ledgerlens.session import checkpoint_root, work_dir
+from ledgerlens.sources.facts import largest_id, read_facts, write_facts
+from ledgerlens.sources.intermediate import stored as stored_once
 from ledgerlens.sources.tables import FinTables
-from ledgerlens.sources.versioned import commit_version, latest_version, read_latest
+from ledgerlens.sources.versioned import latest_version
 
 
 def landed_batch(landed: DataFrame, company_list: DataFrame) -> DataFrame:
@@ -65,10 +67,11 @@ def incremental_fact_append(spark: SparkSession, base_dir: str, root: str | None
     """
     t = FinTables(spark, base_dir)
     table = f"{root or work_dir(spark, 'incremental_fact_append')}/facts"
+    batch = stored_once(landed_batch(t.landed, t.company_list), "landed-batch")
     stored = t.stored_facts
     if latest_version(spark, table):
-        stored = stored.unionByName(read_latest(spark, table))
-    actions = append_actions(landed_batch(t.landed, t.company_list), stored).checkpoint()
+        stored = stored.unionByName(read_facts(spark, table, of=batch))
+    actions = stored_once(append_actions(batch, stored), "append-actions")
     append_batch(actions, stored, table)
     return actions
 
@@ -82,9 +85,10 @@ def append_batch(actions: DataFrame, stored: DataFrame, fact_table: str) -> bool
     """
     if actions.where(F.col("action").isin("conflict", "batch_conflict")).limit(1).count() > 0:
         return False
-    new = fresh_ids(actions.where(F.col("action") == "append").select(*FACT_KEY, "value"), stored, FACT_KEY)
-    new = new.withColumn("loaded_at", F.current_timestamp())
-    commit_version(new.select("id", *FACT_KEY, "value", "loaded_at"), fact_table, append=True)
+    # ``stored`` may lack companies that the batch does not touch, whose ids are in the table's log.
+    top = max(stored.agg(F.max("id")).first()[0] or 0, largest_id(stored.sparkSession, fact_table))
+    new = fresh_ids(actions.where(F.col("action") == "append").select(*FACT_KEY, "value"), top, FACT_KEY)
+    write_facts(new.withColumn("loaded_at", F.current_timestamp()), fact_table, append=True)
     return True
 
 
@@ -152,8 +156,7 @@ def restatement_merge(spark: SparkSession, base_dir: str, root: str | None = Non
 def write_merged(merged: DataFrame, fact_root: str) -> str:
     """Write the merged table as one new version of ``fact_root`` (atomic for readers)."""
     loaded_at = F.coalesce("loaded_at", F.current_timestamp()).alias("loaded_at")
-    version, _ = commit_version(merged.select("id", *FACT_KEY, "value", loaded_at), fact_root)
-    return version
+    return write_facts(merged.select("id", *FACT_KEY, "value", loaded_at), fact_root)
 
 
 def changed_core_figures(raw: DataFrame, company_list: DataFrame, stored: DataFrame, core_metric_map: DataFrame) -> DataFrame:

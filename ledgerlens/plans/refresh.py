@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.view import financials_view
 from ledgerlens.plans import reports
 from ledgerlens.plans.extract import extract_job
-from ledgerlens.plans.loading import build_companies_table, quarantined_rows, write_core_metrics
+from ledgerlens.plans.companies import build_companies_table
+from ledgerlens.plans.loading import quarantined_rows, write_core_metrics
 from ledgerlens.plans.merging import merge_restatements
 from ledgerlens.session import work_dir
 from ledgerlens.sources.csv_files import RAW_CSV_WITH_FILE, read_raw_csv
@@ -46,7 +47,7 @@ def refresh(spark: SparkSession, base_dir: str, run_root: str) -> DataFrame:
     if extracted.csv_version is None:
         raw = spark.createDataFrame([], RAW_CSV_WITH_FILE)
     else:
-        raw = read_raw_csv(spark, version_path(f"{run_root}/raw_csv", extracted.csv_version))
+        raw = read_raw_csv(spark, version_path(f"{run_root}/raw_csv", extracted.csv_version, "source_file"))
     raw = raw.withColumn("extracted_at", F.lit(None).cast("timestamp"))
     steps.append(("extract", f"{run_root}/raw_csv", raw.count()))
 

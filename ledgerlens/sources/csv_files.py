@@ -11,6 +11,7 @@ silently becoming NULL.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,18 +88,24 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     return unmarked(reader.csv(path))
 
 
-def read_statement_csv(spark: SparkSession, path: str) -> DataFrame:
-    """One raw statement CSV file or folder; an absent path gives no rows.
+def find_statement_csv(spark: SparkSession, path: str) -> DataFrame | None:
+    """One raw statement CSV file or folder; None if there is nothing at ``path``.
 
     The five columns bind by header name; an empty (header-less) file is read
     as no rows.
     """
+    reader = spark.read.schema(RAW_CSV)
+    for key, value in CSV_READ_OPTIONS.items():
+        reader = reader.option(key, value)
     try:
-        reader = spark.read.schema(RAW_CSV)
-        for key, value in CSV_READ_OPTIONS.items():
-            reader = reader.option(key, value)
         return unmarked(reader.csv(path))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], RAW_CSV)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
         raise
+
+
+def read_statement_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``find_statement_csv``, but an absent path gives no rows."""
+    found = find_statement_csv(spark, path)
+    return spark.createDataFrame([], RAW_CSV) if found is None else found

@@ -9,6 +9,7 @@ import pytest
 from golden import T
 
 from ledgerlens.plans import audit, extract, loading, reports
+from ledgerlens.plans.companies import build_companies
 
 D24, D25 = dt.date(2024, 1, 1), dt.date(2025, 1, 1)
 
@@ -115,7 +116,7 @@ def test_max_selected_margin(spark, golden):
 
 
 def test_build_companies_and_display_names(spark, golden):
-    companies = {r["ticker"]: r for r in loading.build_companies(spark, golden).collect()}
+    companies = {r["ticker"]: r for r in build_companies(spark, golden).collect()}
     assert set(companies) == {"AAAA.JK", "BBBB.JK", "CCCC.JK"}
     assert companies["CCCC.JK"]["sector"] is None
     names = {r["ticker"]: r["display_name"] for r in reports.company_display_names(spark, golden).collect()}

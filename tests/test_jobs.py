@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.plans.loading import build_companies_table, load_facts_job, write_core_metrics
+from ledgerlens.plans.companies import build_companies, build_companies_table
+from ledgerlens.plans.loading import load_facts_job, write_core_metrics
 from ledgerlens.plans.refresh import refresh
 from ledgerlens.schemas import COMPANY, FACT
 from ledgerlens.sources.tables import FinTables
@@ -136,7 +137,7 @@ def test_writing_jobs_leave_what_they_return(spark, golden, scratch):
     written = {
         "facts": loading.load_facts(spark, golden, f"{scratch}/load"),
         "quarantine": loading.quarantine_bad_rows(spark, golden, f"{scratch}/bad"),
-        "companies": loading.build_companies(spark, golden, f"{scratch}/companies"),
+        "companies": build_companies(spark, golden, f"{scratch}/companies"),
         "core_metrics": loading.load_core_metrics(spark, golden, f"{scratch}/core"),
     }
     for (table, rows), root in zip(written.items(), ("load", "bad", "companies", "core")):
