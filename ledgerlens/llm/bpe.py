@@ -5,13 +5,15 @@ normalised, cut into words, and each word is merged on its own. The parts of a
 word lie in one contiguous list beside the list of the ranks of adjacent pairs;
 the lowest rank is found by scanning, the boundary there is deleted and only
 the two neighbouring ranks are looked up again. Words are short, so this beats
-a heap or a linked list. Recent words are remembered, since natural text
-repeats them.
+a heap or a linked list; only words of many hundred bytes, which are none of a
+language, take those. Recent words are remembered, since natural text repeats
+them.
 """
 
 from __future__ import annotations
 
 import functools
+import heapq
 import json
 import os
 import unicodedata
@@ -28,6 +30,8 @@ REMEMBERED_WORDS = 1 << 16
 #: Texts coded before their tokens are handed on; Spark passes thousands at once, whose token lists would fill the memory.
 STEP_TEXTS = 256
 NO_RANK = 1 << 60
+#: Bytes of a word from which scans take longer than a heap.
+LONG_WORD = 1000
 
 
 def byte_characters() -> list[str]:
@@ -58,6 +62,8 @@ class WordEndBpe:
         """The final parts of one word."""
         parts = [self.characters[b] for b in word.encode()]
         parts[-1] += self.word_end
+        if len(parts) > LONG_WORD:
+            return self.merge_long(parts)
         rank = self.ranks.get
         ranks = [rank(pair, NO_RANK) for pair in zip(parts, parts[1:])]
         while ranks and (lowest := min(ranks)) < NO_RANK:
@@ -73,6 +79,26 @@ class WordEndBpe:
                 i = ranks.index(lowest, i) if lowest in ranks[i:] else -1
         return parts
 
+    def merge_long(self, parts: list[str]) -> list[str]:
+        """Like ``merge``, in time that hardly grows faster than the number of parts."""
+        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+        rank = self.ranks.get
+        # Pairs by rank, then place; one that a merge has changed since is skipped.
+        pairs = [(rank(pair, NO_RANK), i, *pair) for i, pair in enumerate(zip(parts, parts[1:]))]
+        heapq.heapify(pairs)
+        while pairs and (lowest := heapq.heappop(pairs))[0] < NO_RANK:
+            _, i, left, right = lowest
+            j = after[i]
+            if j == len(parts) or (parts[i], parts[j]) != (left, right):
+                continue
+            parts[i], parts[j], after[i] = left + right, "", after[j]
+            if after[i] < len(parts):
+                before[after[i]] = i
+                heapq.heappush(pairs, (rank((parts[i], parts[after[i]]), NO_RANK), i, parts[i], parts[after[i]]))
+            if before[i] >= 0:
+                heapq.heappush(pairs, (rank((parts[before[i]], parts[i]), NO_RANK), before[i], parts[before[i]], parts[i]))
+        return [part for part in parts if part]
+
     def _encoded_word(self, word: str) -> tuple[int, ...]:
         return tuple(self.ids[p] for p in self.merge(word) if p in self.ids)
 
@@ -100,8 +126,8 @@ def _tokenizer(path: str) -> WordEndBpe:
         return WordEndBpe(file.read())
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids``, the token ids of each whole text, and ``decoded``, the text they decode to.
+def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", decode: bool = True) -> DataFrame:
+    """``docs`` with ``token_ids``, the token ids of each whole text, and with ``decode`` also ``decoded``, the text they decode to.
 
     ``tokenizer_file`` is a path on the driver, from where executors fetch it.
     A null or empty text has no tokens and decodes to the empty string; other
@@ -117,13 +143,12 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text") -
         for texts in batches:
             for at in range(0, len(texts), STEP_TEXTS):
                 ids = [tokenizer.encode(x or "") for x in texts.iloc[at : at + STEP_TEXTS]]
-                yield pd.DataFrame({"token_ids": ids, "decoded": [tokenizer.decode(x) for x in ids]})
+                yield pd.DataFrame({"token_ids": ids, "decoded": [tokenizer.decode(x) if decode else None for x in ids]})
 
-    return (
-        docs.withColumn("token_ids", coded(F.col(text)))
-        .withColumn("decoded", F.col("token_ids.decoded"))
-        .withColumn("token_ids", F.col("token_ids.token_ids"))
-    )
+    both = docs.withColumn("token_ids", coded(F.col(text)))
+    if decode:
+        both = both.withColumn("decoded", F.col("token_ids.decoded"))
+    return both.withColumn("token_ids", F.col("token_ids.token_ids"))
 
 
 def token_digests(encoded: DataFrame) -> DataFrame:

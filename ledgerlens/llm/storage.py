@@ -1,18 +1,21 @@
-"""Intermediate tables written once to the session's shared working folder."""
+"""Intermediate tables in the session's shared working folder, and bounded samples."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerlens.session import work_dir
+from ledgerlens.sources.intermediate import stored
 
+__all__ = ["few_of", "stored"]
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet below the checkpoint folder and read back.
 
-    The result no longer depends on the tasks that made it, so lost executors
-    cannot cause a recomputation, and several readers share one computation.
+def few_of(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """At most ``most`` of ``rows``, those whose ``key`` has the smallest hashes, and so the same ones in every run.
+
+    Rows with larger hashes are dropped before the rest is sorted, so little more than the result moves.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    n, order = rows.count(), F.xxhash64(key)
+    if n > most:
+        rows = rows.where(order <= int(min((1.2 * most + 100) / n, 1.0) * (2**64 - 1)) - 2**63)
+    return rows.orderBy(order, key).limit(most)

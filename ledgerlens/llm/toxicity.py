@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import stored
+from ledgerlens.llm.storage import few_of, stored
 from ledgerlens.llm.text_hashes import NON_ALPHANUMERIC, positions, word_batches
 
 TERM_BUCKETS = 1 << 16
@@ -100,7 +100,7 @@ def fitted_machine(toxic: np.ndarray, first: np.ndarray, terms: np.ndarray, fact
 def training_sample(labels: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` labelled documents, the same ones in every run, as ``doc_id, toxic``."""
     usable = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    return few_of(usable, "doc_id", max_rows)
 
 
 def fit_toxicity(

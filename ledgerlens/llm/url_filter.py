@@ -2,8 +2,8 @@
 
 Rules name hosts and paths. URLs that a rule decides are labelled examples;
 gradient-boosted trees learn from them to judge the others by lexical features
-alone: length, depth, digits, entropy, parameters, and how often the examples
-with the same host suffix are blocked.
+alone: length, depth, digits, entropy, parameters, and how often the labelled
+URLs with the same host suffix are blocked.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import stored
+from ledgerlens.llm.storage import few_of, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Labelled URLs that the trees learn from, at most.
@@ -84,8 +84,17 @@ def lexical_features(urls: DataFrame, url: str) -> DataFrame:
     )
 
 
+def blocked_shares(labelled: DataFrame, usual: float) -> dict[str, DataFrame]:
+    """For each suffix and domain of the labelled URLs, the share that is blocked.
+
+    The ``usual`` share counts as ten more URLs, so that rare suffixes say little.
+    """
+    share = (F.sum("label") + 10 * usual) / (F.count("*") + 10)
+    return {key: stored(labelled.groupBy(key).agg(share.alias(f"{key}_blocked")), f"url-{key}") for key in ("suffix", "domain")}
+
+
 def with_suffix_shares(urls: DataFrame, shares: dict[str, DataFrame], usual: float) -> DataFrame:
-    """``urls`` with the blocked share of the examples that have the same suffix and domain, else the ``usual`` share."""
+    """``urls`` with the blocked share of their suffix and domain, where no label has it the ``usual`` share."""
     for key, table in shares.items():
         urls = urls.join(table, key, "left").withColumn(f"{key}_blocked", F.coalesce(f"{key}_blocked", F.lit(usual)))
     return urls
@@ -96,29 +105,27 @@ def filter_urls(
 ) -> DataFrame:
     """``pages`` with ``host``, ``path``, the deciding ``rule`` (or null) and the ``verdict``, allow or block.
 
-    The trees learn from at most ``max_examples`` URLs that rules decide. Where
-    the rules never both allow and block, URLs beyond them are allowed.
-    Existing columns of the added names are replaced.
+    A null URL, an empty one and one without ``://`` have an empty host and
+    path, so no rule decides them. The trees learn from at most
+    ``max_examples`` URLs that rules decide; how often a suffix or domain is
+    blocked is counted over all of these. Where the rules never both allow and
+    block, URLs beyond them are allowed. Existing columns of the added names
+    are replaced, all others stay.
     """
-    rows = pages.withColumn("host", url_host(url)).withColumn("path", url_path(url)).withColumn("_ruled", rule_verdict(rules))
-    looks = lexical_features(rows.select(F.col(url).alias("_url"), "host", "path", "_ruled"), "_url")
-    picked = looks.where("_ruled IS NOT NULL").withColumn("_order", F.xxhash64("_url")).orderBy("_order", "_url").limit(max_examples)
-    examples = stored(picked.withColumn("label", (F.col("_ruled.verdict") == "block").cast("double")).drop("_ruled"), "url-examples")
-    found = examples.agg(F.avg("label").alias("blocked")).first()["blocked"]
-    if not found or found == 1:
-        judged = rows.withColumn("_blocked", F.lit(0.0))
+    rows = pages.select(F.struct("*").alias("page"), F.col(url).alias("own_url"), url_host(url).alias("host"), url_path(url).alias("path"))
+    looks = lexical_features(rows.withColumn("ruled", rule_verdict(rules)), "own_url")
+    labelled = looks.where("ruled IS NOT NULL").withColumn("label", (F.col("ruled.verdict") == "block").cast("double")).drop("page", "ruled")
+    usual = labelled.agg(F.avg("label").alias("blocked")).first()["blocked"]
+    if not usual or usual == 1:
+        judged = looks.withColumn("blocked", F.lit(0.0))
     else:
-        # Each table has at most max_examples rows. The usual share counts as ten examples, so that rare suffixes say little.
-        shares = {
-            key: F.broadcast(examples.groupBy(key).agg(((F.sum("label") + 10 * found) / (F.count("*") + 10)).alias(f"{key}_blocked")))
-            for key in ("suffix", "domain")
-        }
-        model = fitted_trees(with_suffix_shares(examples, shares, found), seed)
-        judged = model.transform(with_suffix_shares(lexical_features(rows, url), shares, found))
-        judged = judged.withColumn("_blocked", vector_to_array("probability")[1])
-    verdict = F.coalesce(F.col("_ruled.verdict"), F.when(F.col("_blocked") > 0.5, "block").otherwise("allow"))
-    own = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    return judged.select(*own, "host", "path", F.col("_ruled.rule").alias("rule"), verdict.alias("verdict"))
+        shares = blocked_shares(labelled, usual)
+        examples = stored(few_of(labelled, "own_url", max_examples), "url-examples")
+        model = fitted_trees(with_suffix_shares(examples, shares, usual), seed)
+        judged = model.transform(with_suffix_shares(looks, shares, usual)).withColumn("blocked", vector_to_array("probability")[1])
+    verdict = F.coalesce(F.col("ruled.verdict"), F.when(F.col("blocked") > 0.5, "block").otherwise("allow"))
+    own = [F.col("page")[c].alias(c) for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    return judged.select(*own, "host", "path", F.col("ruled.rule").alias("rule"), verdict.alias("verdict"))
 
 
 def fitted_trees(examples: DataFrame, seed: int) -> PipelineModel:

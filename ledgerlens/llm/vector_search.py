@@ -82,11 +82,19 @@ class KdTree:
         return sorted(found, reverse=True)
 
 
+def matrix(vectors: pd.Series, width: int) -> np.ndarray:
+    """The vectors as rows, with zeros after shorter ones."""
+    rows = np.zeros((len(vectors), width))
+    for row, vector in zip(rows, vectors):
+        row[: len(vector)] = vector
+    return rows
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` best inner products of each query, ties to the smaller id.
 
-    Both tables have ``vec_id`` and ``vector``, whole numbers of one common
-    length whose inner products stay below 2**53. A query never finds its own
+    Both tables have ``vec_id`` and ``vector``, whole numbers whose inner
+    products stay below 2**53; shorter vectors count as if zeros followed. A query never finds its own
     id. Fewer than ``k`` other vectors give as many rows. Every shard meets
     every block of queries, each pair in a task of its own.
     """
@@ -100,9 +108,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     def searched(key: tuple, own: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         rows: list[tuple[int, int, int]] = []
         if len(own) and len(asking):
-            tree = KdTree(own["vec_id"].to_numpy(), np.stack(own["vector"].to_numpy()))
-            for i, query, least in zip(asking["query_id"], asking["query"], asking["least"]):
-                rows += [(i, -other, score) for score, other in tree.search(i, query.astype(np.float64), k, least)]
+            width = max(own["vector"].map(len).max(), asking["query"].map(len).max())
+            tree = KdTree(own["vec_id"].to_numpy(), matrix(own["vector"], width))
+            for i, query, least in zip(asking["query_id"], matrix(asking["query"], width), asking["least"]):
+                rows += [(i, -other, score) for score, other in tree.search(i, query, k, least)]
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"], dtype=np.int64)
 
     def search(asking: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from ledgerlens.llm import vector_search
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.queries import URL_RULES
 from ledgerlens.llm.toxicity import fit_toxicity, score_toxicity
-from ledgerlens.llm.url_filter import filter_urls
+from ledgerlens.llm.url_filter import UrlRule, filter_urls
 from ledgerlens.llm.vector_search import top_k, whole_vectors
 
 
@@ -49,6 +49,22 @@ def test_toxicity_without_usable_labels(spark, documents):
         assert [r.toxicity for r in score_toxicity(docs, model).collect()] == [0.0] * 3
 
 
+def test_urls_beyond_the_rules_are_judged_like_similar_ones(spark):
+    # Made-up addresses: rules block every .net site with tracking parameters and allow plain .com pages.
+    rng = random.Random(6)
+    rules = (UrlRule("allow", "com"), UrlRule("block", "ads.net"))
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    plain = lambda host: f"https://{word()}.{host}/{word()}/{word()}"
+    tracked = lambda host: f"https://{word()}.{host}/{rng.randrange(10**9)}?id={rng.randrange(10**9)}&from={word()}"
+    urls = [plain("com") for _ in range(300)] + [tracked("ads.net") for _ in range(300)]
+    beyond = [(plain("org"), "allow") for _ in range(50)] + [(tracked("org"), "block") for _ in range(50)]
+    rows = [(u, "x", "y", 1.0) for u in urls + [u for u, _ in beyond]]
+    pages = spark.createDataFrame(rows, "url string, features string, suffix string, label double")
+    got = {r.url: r for r in filter_urls(pages, rules, max_examples=400).collect()}
+    assert sum(got[u].verdict == wanted for u, wanted in beyond) >= 95
+    assert {(r.features, r.suffix, r.label) for r in got.values()} == {("x", "y", 1.0)}
+
+
 def test_url_hosts_paths_and_rules(spark):
     urls = {
         "https://WWW.Example.com/en/a?x=/es/": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
@@ -110,6 +126,8 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert got == wanted
     few = vectors.where("vec_id < 3")
     assert sorted(r["rank"] for r in top_k(few, few.where("vec_id = 0"), 5).collect()) == [1, 2]
+    uneven = spark.createDataFrame([(0, [2, 3]), (1, []), (2, [1]), (3, [1, 1, 9])], "vec_id long, vector array<long>")
+    assert [(r.vec_id, r.score) for r in top_k(uneven, uneven.where("vec_id = 0"), 5).orderBy("rank").collect()] == [(3, 5), (2, 2), (1, 0)]
 
 
 def test_every_stage_takes_effect(spark, documents):
