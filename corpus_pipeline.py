@@ -50,7 +50,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id, source, token_ids`` of every document, by the tokenizer file in ``$TOKENIZER_DIR``."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return encode_documents(docs.select("doc_id", "source", "text"), tokenizer).select("doc_id", "source", "token_ids")
+    return encode_documents(docs.select("doc_id", "source", "text"), tokenizer, decode=False).select("doc_id", "source", "token_ids")
 
 
 STAGES = [
