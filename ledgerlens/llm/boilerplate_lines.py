@@ -28,11 +28,11 @@ PAIRS = 6
 
 
 def drawn_pairs(held: str) -> Column:
-    """Hashes of ``PAIRS`` pairs of the lines in ``held``. A line may pair with itself; its chance grows with the fourth power of its length."""
+    """Hashes of ``PAIRS`` pairs of the lines in ``held``. A line may pair with itself; its chance grows with its weight."""
 
     def draw(k: int) -> Column:
         chance = lambda x: (F.shiftrightunsigned(F.xxhash64(x["line"], F.lit(k)), 11) + 1) / F.lit(float(1 << 53))
-        ranked = F.transform(held, lambda x: F.struct((-F.log(chance(x)) / F.pow(x["size"], F.lit(4))).alias("rank"), x["line"].alias("line")))
+        ranked = F.transform(held, lambda x: F.struct((-F.log(chance(x)) / x["weight"]).alias("rank"), x["line"].alias("line")))
         return F.array_min(ranked)["line"]
 
     return F.array(*(F.xxhash64(draw(2 * k), draw(2 * k + 1)) for k in range(PAIRS)))
@@ -41,13 +41,15 @@ def drawn_pairs(held: str) -> Column:
 def differing_pages(pages: DataFrame) -> DataFrame:
     """``site, page, lines``: ``page`` is the same for equal and nearly equal pages of a site.
 
-    ``pages`` has the hashed ``site`` and the array ``held`` of (line, size).
+    ``pages`` has the hashed ``site`` and the array ``held`` of (line, weight), where long lines weigh much more.
     """
-    pages = stored(pages.distinct().withColumn("own", F.xxhash64("held.line")), "page-lines")
-    drawn = pages.select("site", "own", F.posexplode(drawn_pairs("held")).alias("draw", "pair"))
+    drawing = pages.distinct().select("site", F.xxhash64("held.line").alias("own"), F.col("held.line").alias("lines"), drawn_pairs("held").alias("pairs"))
+    # Pages without a line go only now, as a filter on computed lines would compute them twice.
+    pages = stored(drawing, "page-lines").where(F.size("lines") > 0)
+    drawn = pages.select("site", "own", F.posexplode("pairs").alias("draw", "pair"))
     common = drawn.groupBy("site", "draw", "pair").agg(F.min("own").alias("page"), F.max("own").alias("last")).where("page < last")
     copies = drawn.join(common, ["site", "draw", "pair"]).groupBy("site", "own").agg(F.min("page").alias("page"))
-    return pages.join(copies, ["site", "own"], "left").select("site", F.coalesce("page", "own").alias("page"), F.col("held.line").alias("lines"))
+    return pages.join(copies, ["site", "own"], "left").select("site", F.coalesce("page", "own").alias("page"), "lines")
 
 
 def boilerplate(pages: DataFrame, site: str, text: str, max_share: float = MAX_SHARE) -> DataFrame:
@@ -59,9 +61,9 @@ def boilerplate(pages: DataFrame, site: str, text: str, max_share: float = MAX_S
     """
     held = F.transform(
         F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[\p{L}\p{N}]")),
-        lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).cast("double").alias("size")),
+        lambda x: F.struct(F.xxhash64(x).alias("line"), F.pow(F.length(x), F.lit(4)).alias("weight")),
     )
-    own = pages.select(F.xxhash64(site).alias("site"), F.array_distinct(held).alias("held")).where(F.size("held") > 0)
+    own = pages.select(F.xxhash64(site).alias("site"), F.array_distinct(held).alias("held"))
     differing = differing_pages(own)
     totals = differing.groupBy("site").agg(F.count_distinct("page").alias("n_pages"))
     others = F.col("n") - 1

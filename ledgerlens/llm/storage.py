@@ -15,7 +15,7 @@ def few_of(rows: DataFrame, key: str, most: int) -> DataFrame:
 
     Rows with larger hashes are dropped before the rest is sorted, so little more than the result moves.
     """
-    n, order = rows.count(), F.xxhash64(key)
+    n, order = rows.count(), F.shiftrightunsigned(F.xxhash64(key), 32)
     if n > most:
-        rows = rows.where(order <= int(min((1.2 * most + 100) / n, 1.0) * (2**64 - 1)) - 2**63)
+        rows = rows.where(order < int((1.2 * most + 100) / n * 2**32))
     return rows.orderBy(order, key).limit(most)
