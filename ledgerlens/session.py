@@ -2,8 +2,9 @@
 
 Jobs that must persist intermediate state (stream checkpoints, snapshots,
 versioned tables, lineage cuts) write below the folder the cluster names in
-``spark.checkpoint.dir``. That folder must be on shared storage; the library
-never falls back to a machine-local temporary folder.
+``spark.checkpoint.dir``. On a cluster that folder must be on shared storage,
+and a missing setting is an error; only a session in local mode, which has one
+machine, gets a temporary folder instead.
 """
 
 from __future__ import annotations
