@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.view import financials_view, register_financials_view
 from ledgerlens.plans import (
+    annual,
     audit,
     checks,
     companies,
@@ -31,7 +32,7 @@ from ledgerlens.streaming import landed, raw
 Job = Callable[[SparkSession, str], DataFrame]
 
 MODULES = (
-    reports, performance, audit, extract, companies, loading, merging, checks, quality, sectors, profiles, peers, labels, learning, exports, refresh,
+    reports, performance, annual, audit, extract, companies, loading, merging, checks, quality, sectors, profiles, peers, labels, learning, exports, refresh,
     landed, raw,
 )
 

@@ -13,9 +13,10 @@ several tasks each, so a company with many lines is never gathered in one.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import statement_type_of
@@ -23,9 +24,12 @@ from ledgerlens.operators.spread import spread_join
 from ledgerlens.schemas import LANDED_LINE, STATEMENT_FILES
 from ledgerlens.session import work_dir
 from ledgerlens.sources.csv_files import read_raw_csv, write_raw_csv
+from ledgerlens.sources.intermediate import stored
 from ledgerlens.sources.tables import FinTables
 from ledgerlens.sources.versioned import commit_version, version_path
 
+LOG = logging.getLogger(__name__)
+
 FILE_OF_TYPE = {kind: name for name, kind in STATEMENT_FILES.items()}
 
 
@@ -122,16 +126,47 @@ def extract_job(landed: DataFrame, company_list: DataFrame, csv_root: str, statu
     if rows.limit(1).count() == 0:
         # No company succeeded: write no statement dataset at all.
         return ExtractRun(rows, status, None, status_version)
-    as_raw = rows.withColumn(
-        "source_file",
-        F.coalesce(*[F.when(F.col("statement_type") == k, F.lit(f)) for k, f in FILE_OF_TYPE.items()]),
-    ).drop("statement_type")
-    csv_version = write_raw_csv(as_raw, csv_root)
+    csv_version = write_raw_csv(rows.withColumn("source_file", file_of_type()), csv_root)
     return ExtractRun(rows, status, csv_version, status_version)
 
 
+def file_of_type() -> Column:
+    """The raw statement file that holds rows of a statement type."""
+    return F.coalesce(*[F.when(F.col("statement_type") == k, F.lit(f)) for k, f in FILE_OF_TYPE.items()])
+
+
+def refreshed_rows(landed: DataFrame, previous: DataFrame, company_list: DataFrame) -> DataFrame:
+    """The new fetch's rows, and the ``previous`` rows of every configured company that it has none of.
+
+    ``fetch`` tells them apart; no company has rows of both.
+    """
+    new = stored(extract_rows(landed, company_list), "new-fetch").withColumns({"source_file": file_of_type(), "fetch": F.lit("new")})
+    missing = company_list.select("ticker", "company_name").join(new.select("ticker").distinct(), "ticker", "left_anti")
+    kept = spread_join(previous.drop("company_name"), missing, "ticker", ["line_item", "period"])
+    kept = kept.withColumns({"statement_type": statement_type_of("source_file"), "fetch": F.lit("previous")})
+    return new.unionByName(kept.select(new.columns))
+
+
+def refresh_raw_statements(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the raw statement files by a new fetch; companies that it lacks keep their previous rows.
+
+    The files below ``root`` are written as a new version, so readers see the
+    previous ones until all are complete. The companies kept are written beside
+    them, with their number of rows.
+    """
+    t = FinTables(spark, base_dir)
+    root = root or work_dir(spark, "refresh_raw_statements")
+    rows = stored(refreshed_rows(t.landed, t.raw_rows, t.company_list), "refreshed-rows")
+    kept = rows.where("fetch = 'previous'").groupBy("ticker", "company_name").agg(F.count("*").alias("n_rows"))
+    _, n_kept = commit_version(kept, f"{root}/kept_companies")
+    LOG.info("%d companies keep the rows of the previous fetch", n_kept)
+    write_raw_csv(rows, f"{root}/raw_csv")
+    return rows.drop("source_file")
+
+
 # Jobs of this module that take (spark, tables folder) and return a DataFrame.
 JOBS = (
     "extract_statements",
     "extract_ingest_status",
+    "refresh_raw_statements",
 )

@@ -73,15 +73,15 @@ def tag_raw_rows(raw: DataFrame, company_list: DataFrame) -> DataFrame:
     return flagged.withColumn("reason", reason).drop("_known")
 
 
-def key_stats(tagged: DataFrame) -> DataFrame:
-    """Per fact key of the load candidates: smallest and largest value and row count."""
+def key_stats(tagged: DataFrame, *more: Column) -> DataFrame:
+    """Per fact key of the load candidates: smallest and largest value, row count and the aggregates ``more``."""
     candidates = tagged.where(F.col("reason").isNull())
     return candidates.groupBy("ticker", "statement_type", "line_item", "period_date").agg(
-        F.min("value").alias("vmin"), F.max("value").alias("vmax"), F.count("*").alias("n")
+        F.min("value").alias("vmin"), F.max("value").alias("vmax"), F.count("*").alias("n"), *more
     )
 
 
-def facts_from_stats(stats: DataFrame) -> DataFrame:
+def facts_from_stats(stats: DataFrame, *more: str) -> DataFrame:
     """One typed fact per key without conflicting values; amounts rounded to 6 decimals."""
     return stats.where(F.col("vmin") == F.col("vmax")).select(
         "ticker",
@@ -89,6 +89,7 @@ def facts_from_stats(stats: DataFrame) -> DataFrame:
         "line_item",
         F.col("period_date").alias("period"),
         F.col("vmin").try_cast(FACT_VALUE).alias("value"),
+        *more,
     )
 
 
@@ -103,8 +104,8 @@ def quarantined_rows(raw: DataFrame, company_list: DataFrame) -> DataFrame:
     return quarantined(tagged, key_stats(tagged))
 
 
-def quarantined(tagged: DataFrame, stats: DataFrame) -> DataFrame:
-    """The rows of ``tagged`` that break a rule; ``stats`` are its ``key_stats``."""
+def quarantined(tagged: DataFrame, stats: DataFrame, *more: str) -> DataFrame:
+    """The rows of ``tagged`` that break a rule, with its columns ``more``; ``stats`` are its ``key_stats``."""
     early = tagged.where(F.col("reason").isNotNull() & (F.col("reason") != "missing"))
     conflicts = stats.where(F.col("vmin") != F.col("vmax")).select(
         "ticker", "statement_type", "line_item", "period_date"
@@ -114,7 +115,7 @@ def quarantined(tagged: DataFrame, stats: DataFrame) -> DataFrame:
         .join(conflicts, ["ticker", "statement_type", "line_item", "period_date"], "left_semi")
         .withColumn("reason", F.lit("key_conflict"))
     )
-    return early.unionByName(late).select(*RAW_COLUMNS, "reason")
+    return early.unionByName(late).select(*RAW_COLUMNS, *more, "reason")
 
 
 def load_facts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:

@@ -59,6 +59,12 @@ def append_actions(batch: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def continued(stored: DataFrame, table: str, batch: DataFrame) -> DataFrame:
+    """The stored facts with those that earlier runs added to ``table`` for the companies of ``batch``."""
+    spark = stored.sparkSession
+    return stored.unionByName(read_facts(spark, table, of=batch)) if latest_version(spark, table) else stored
+
+
 def incremental_fact_append(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Append the latest landed batch to the stored facts and return what became of each key.
 
@@ -68,9 +74,7 @@ def incremental_fact_append(spark: SparkSession, base_dir: str, root: str | None
     t = FinTables(spark, base_dir)
     table = f"{root or work_dir(spark, 'incremental_fact_append')}/facts"
     batch = stored_once(landed_batch(t.landed, t.company_list), "landed-batch")
-    stored = t.stored_facts
-    if latest_version(spark, table):
-        stored = stored.unionByName(read_facts(spark, table, of=batch))
+    stored = continued(t.stored_facts, table, batch)
     actions = stored_once(append_actions(batch, stored), "append-actions")
     append_batch(actions, stored, table)
     return actions
@@ -85,11 +89,16 @@ def append_batch(actions: DataFrame, stored: DataFrame, fact_table: str) -> bool
     """
     if actions.where(F.col("action").isin("conflict", "batch_conflict")).limit(1).count() > 0:
         return False
+    append_new(actions.where(F.col("action") == "append"), stored, fact_table)
+    return True
+
+
+def append_new(facts: DataFrame, stored: DataFrame, fact_table: str) -> None:
+    """Add facts with new keys to ``fact_table``, with ids above all of ``stored`` and the table."""
     # ``stored`` may lack companies that the batch does not touch, whose ids are in the table's log.
     top = max(stored.agg(F.max("id")).first()[0] or 0, largest_id(stored.sparkSession, fact_table))
-    new = fresh_ids(actions.where(F.col("action") == "append").select(*FACT_KEY, "value"), top, FACT_KEY)
+    new = fresh_ids(facts.select(*FACT_KEY, "value"), top, FACT_KEY)
     write_facts(new.withColumn("loaded_at", F.current_timestamp()), fact_table, append=True)
-    return True
 
 
 def latest_raw_values(raw: DataFrame, company_list: DataFrame) -> DataFrame:

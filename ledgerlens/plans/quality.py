@@ -8,7 +8,7 @@ ends, and do the balance sheets balance.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import (
@@ -276,6 +276,37 @@ def core_metric_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def comparable_year_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per span of years, the companies that report every core metric in each of them, and their sectors.
+
+    A company's years without a gap form a run. Runs are counted per sector and
+    reach before their spans are listed, so the work depends on the years, not
+    on the number of companies.
+    """
+    t = FinTables(spark, base_dir)
+    core = t.core_metric_map.select("line_item")
+    complete = (
+        configured(t.stored_facts.where("value IS NOT NULL"), t.company_list)
+        .join(core, "line_item", "left_semi")
+        .groupBy("ticker", F.year("period").alias("year"))
+        .agg(F.count_distinct("line_item").alias("n_items"))
+        .where(F.col("n_items") == core.agg(F.count_distinct("line_item")).scalar())
+    )
+    run = F.col("year") - F.row_number().over(Window.partitionBy("ticker").orderBy("year"))
+    runs = complete.withColumn("run", run).groupBy("ticker", "run").agg(F.min("year").alias("start"), F.max("year").alias("end"))
+    alike = runs.join(t.sector_map.select("ticker", "sector"), "ticker", "left").groupBy("sector", "start", "end").agg(F.count("*").alias("n"))
+    spans = alike.select("sector", "n", "end", F.explode(F.sequence("start", "end")).alias("first_year")).select(
+        "sector", "n", "first_year", F.explode(F.sequence("first_year", "end")).alias("last_year")
+    )
+    # A company has at most one run around a span, so it counts once.
+    return (
+        spans.groupBy("first_year", "last_year", "sector")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("first_year", "last_year")
+        .agg(F.sum("n").alias("n_companies"), F.count("sector").alias("n_sectors"))
+    )
+
+
 # Jobs of this module that take (spark, tables folder) and return a DataFrame.
 JOBS = (
     "raw_quality_summary",
@@ -289,4 +320,5 @@ JOBS = (
     "core_metric_gaps",
     "restated_value_history",
     "core_metric_coverage",
+    "comparable_year_spans",
 )

@@ -8,7 +8,7 @@ a sector holding most companies never gathers its raw facts in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import ratio
@@ -136,6 +136,57 @@ def top_assets_per_sector(spark: SparkSession, base_dir: str, year: int = 2025,
     )
 
 
+def sector_size_multiples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median total assets of each sector's companies against the median of all other companies, per year.
+
+    The other companies' median is found by its place: among all companies of
+    the year, place ``k`` without a sector is place ``k`` plus the number of
+    that sector's companies before it. So each company is ranked once, not
+    once for every other sector.
+    """
+    assets = sector_assets(FinTables(spark, base_dir)).where("total_assets IS NOT NULL")
+    order = ["total_assets", "ticker"]
+    year, sector = Window.partitionBy("year"), Window.partitionBy("year", "sector")
+    ranked = assets.select(
+        "sector",
+        "year",
+        F.col("total_assets").cast("double").alias("amount"),
+        F.row_number().over(year.orderBy(*order)).alias("place"),
+        F.row_number().over(sector.orderBy(*order)).alias("own_place"),
+        F.count("*").over(year).alias("n_year"),
+        F.count("*").over(sector).alias("n_companies"),
+    )
+    n_others = F.col("n_year") - F.col("n_companies")
+
+    def middle(n: Column) -> list[Column]:
+        """Places of the middle two of ``n`` values, which are the same for an odd number."""
+        return [F.floor((n + 1) / 2), F.floor(n / 2) + 1]
+
+    def place_in_year(k: Column) -> Column:
+        return F.max(k) + F.count_if(F.col("place") - F.col("own_place") < k)
+
+    per_sector = ranked.groupBy("sector", "year").agg(
+        F.max("n_companies").alias("n_companies"),
+        F.avg(F.when(F.col("own_place").isin(middle(F.col("n_companies"))), F.col("amount"))).alias("median_assets"),
+        F.array_distinct(F.array(*(place_in_year(k) for k in middle(n_others)))).alias("places"),
+    )
+    # Without other companies, the places lie outside the year and find nothing.
+    others = (
+        per_sector.select("sector", "year", F.explode("places").alias("place"))
+        .join(ranked.select("year", "place", "amount"), ["year", "place"])
+        .groupBy("sector", "year")
+        .agg(F.avg("amount").alias("other_median"))
+    )
+    return per_sector.join(others, ["sector", "year"], "left").select(
+        "sector",
+        F.col("year").cast("int").alias("year"),
+        "n_companies",
+        "median_assets",
+        "other_median",
+        ratio("median_assets", "other_median").alias("multiple"),
+    )
+
+
 # Jobs of this module that take (spark, tables folder) and return a DataFrame.
 JOBS = (
     "sector_item_coverage",
@@ -143,4 +194,5 @@ JOBS = (
     "sector_net_margin",
     "sector_asset_share",
     "top_assets_per_sector",
+    "sector_size_multiples",
 )
