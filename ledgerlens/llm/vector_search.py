@@ -13,6 +13,7 @@ other shards, which then open few boxes.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.storage import stored
 
 SHARD_VECTORS = 32_768
-QUERY_BLOCK = 4_096
+#: Queries that one task answers. They stream through it, so this bounds its time, not its memory.
+QUERY_BLOCK = 262_144
 LEAF_VECTORS = 128
 NO_SCORE = -(1 << 62)
 
@@ -83,10 +85,10 @@ class KdTree:
 
 
 def matrix(vectors: pd.Series, width: int) -> np.ndarray:
-    """The vectors as rows, with zeros after shorter ones."""
+    """The first ``width`` components of the vectors as rows, with zeros after shorter ones."""
     rows = np.zeros((len(vectors), width))
     for row, vector in zip(rows, vectors):
-        row[: len(vector)] = vector
+        row[: len(vector)] = vector[:width]
     return rows
 
 
@@ -95,36 +97,47 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     Both tables have ``vec_id`` and ``vector``, whole numbers whose inner
     products stay below 2**53; shorter vectors count as if zeros followed. A query never finds its own
-    id. Fewer than ``k`` other vectors give as many rows. Every shard meets
-    every block of queries, each pair in a task of its own.
+    id. Fewer than ``k`` other vectors give as many rows. Every query goes to
+    every shard, whose vectors come first and make the tree that then answers
+    the queries as they stream by. Vectors are copied only once for each block of queries.
     """
     n_shards = max(1, -(-vectors.count() // SHARD_VECTORS))
     n_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     shard, block = F.expr(f"int(pmod(xxhash64(vec_id), {n_shards}))"), F.expr(f"int(pmod(xxhash64(vec_id, 1), {n_blocks}))")
     blocks, shards = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))), F.sequence(F.lit(0), F.lit(n_shards - 1))
-    sharded = vectors.select("vec_id", "vector", shard.alias("shard"), blocks.alias("block"))
-    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), shard.alias("home"), block.alias("block"))
-
-    def searched(key: tuple, own: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        rows: list[tuple[int, int, int]] = []
-        if len(own) and len(asking):
-            width = max(own["vector"].map(len).max(), asking["query"].map(len).max())
-            tree = KdTree(own["vec_id"].to_numpy(), matrix(own["vector"], width))
-            for i, query, least in zip(asking["query_id"], matrix(asking["query"], width), asking["least"]):
-                rows += [(i, -other, score) for score, other in tree.search(i, query, k, least)]
-        return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"], dtype=np.int64)
+    sharded = vectors.select(shard.alias("shard"), blocks.alias("block"), F.lit(False).alias("asks"), "vec_id", "vector", F.lit(NO_SCORE).alias("least"))
+    asked = queries.select("vec_id", "vector", shard.alias("home"), block.alias("block"))
+
+    def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place, own, tree = None, [], None
+        for batch in batches:
+            rows: list[tuple[int, int, int]] = []
+            for (*here, asks), part in batch.groupby(["shard", "block", "asks"]):
+                if here != place:
+                    place, own, tree = here, [], None
+                if not asks:
+                    own.append(part[["vec_id", "vector"]])
+                    continue
+                if own:
+                    members = pd.concat(own)
+                    tree = KdTree(members["vec_id"].to_numpy(), matrix(members["vector"], max(1, members["vector"].map(len).max())))
+                    own = []
+                if tree:
+                    for i, query, least in zip(part["vec_id"], matrix(part["vector"], tree.vectors.shape[1]), part["least"]):
+                        rows += [(i, -other, score) for score, other in tree.search(i, query, k, least)]
+            yield pd.DataFrame(rows, columns=["query_id", "vec_id", "score"], dtype=np.int64)
 
     def search(asking: DataFrame) -> DataFrame:
-        pairs = sharded.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block"))
-        return pairs.applyInPandas(searched, "query_id long, vec_id long, score long")
+        met = sharded.union(asking.select("shard", "block", F.lit(True), "vec_id", "vector", "least"))
+        dealt = met.repartition("shard", "block").sortWithinPartitions("shard", "block", "asks")
+        return dealt.mapInPandas(searched, "query_id long, vec_id long, score long")
 
-    at_home = stored(search(asked.select("query_id", "query", F.col("home").alias("shard"), "block", F.lit(NO_SCORE).alias("least"))), "search-home")
-    kth = at_home.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("kth"))
+    at_home = stored(search(asked.withColumnRenamed("home", "shard").withColumn("least", F.lit(NO_SCORE))), "search-home")
+    kth = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count("*") >= k, F.min("score")).alias("kth"))
     away = (
-        asked.join(kth, "query_id", "left")
-        .withColumn("shard", F.explode(shards))
+        asked.join(kth, "vec_id", "left")
+        .withColumns({"shard": F.explode(shards), "least": F.coalesce("kth", F.lit(NO_SCORE))})
         .where("shard != home")
-        .select("query_id", "query", "shard", "block", F.coalesce("kth", F.lit(NO_SCORE)).alias("least"))
     )
     found = at_home.union(search(away)) if n_shards > 1 else at_home
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
