@@ -7,16 +7,18 @@ each candidate exactly, so every true pair is found and no false pair is kept.
   ``k`` edits keeps one segment intact near the same position (pigeonhole).
   Joining segments with position-shifted substrings finds every such pair;
   ``levenshtein`` with a threshold then verifies it.
-* Jaccard: with tokens ordered rarest first, two sets whose similarity is at
-  least ``t`` share a token among the first ``n - ceil(t * n) + 1`` tokens of
-  each (prefix filtering). Intersections are then counted by joins.
+* Jaccard: the similarity bounds how many tokens only one of two sets has.
+  With tokens dealt by hash to more segments than that, linked sets agree on a
+  whole segment (pigeonhole). Sets are joined on their segments.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import checkpoint_root
+
 
 def _segment_len(length: str, i: str, parts: int) -> str:
     """SQL: length of segment ``i`` when a string of ``length`` is cut into ``parts``."""
@@ -89,32 +91,50 @@ def jaccard_pairs(memberships: DataFrame, entity: str, token: str, threshold: fl
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
-    sets = memberships.select(F.col(entity).alias("e"), F.col(token).alias("t")).distinct()
-    frequency = sets.groupBy("t").agg(F.count("*").alias("df"))
-    sized = sets.join(frequency, "t").withColumn("n", F.count("*").over(Window.partitionBy("e")))
-    # Position of each token in its set, rarest token first; ties by token text.
-    ordered = sized.withColumn("pos", F.row_number().over(Window.partitionBy("e").orderBy("df", "t")))
-    need = F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9))
-    prefix = ordered.where(F.col("pos") <= F.col("n") - need + 1).select("e", "t", "n")
-    left = prefix.select(F.col("e").alias("a"), "t", F.col("n").alias("n_a"))
-    right = prefix.select(F.col("e").alias("b"), "t", F.col("n").alias("n_b"))
-    candidates = (
-        left.join(right, "t")
-        .where(F.col("a") < F.col("b"))
-        .where(
-            F.least("n_a", "n_b") >= F.ceil(F.greatest("n_a", "n_b") * F.lit(threshold) - F.lit(1e-9))
+    checkpoint_root(memberships.sparkSession)
+    rows = memberships.select(F.col(entity).alias("e"), F.col(token).alias("t")).distinct()
+    # Sets of numbers intersect much faster than sets of texts.
+    numbers = rows.select("t").distinct().withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    sets = rows.join(numbers, "t").groupBy("e").agg(F.collect_list("id").alias("ids")).withColumn("n", F.size("ids")).checkpoint()
+
+    def segments(smaller: Column) -> Column:
+        """One more than the tokens that only one of two linked sets can have, of which the smaller has so many."""
+        return F.floor(smaller * F.lit((1 - threshold) / threshold) + F.lit(1e-9)).cast("int") + 1
+
+    def signed(parts: Column) -> DataFrame:
+        """A row for each segment of each set; one without tokens has the signature 0."""
+        dealt = F.transform("ids", lambda x: F.struct(F.pmod(F.xxhash64(x), F.col("parts")).cast("int").alias("i"), F.xxhash64(x, F.lit(1)).alias("h")))
+        empty = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(i.alias("i"), F.lit(0).cast("bigint").alias("h")))
+        cut = sets.select("e", F.explode(parts).alias("parts"), "ids").select("e", "parts", F.explode(F.concat(dealt, empty)).alias("s"))
+        return cut.groupBy("e", "parts", "s.i").agg(F.bit_xor("s.h").alias("signature")).join(sets, "e")
+
+    # The larger set is cut in every way that a smaller one linked with it can be.
+    least = F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9))
+    small = signed(F.array(segments(F.col("n")))).alias("small")
+    large = signed(F.sequence(segments(least), segments(F.col("n")))).alias("large")
+    common = F.size(F.array_intersect("small.ids", "large.ids"))
+    union = F.col("small.n") + F.col("large.n") - common
+    # Compare in integers: common >= threshold * union, without float error.
+    links = small.join(
+        large,
+        (F.col("small.parts") == F.col("large.parts"))
+        & (F.col("small.i") == F.col("large.i"))
+        & (F.col("small.signature") == F.col("large.signature"))
+        & (F.col("small.e") != F.col("large.e"))
+        & (F.col("small.n") <= F.col("large.n"))
+        & (F.col("small.n") >= F.ceil(F.col("large.n") * F.lit(threshold) - F.lit(1e-9)))
+        & (common >= F.ceil(union * F.lit(threshold) - F.lit(1e-9))),
+    )
+    first = F.col("small.e") < F.col("large.e")
+    n_small, n_large = F.col("small.n").cast("bigint"), F.col("large.n").cast("bigint")
+    return (
+        links.select(
+            F.least("small.e", "large.e").alias("a"),
+            F.greatest("small.e", "large.e").alias("b"),
+            F.when(first, n_small).otherwise(n_large).alias("n_a"),
+            F.when(first, n_large).otherwise(n_small).alias("n_b"),
+            common.cast("bigint").alias("n_common"),
         )
-        .select("a", "b", "n_a", "n_b")
         .distinct()
+        .withColumn("similarity", (F.col("n_common") / (F.col("n_a") + F.col("n_b") - F.col("n_common"))).cast("double"))
     )
-    common = (
-        candidates.join(sets.select(F.col("e").alias("a"), "t"), "a")
-        .join(sets.select(F.col("e").alias("b"), "t"), ["b", "t"])
-        .groupBy("a", "b", "n_a", "n_b")
-        .agg(F.count("*").alias("n_common"))
-    )
-    similarity = F.col("n_common") / (F.col("n_a") + F.col("n_b") - F.col("n_common"))
-    # Compare in integers: n_common >= threshold * union, without float error.
-    union = F.col("n_a") + F.col("n_b") - F.col("n_common")
-    passes = F.col("n_common") >= F.ceil(union * F.lit(threshold) - F.lit(1e-9))
-    return common.withColumn("similarity", similarity.cast("double")).where(passes)
\ No newline at end of file

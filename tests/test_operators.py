@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.components import connected_components
@@ -68,6 +69,21 @@ def test_jaccard_pairs_equal_brute_force(spark):
     assert got == expected
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_jaccard_pairs_of_frequent_tokens(spark, threshold):
+    rng = random.Random(4)
+    sets = [set(rng.sample(range(30), rng.randint(1, 25))) for _ in range(60)]
+    sets += [s ^ {rng.randrange(30)} for s in sets] + sets[:5] + [{1}, {2}, {1, 2}]
+    sets = {e: s for e, s in enumerate(sets) if s}
+    df = spark.createDataFrame([(e, t) for e, s in sets.items() for t in s] * 2, "e int, t int")
+    got = sorted(tuple(r)[:5] for r in jaccard_pairs(df, "e", "t", threshold).collect())
+    assert got == [
+        (a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b]))
+        for a, b in itertools.combinations(sets, 2)
+        if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]) - 1e-9
+    ]
+
+
 def test_connected_components_equal_union_find(spark):
     rng = random.Random(3)
     nodes = [f"n{i:03d}" for i in range(120)]
