@@ -7,8 +7,8 @@
   line item) pairs have Jaccard similarity of at least 0.9, chained
   transitively, as peer sets for comparison.
 
-Both find their links with exact signature joins (deletion variants, token
-prefixes) instead of comparing every pair, and group with distributed
+Both find their links with exact signature joins (deletion variants, segments
+of sets) instead of comparing every pair, and group with distributed
 connected components.
 """
 
@@ -64,7 +64,12 @@ def peer_groups(facts: DataFrame, threshold: float = 0.9) -> DataFrame:
     # One row per company and item, far fewer than facts and read by every later step.
     items = items.checkpoint()
     sizes = items.groupBy("ticker").agg(F.count("*").alias("n_items"))
-    links = jaccard_pairs(items, "ticker", "item", threshold)
+    # Companies with the same items are linked to the first of them, which alone is compared with others.
+    same = items.groupBy("ticker").agg(F.sha2(F.to_json(F.array_sort(F.collect_list("item"))), 256).alias("items"))
+    copies = same.join(same.groupBy("items").agg(F.min("ticker").alias("first")), "items").select(F.col("first").alias("a"), F.col("ticker").alias("b"))
+    copies = copies.checkpoint()
+    firsts = items.join(copies.where("a = b").select(F.col("a").alias("ticker")), "ticker", "left_semi")
+    links = jaccard_pairs(firsts, "ticker", "item", threshold).select("a", "b").unionByName(copies.where("a <> b"))
     groups = group_members(sizes.select(F.col("ticker").alias("node")), links)
     return sizes.join(groups, sizes["ticker"] == groups["node"]).select(
         "ticker", F.col("component").alias("group_id"), "group_size", "n_items"

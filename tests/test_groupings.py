@@ -8,6 +8,7 @@ import re
 from helpers import as_multiset, data, duck
 from test_operators import levenshtein
 
+from ledgerlens.operators.similarity import jaccard_pairs
 from ledgerlens.plans import peers, reports
 
 
@@ -62,6 +63,22 @@ def test_peer_groups_equal_brute_force(spark):
     assert as_multiset(peers.peer_company_groups(spark, base).collect()) == as_multiset(expected)
 
 
+def test_only_one_of_the_companies_with_the_same_items_is_compared(spark, monkeypatch):
+    rows = [(f"T{t:02d}", "income", f"Item {i}") for t in range(20) for i in range(10 if t < 15 else 11 if t < 18 else 5)]
+    compared = []
+
+    def pairs(items, *args):
+        compared.extend(sorted(r[0] for r in items.select("ticker").distinct().collect()))
+        return jaccard_pairs(items, *args)
+
+    monkeypatch.setattr(peers, "jaccard_pairs", pairs)
+    groups = peers.peer_groups(spark.createDataFrame(rows, "ticker string, statement_type string, line_item string")).collect()
+    assert compared == ["T00", "T15", "T18"]
+    assert {(r.ticker, r.group_id, r.group_size) for r in groups} == {
+        (f"T{t:02d}", "T00" if t < 18 else "T18", 18 if t < 18 else 2) for t in range(20)
+    }
+
+
 def test_previews_are_distinct_view_rows(spark):
     base = data("odd")
     view = as_multiset(reports.financials(spark, base).collect())
