@@ -2,11 +2,13 @@
 
 Both joins generate candidate pairs from shared signatures and then verify
 each candidate exactly, so every true pair is found and no false pair is kept.
+A signature covers nearly all of a string or a good part of a set, so what many
+of them have in common, such as a long prefix or a frequent token, makes no
+candidates by itself.
 
-* Edit distance: cut each string into ``k + 1`` segments; a string within
-  ``k`` edits keeps one segment intact near the same position (pigeonhole).
-  Joining segments with position-shifted substrings finds every such pair;
-  ``levenshtein`` with a threshold then verifies it.
+* Edit distance: two strings within ``k`` edits become equal when at most
+  ``k`` characters are deleted from each. Strings are joined on hashes of what
+  is left after such deletions; ``levenshtein`` with a threshold then verifies.
 * Jaccard: the similarity bounds how many tokens only one of two sets has.
   With tokens dealt by hash to more segments than that, linked sets agree on a
   whole segment (pigeonhole). Sets are joined on their segments.
@@ -14,73 +16,80 @@ each candidate exactly, so every true pair is found and no false pair is kept.
 
 from __future__ import annotations
 
+from functools import lru_cache
+from itertools import combinations
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.session import checkpoint_root
 
-
-def _segment_len(length: str, i: str, parts: int) -> str:
-    """SQL: length of segment ``i`` when a string of ``length`` is cut into ``parts``."""
-    return f"(({length}) div {parts} + IF({i} >= {parts} - (({length}) % {parts}), 1, 0))"
-
-
-def _segment_start(length: str, i: str, parts: int) -> str:
-    """SQL: 0-based start of segment ``i`` (shorter segments come first)."""
-    return f"({i} * (({length}) div {parts}) + greatest(0, {i} - ({parts} - (({length}) % {parts}))))"
+#: An odd number and its inverse modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
+UNBASE = pow(BASE, -1, 1 << 64)
+#: Strings whose hashes one task makes.
+HASHED_PER_TASK = 2000
+
+
+@lru_cache(maxsize=512)
+def _kept_runs(length: int, deleted: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs left after each way to delete ``deleted`` of ``length`` characters."""
+    ways = list(combinations(range(length), deleted))
+    places = np.array(ways, np.int32).reshape(len(ways), deleted)
+    edge = np.zeros((len(places), 1), np.int32)
+    return np.hstack([edge, places + 1]), np.hstack([places, edge + length])
+
+
+def deletion_hashes(text: str, most: int) -> np.ndarray:
+    """Hashes of all strings that ``text`` becomes when at most ``most`` characters are deleted."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
+    codes = (codes * np.uint64(BASE)) ^ (codes * np.uint64(BASE) >> np.uint64(29))
+    powers = np.cumprod(np.full(len(codes), BASE, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers, dtype=np.uint64)])
+    found = []
+    for deleted in range(min(most, len(codes)) + 1):
+        starts, ends = _kept_runs(len(codes), deleted)
+        # Characters after a deletion move one place to the left.
+        shifts = np.array([pow(UNBASE, i, 1 << 64) for i in range(deleted + 1)], np.uint64)
+        found.append(((sums[ends] - sums[starts]) * shifts).sum(axis=1, dtype=np.uint64))
+    return np.unique(np.concatenate(found)).view(np.int64)
 
 
 def edit_distance_pairs(strings: DataFrame, column: str, max_distance: int = 2) -> DataFrame:
     """Pairs ``(a, b)``, ``a < b``, of distinct strings within ``max_distance`` edits.
 
-    Each string ``a`` is cut into ``max_distance + 1`` segments; with at most
-    ``max_distance`` edits one segment survives intact in ``b``, shifted by
-    at most ``max_distance`` positions, and ``b`` is at most that much
-    longer or shorter. So ``a``'s segments are joined with the substrings of
-    ``b`` at those shifted positions, for every length ``a`` may have; each
-    string yields a constant number of signatures. Strings shorter than
-    ``max_distance + 1`` characters cannot be cut and are left out; callers
-    filter to a minimum length at least that large.
+    A string of ``n`` characters yields about ``n ** k / k!`` hashes for ``k``
+    edits, which suits labels but not long texts. The work grows with the
+    number of strings and of pairs that are alike.
     """
     k = int(max_distance)
-    parts = k + 1
+    checkpoint_root(strings.sparkSession)
     words = strings.select(F.col(column).alias("w")).where(F.col("w").isNotNull()).distinct()
-    words = words.withColumn("n", F.char_length("w")).where(F.col("n") >= k + 1)
-    seg_len = _segment_len("n", "i", parts)
-    seg_start = _segment_start("n", "i", parts)
-    own = words.where(F.col("n") >= parts).select(
-        F.col("w").alias("a"),
-        F.col("n").alias("len_a"),
-        F.explode(
-            F.expr(
-                f"transform(sequence(0, {parts - 1}), i -> named_struct('i', i, "
-                f"'txt', substring(w, {seg_start} + 1, {seg_len})))"
-            )
-        ).alias("s"),
-    ).select("a", "len_a", "s.i", "s.txt")
-    # Substrings of b where a segment of a string of length m could sit.
-    m_len = _segment_len("m", "i", parts)
-    m_start = _segment_start("m", "i", parts)
-    probes = words.select(
-        F.col("w").alias("b"),
-        F.explode(
-            F.expr(
-                f"flatten(transform(sequence(greatest(n - {k}, {parts}), n + {k}), m -> "
-                f"flatten(transform(sequence(0, {parts - 1}), i -> "
-                f"transform(filter(sequence({m_start} - {k}, {m_start} + {k}), "
-                f"q -> q >= 0 AND q + {m_len} <= n), "
-                f"q -> named_struct('len_a', m, 'i', i, 'txt', substring(w, q + 1, {m_len})))))))"
-            )
-        ).alias("p"),
-    ).select("b", "p.len_a", "p.i", "p.txt")
+    # Numbers stand for the strings in the join; they must not change when a task runs again.
+    words = words.withColumn("id", F.monotonically_increasing_id()).checkpoint()
+
+    @F.pandas_udf("array<bigint>")
+    def hashes(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: deletion_hashes(text, k))
+
+    tasks = 1 + words.count() // HASHED_PER_TASK
+    keys = words.repartition(tasks, "id").select("id", F.explode(hashes("w")).alias("key"))
     candidates = (
-        own.join(probes, ["len_a", "i", "txt"])
-        .where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        keys.select("key", F.col("id").alias("id_a"))
+        # Spark takes the many hashes for as small as their strings, and would send them all to the driver.
+        .join(keys.select("key", F.col("id").alias("id_b")).hint("merge"), "key")
+        .where("id_a < id_b")
+        .select("id_a", "id_b")
         .distinct()
     )
+    pairs = candidates.join(words.select(F.col("id").alias("id_a"), F.col("w").alias("x")), "id_a").join(
+        words.select(F.col("id").alias("id_b"), F.col("w").alias("y")), "id_b"
+    )
+    pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
     distance = F.levenshtein("a", "b", k)
-    return candidates.withColumn("distance", distance).where((F.col("distance") >= 0) & (F.col("distance") <= k))
+    return pairs.withColumn("distance", distance).where((F.col("distance") >= 0) & (F.col("distance") <= k))
 
 
 def jaccard_pairs(memberships: DataFrame, entity: str, token: str, threshold: float) -> DataFrame:
@@ -116,7 +125,7 @@ def jaccard_pairs(memberships: DataFrame, entity: str, token: str, threshold: fl
     union = F.col("small.n") + F.col("large.n") - common
     # Compare in integers: common >= threshold * union, without float error.
     links = small.join(
-        large,
+        large.hint("merge"),
         (F.col("small.parts") == F.col("large.parts"))
         & (F.col("small.i") == F.col("large.i"))
         & (F.col("small.signature") == F.col("large.signature"))

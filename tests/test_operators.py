@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.ranking import global_rank
-from ledgerlens.operators.similarity import edit_distance_pairs, jaccard_pairs
+from ledgerlens.operators.similarity import deletion_hashes, edit_distance_pairs, jaccard_pairs
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -84,6 +84,13 @@ def test_jaccard_pairs_of_frequent_tokens(spark, threshold):
     ]
 
 
+def test_a_long_common_part_makes_no_candidates():
+    label = "segment capital expenditure of unit "
+    hashes = [set(deletion_hashes(label + x, 2)) for x in ("0417", "0471", "9352")]
+    assert hashes[0] & hashes[1]
+    assert not hashes[0] & hashes[2]
+
+
 def test_connected_components_equal_union_find(spark):
     rng = random.Random(3)
     nodes = [f"n{i:03d}" for i in range(120)]
