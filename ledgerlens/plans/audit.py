@@ -20,6 +20,9 @@ from ledgerlens.session import checkpoint_root
 from ledgerlens.schemas import STATEMENT_TYPES
 from ledgerlens.sources.tables import FinTables
 
+#: Companies that one task writes into lists of missing ones.
+LISTED_PER_TASK = 20_000_000
+
 
 def typed_rows(raw: DataFrame) -> DataFrame:
     """Raw rows with the statement type their file implies."""
@@ -155,7 +158,7 @@ def core_term_search(spark: SparkSession, base_dir: str) -> DataFrame:
     terms = t.audit_terms.select("term").where(F.col("term").isNotNull()).distinct()
     held = holders(counts)
     items = held.select("statement_type", "line_item").distinct()
-    matches = term_matches(items, terms).select("statement_type", "term", "line_item")
+    matches = term_matches(items, terms).select("statement_type", "term", "line_item").checkpoint()
     # One sorted list of companies per file, from which the holders of each match are taken away.
     companies = counts.select("statement_type", "ticker").distinct().groupBy("statement_type").agg(
         F.array_sort(F.collect_list("ticker")).alias("companies")
@@ -164,13 +167,20 @@ def core_term_search(spark: SparkSession, base_dir: str) -> DataFrame:
     holding = held.join(matched, ["statement_type", "line_item"]).groupBy("statement_type", "line_item").agg(
         F.collect_list("ticker").alias("holding")
     )
-    missing = F.array_except("companies", "holding")
-    found = matches.join(holding, ["statement_type", "line_item"]).join(companies, "statement_type").select(
-        "statement_type",
-        "term",
-        "line_item",
-        missing.alias("missing_tickers"),
-        F.when(F.size(missing) == 0, F.lit("ALL")).otherwise(F.lit("MISSING")).alias("status"),
+    # The lists of missing companies are far larger than what they are made from, so their number and length decide the number of tasks.
+    n_lists, longest = matches.count(), companies.agg(F.max(F.size("companies"))).first()[0] or 0
+    tasks = 1 + n_lists * longest // LISTED_PER_TASK
+    found = (
+        matches.join(holding, ["statement_type", "line_item"])
+        .repartition(tasks, "statement_type", "term", "line_item")
+        .join(F.broadcast(companies), "statement_type")  # a row per file
+        .select(
+            "statement_type",
+            "term",
+            "line_item",
+            F.array_except("companies", "holding").alias("missing_tickers"),
+            F.when(F.size("holding") == F.size("companies"), F.lit("ALL")).otherwise(F.lit("MISSING")).alias("status"),
+        )
     )
     present = counts.select("statement_type").where(F.col("statement_type").isNotNull()).distinct()
     grid = terms.withColumn("statement_type", F.explode(F.array(*[F.lit(s) for s in STATEMENT_TYPES])))

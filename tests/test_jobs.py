@@ -182,3 +182,18 @@ def test_terms_match_labels_that_grow_in_lower_case(spark):
     terms = spark.createDataFrame([("total revenue",), ("total",)], "term string")
     got = {(r["line_item"], r["term"]) for r in term_matches(items, terms).collect()}
     assert got == {("İİ total revenue", "total revenue"), ("İİ total revenue", "total"), ("Total", "total")}
+
+
+def test_lists_of_missing_companies_are_dealt_to_several_tasks(spark, scratch, monkeypatch):
+    from ledgerlens.plans import audit
+    from ledgerlens.schemas import RAW_ROW
+
+    rows = [(f"Net Income {i}", "2024-12-31", 1.0, f"T{i}.JK", f"T{i}", "cashflow_raw.csv", None) for i in range(30)]
+    spark.createDataFrame(rows, RAW_ROW).write.parquet(f"{scratch}/raw_statement_rows.parquet")
+    spark.createDataFrame([("net income",)], "term string").write.parquet(f"{scratch}/audit_terms.parquet")
+    monkeypatch.setattr(audit, "LISTED_PER_TASK", 100)
+    found = audit.core_term_search(spark, scratch)
+    used = found.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in used) == 30 and len(used) > 4
+    companies = sorted(r[3] for r in rows)
+    assert {r.line_item: r.missing_tickers for r in found.collect()} == {r[0]: [c for c in companies if c != r[3]] for r in rows}
