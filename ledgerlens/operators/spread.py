@@ -20,3 +20,14 @@ def spread_join(facts: DataFrame, dimension: DataFrame, key: str, by: list[str],
     parts = dimension.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     part = F.pmod(F.xxhash64(*by), F.lit(PARTS)).cast("int")
     return facts.withColumn("_part", part).join(parts, [key, "_part"], how).drop("_part")
+
+
+#: Rows of a lookup table that each task can hold.
+HELD_ROWS = 500_000
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, by: list[str], how: str = "left") -> DataFrame:
+    """The rows of ``spread_join``; facts are not moved if ``lookup``, which is counted for that, fits into each task."""
+    if lookup.limit(HELD_ROWS + 1).count() <= HELD_ROWS:
+        return facts.join(F.broadcast(lookup), key, how)
+    return spread_join(facts, lookup, key, by, how)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import is_infinite, is_missing_value, normalize_label, statement_type_of, strict_date
 from ledgerlens.operators.ids import fresh_ids
-from ledgerlens.operators.spread import spread_join
+from ledgerlens.operators.spread import lookup_join
 from ledgerlens.plans.loading import facts_from_stats, key_stats, quarantined, tag_raw_rows
 from ledgerlens.schemas import FACT_KEY, FACT_VALUE
 from ledgerlens.session import work_dir
@@ -100,9 +100,9 @@ def relabelled(raw: DataFrame, labels: DataFrame) -> DataFrame:
     """Raw rows under their standard labels, with the original one as ``raw_label``."""
     changed = labels.where("standard_label <> line_item").select(F.struct(*LABEL).alias("label"), "standard_label")
     typed = raw.withColumn("label", F.struct(statement_type_of("source_file").alias("statement_type"), "line_item"))
-    # A common label's rows are dealt out to several tasks.
+    # A common label's rows are never gathered in one task.
     return (
-        spread_join(typed, changed, "label", ["ticker", "period"], "left")
+        lookup_join(typed, changed, "label", ["ticker", "period"], "left")
         .withColumns({"raw_label": F.col("line_item"), "line_item": F.coalesce("standard_label", "line_item")})
         .drop("label", "standard_label")
     )

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import is_infinite, is_missing_value, statement_type_of, strict_date
 from ledgerlens.operators.ids import fresh_ids
-from ledgerlens.operators.spread import spread_join
+from ledgerlens.operators.spread import lookup_join
 from ledgerlens.schemas import (
     FACT_KEY,
     FACT_VALUE,
@@ -55,7 +55,7 @@ def tag_raw_rows(raw: DataFrame, company_list: DataFrame) -> DataFrame:
         "period_date", strict_date("period")
     )
     known = company_list.select("ticker", F.lit(True).alias("_known")).distinct()
-    flagged = spread_join(typed, known, "ticker", ["line_item", "period"], "left")
+    flagged = lookup_join(typed, known, "ticker", ["line_item", "period"], "left")
     reason = (
         F.when(is_missing_value("value"), F.lit("missing"))
         .when(

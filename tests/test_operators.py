@@ -12,6 +12,8 @@ from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.ranking import global_rank
 from ledgerlens.operators.similarity import deletion_hashes, edit_distance_pairs, jaccard_pairs
 
+from ledgerlens.operators.spread import lookup_join
+
 
 def levenshtein(a: str, b: str) -> int:
     prev = list(range(len(b) + 1))
@@ -128,3 +130,12 @@ def test_global_rank_equals_full_sort_with_ties_and_nulls(spark):
     ascending = global_rank(df, "total", [F.asc_nulls_first("total"), F.asc("ticker")], descending=False, n_ranges=5)
     order = sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0.0, r[0]))
     assert {r["ticker"]: r["rank"] for r in ascending.collect()} == {t: i + 1 for i, (t, _) in enumerate(order)}
+
+
+@pytest.mark.parametrize("held", [500_000, 1])
+def test_lookup_join_moves_facts_only_for_a_large_lookup(spark, monkeypatch, held):
+    monkeypatch.setattr("ledgerlens.operators.spread.HELD_ROWS", held)
+    facts = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3)], "k string, n int")
+    joined = lookup_join(facts, spark.createDataFrame([("a", True), ("c", True)], "k string, known boolean"), "k", ["n"])
+    assert sorted(map(tuple, joined.collect()), key=repr) == sorted([("a", 1, True), ("a", 1, True), ("b", 2, None), (None, 3, None)], key=repr)
+    assert ("_part" in joined._jdf.queryExecution().toString()) == (held == 1)
