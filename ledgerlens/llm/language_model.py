@@ -35,9 +35,7 @@ from ledgerlens.llm.text_hashes import Words, positions, scramble, word_batches
 
 #: Most words of a context.
 DEPTH = 2
-#: Word sequences seen less often than the square root of the number of training words, divided by
-#: this, are no part of a state. So the tree grows with the corpus, but slower than its chance repetitions.
-ROOT_SHARE = 600
+#: Word sequences seen less often are no part of a state, however large the corpus is.
 LEAST_COUNT = 8
 #: Taken off each count in a state, for words not seen there.
 DISCOUNT = 0.5
@@ -186,14 +184,13 @@ def longer_states(shorter: DataFrame, counts: DataFrame, least_gain: float) -> t
 
 
 def fit_suffix_tree(
-    docs: DataFrame, text: str = "text", depth: int = DEPTH, least_count: int | None = None, least_gain: float = LEAST_GAIN
+    docs: DataFrame, text: str = "text", depth: int = DEPTH, least_count: int = LEAST_COUNT, least_gain: float = LEAST_GAIN
 ) -> SuffixTree:
     """A suffix tree of all texts of ``docs``. Words lie between ASCII white space, A-Z count as a-z, null texts as empty."""
     docs = docs.select(F.col(text).alias("text"))
     words = stored(count_sequences(docs, 1, None).select(F.col("shorter").alias("key"), "n"), "language-model-words")
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     tree = SuffixTree(words, totals.n, totals.v, depth)
-    least_count = least_count or max(LEAST_COUNT, round(tree.train_tokens**0.5 / ROOT_SHARE))
     known = words.select("key", F.log10((F.col("n") + 0.5) / 0.5).alias("value"), F.lit(True).alias("is_word"), "n")
     shorter = words.where(F.col("n") >= least_count).withColumn("p", (F.col("n") + 0.5) / F.lit(tree.train_tokens + 0.5 * (tree.vocabulary + 1)))
     for size in range(2, depth + 2):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import random
 import re
 from collections import Counter, defaultdict
@@ -11,7 +12,7 @@ import pytest
 from helpers import data
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.language_model import DISCOUNT, fit_suffix_tree, score_texts
+from ledgerlens.llm.language_model import DISCOUNT, LEAST_COUNT, fit_suffix_tree, score_texts
 
 
 def tokens(text: str | None) -> tuple[str, ...]:
@@ -75,6 +76,10 @@ def test_scores_equal_a_plain_tree(documents, shared_part):
     assert all(sum(plain.p(context, w) for w in [*plain.words, "never"]) == pytest.approx(1) for context in plain.states)
 
 
+def test_the_least_count_is_the_same_for_every_corpus():
+    assert inspect.signature(fit_suffix_tree).parameters["least_count"].default == LEAST_COUNT
+
+
 def test_no_training_texts(documents):
     docs = documents(["one two", None])
     tree = fit_suffix_tree(docs.where("false"))
