@@ -11,17 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.session import checkpoint_root
-
 BUCKETS = 4096
 
 
 def fresh_ids(rows: DataFrame, stored: DataFrame | int | None, key: list[str]) -> DataFrame:
-    """``rows`` with a unique BIGINT ``id`` above every id in ``stored``, a table or its largest id; ``key`` must be unique in ``rows``."""
+    """``rows`` with a unique BIGINT ``id`` above every id in ``stored``, a table or its largest id.
+
+    ``key`` must be unique in ``rows``, which are read twice, to count and to number them: pass stored rows.
+    """
     top = (stored.agg(F.max("id")).first()[0] if isinstance(stored, DataFrame) else stored) or 0
-    checkpoint_root(rows.sparkSession)
-    # Counted and numbered from one computation.
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(BUCKETS))).checkpoint()
+    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(BUCKETS)))
     counts = rows.groupBy("_bucket").agg(F.count("*").alias("_n"))
     earlier = F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")
     offsets = F.broadcast(counts.select("_bucket", earlier.alias("_earlier")))  # one row per bucket

@@ -24,6 +24,8 @@ def spread_join(facts: DataFrame, dimension: DataFrame, key: str, by: list[str],
 
 #: Rows of a lookup table that each task can hold.
 HELD_ROWS = 500_000
+#: Bits that tell every task which keys may be among those looked for.
+FILTER_BITS = 1 << 25
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, by: list[str], how: str = "left") -> DataFrame:
@@ -31,3 +33,16 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, by: list[str], ho
     if lookup.limit(HELD_ROWS + 1).count() <= HELD_ROWS:
         return facts.join(F.broadcast(lookup), key, how)
     return spread_join(facts, lookup, key, by, how)
+
+
+def few_of_keys(rows: DataFrame, keys: DataFrame, key: list[str]) -> DataFrame:
+    """The ``rows`` whose columns ``key`` are in ``keys``, a table of only these columns without repeats.
+
+    For keys that few rows have. Most others are dropped by a bit map of fixed size before any row is moved.
+    """
+    place = F.pmod(F.xxhash64(*key), F.lit(FILTER_BITS)).cast("int")
+    word, bit = F.shiftright(place, 6), place.bitwiseAND(63)
+    bits = keys.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    possible = rows.withColumn("_word", word).join(F.broadcast(bits), "_word").where(F.getbit("_bits", bit) == 1)
+    # Spark would move a semi join before the bit map.
+    return possible.drop("_word", "_bits").join(keys, key)

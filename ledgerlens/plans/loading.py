@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import is_infinite, is_missing_value, statement_type_of, strict_date
 from ledgerlens.operators.ids import fresh_ids
-from ledgerlens.operators.spread import lookup_join
+from ledgerlens.operators.spread import few_of_keys, lookup_join
 from ledgerlens.schemas import (
     FACT_KEY,
     FACT_VALUE,
@@ -107,14 +107,9 @@ def quarantined_rows(raw: DataFrame, company_list: DataFrame) -> DataFrame:
 def quarantined(tagged: DataFrame, stats: DataFrame, *more: str) -> DataFrame:
     """The rows of ``tagged`` that break a rule, with its columns ``more``; ``stats`` are its ``key_stats``."""
     early = tagged.where(F.col("reason").isNotNull() & (F.col("reason") != "missing"))
-    conflicts = stats.where(F.col("vmin") != F.col("vmax")).select(
-        "ticker", "statement_type", "line_item", "period_date"
-    )
-    late = (
-        tagged.where(F.col("reason").isNull())
-        .join(conflicts, ["ticker", "statement_type", "line_item", "period_date"], "left_semi")
-        .withColumn("reason", F.lit("key_conflict"))
-    )
+    key = ["ticker", "statement_type", "line_item", "period_date"]
+    conflicts = stats.where(F.col("vmin") != F.col("vmax")).select(*key)
+    late = few_of_keys(tagged.where(F.col("reason").isNull()), conflicts, key).withColumn("reason", F.lit("key_conflict"))
     return early.unionByName(late).select(*RAW_COLUMNS, *more, "reason")
 
 
@@ -258,8 +253,9 @@ def load_core_metrics(spark: SparkSession, base_dir: str, root: str | None = Non
 
 @dataclass
 class FactLoad:
-    """What a fact load produced: facts, quarantined rows, accounting and versions written."""
+    """What a fact load produced: all raw rows with their type and reason, facts, quarantined rows, accounting and versions written."""
 
+    tagged: DataFrame
     facts: DataFrame
     quarantine: DataFrame
     accounting: DataFrame
@@ -296,7 +292,7 @@ def load_facts_job(
     q_version, _ = commit_version(quarantine, quarantine_table, append=True)
     stamped = fresh_ids(facts, top, FACT_KEY).withColumn("loaded_at", F.current_timestamp())
     f_version = write_facts(stamped, fact_table, append=True)
-    return FactLoad(facts, quarantine, stored_once(accounted(tagged, stats), "load-accounting"), f_version, q_version)
+    return FactLoad(tagged, facts, quarantine, stored_once(accounted(tagged, stats), "load-accounting"), f_version, q_version)
 
 
 # Jobs of this module that take (spark, tables folder) and return a DataFrame.

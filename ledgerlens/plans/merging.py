@@ -22,7 +22,7 @@ from ledgerlens.operators.view import core_facts
 from ledgerlens.plans.extract import extract_rows
 from ledgerlens.plans.loading import tag_raw_rows
 from ledgerlens.schemas import FACT_KEY, FACT_VALUE
-from ledgerlens.session import checkpoint_root, work_dir
+from ledgerlens.session import work_dir
 from ledgerlens.sources.facts import largest_id, read_facts, write_facts
 from ledgerlens.sources.intermediate import stored as stored_once
 from ledgerlens.sources.tables import FinTables
@@ -136,7 +136,6 @@ def merge_restatements(raw: DataFrame, company_list: DataFrame, stored: DataFram
 
     ``loaded_at`` is NULL where the figure is new or restated.
     """
-    checkpoint_root(raw.sparkSession)
     both = beside_latest(stored, raw, company_list)
     changed = F.col("raw_value").isNotNull() & ~F.col("raw_value").eqNullSafe(F.col("stored_value"))
     origin = F.when(F.col("id").isNull(), "new").when(changed, "updated").otherwise("stored")
@@ -146,7 +145,8 @@ def merge_restatements(raw: DataFrame, company_list: DataFrame, stored: DataFram
         F.coalesce("raw_value", "stored_value").alias("value"),
         origin.alias("origin"),
         F.when(~changed, F.col("loaded_at")).alias("loaded_at"),
-    ).checkpoint()
+    )
+    merged = stored_once(merged, "merged-facts")
     added = fresh_ids(merged.where("id IS NULL").drop("id"), stored, FACT_KEY)
     return merged.where("id IS NOT NULL").unionByName(added)
 

@@ -16,7 +16,6 @@ from ledgerlens.plans.audit import coverage_counts, file_summary
 from ledgerlens.plans.loading import load_facts_job
 from ledgerlens.schemas import STATEMENT_FILES
 from ledgerlens.sources.csv_files import find_statement_csv
-from ledgerlens.sources.intermediate import stored
 
 
 def load_statement_folder(spark: SparkSession, folder: str, company_list: DataFrame, fact_table: str, quarantine_table: str) -> DataFrame:
@@ -32,13 +31,13 @@ def load_statement_folder(spark: SparkSession, folder: str, company_list: DataFr
     present = [rows.withColumn("source_file", F.lit(name)) for name, rows in found.items() if rows is not None]
     if not present:
         raise FileNotFoundError(f"none of {', '.join(STATEMENT_FILES)} in {folder}")
-    # Text files are parsed once, for both the audit and the load.
-    raw = stored(reduce(DataFrame.unionByName, present).withColumn("extracted_at", F.lit(None).cast("timestamp")), "statement-files")
+    raw = reduce(DataFrame.unionByName, present).withColumn("extracted_at", F.lit(None).cast("timestamp"))
     load = load_facts_job(raw, company_list, fact_table, quarantine_table)
+    # The audit reads the rows that the load has stored, so text files are parsed once.
     files = spark.createDataFrame(
         [(name, kind, "skipped" if found[name] is None else "loaded") for name, kind in STATEMENT_FILES.items()],
         "source_file string, statement_type string, status string",
     )
     counts = ("n_rows", "n_companies", "shared_items", "partial_items", "dropped_missing", "quarantined", "loaded")
-    measured = files.join(file_summary(coverage_counts(raw)), "statement_type", "left").join(load.accounting, "statement_type", "left")
+    measured = files.join(file_summary(coverage_counts(load.tagged)), "statement_type", "left").join(load.accounting, "statement_type", "left")
     return measured.select("source_file", "status", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts))

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import itertools
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.components import connected_components
+from ledgerlens.operators.ids import fresh_ids
 from ledgerlens.operators.ranking import global_rank
 from ledgerlens.operators.similarity import deletion_hashes, edit_distance_pairs, jaccard_pairs
-
-from ledgerlens.operators.spread import lookup_join
+from ledgerlens.operators.spread import few_of_keys, lookup_join
+from ledgerlens.session import checkpoint_root
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -139,3 +141,20 @@ def test_lookup_join_moves_facts_only_for_a_large_lookup(spark, monkeypatch, hel
     joined = lookup_join(facts, spark.createDataFrame([("a", True), ("c", True)], "k string, known boolean"), "k", ["n"])
     assert sorted(map(tuple, joined.collect()), key=repr) == sorted([("a", 1, True), ("a", 1, True), ("b", 2, None), (None, 3, None)], key=repr)
     assert ("_part" in joined._jdf.queryExecution().toString()) == (held == 1)
+
+
+def test_rows_with_rare_keys_are_found_before_others_move(spark):
+    rows = spark.range(2000).selectExpr("CASE WHEN id % 50 > 0 THEN id % 500 END AS k", "cast(id % 3 AS string) AS kind", "id")
+    keys = spark.createDataFrame([(7, "1"), (8, "0"), (600, "0"), (None, "1")], "k long, kind string")
+    found = few_of_keys(rows, keys, ["k", "kind"])
+    assert sorted(r.id for r in found.collect()) == [i for i in range(2000) if i % 50 and (i % 500, i % 3) in ((7, 1), (8, 0))]
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert len(joins) == 2 and "getbit" in joins[1]
+
+
+def test_numbering_rows_stores_no_copy_of_them(spark):
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.rglob("*"))
+    rows = fresh_ids(spark.range(5).selectExpr("id AS k"), 10, ["k"])
+    assert sorted(r.id for r in rows.collect()) == [11, 12, 13, 14, 15]
+    assert set(root.rglob("*")) == before
