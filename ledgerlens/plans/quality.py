@@ -52,8 +52,8 @@ def raw_quality_summary(spark: SparkSession, base_dir: str, late_days: int = 30)
         raw.where(F.col("ticker").isNotNull() & F.col("line_item").isNotNull() & F.col("period").isNotNull())
         .where(finite)
         .groupBy("source_file", "ticker", "line_item", "period")
-        .agg(F.countDistinct("value").alias("n_values"))
-        .where(F.col("n_values") >= 2)
+        .agg(F.min("value").alias("vmin"), F.max("value").alias("vmax"))
+        .where(F.col("vmin") != F.col("vmax"))
         .groupBy("source_file")
         .agg(F.count("*").alias("restated_keys"))
     )
