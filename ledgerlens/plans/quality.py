@@ -247,8 +247,9 @@ def restated_value_history(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("extracted_at").alias("last_extracted"),
         F.count("*").alias("n_rows"),
     )
-    restated = per_value.groupBy(*key).agg(F.count("*").alias("n_values")).where(F.col("n_values") >= 2)
-    return per_value.join(restated, key)
+    return per_value.withColumn("n_values", F.count("*").over(Window.partitionBy(*key))).where(F.col("n_values") >= 2).select(
+        *key, "value", "first_extracted", "last_extracted", "n_rows", "n_values"
+    )
 
 
 def core_metric_coverage(spark: SparkSession, base_dir: str) -> DataFrame:

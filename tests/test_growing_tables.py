@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.plans import quality
 from ledgerlens.plans.companies import add_companies, build_companies_table
 from ledgerlens.plans.loading import load_facts_job
 from ledgerlens.plans.statement_files import load_statement_folder
@@ -104,3 +106,17 @@ def test_statement_files_are_loaded_without_an_absent_one(spark, configured, scr
     result = {r.source_file: tuple(r)[1:] for r in load_statement_folder(spark, f"{scratch}/files", configured, *tables).collect()}
     assert result == {INCOME: ("loaded", 4, 2, 1, 2, 1, 1, 2), BALANCE: ("skipped", *[0] * 7), CASH: ("loaded", *[0] * 7)}
     assert {f.ticker: f.value for f in read_facts(spark, tables[0]).collect()} == {"A.JK": 1, "B.JK": 2}
+
+
+def test_restated_values_are_counted_in_one_pass(spark, raw, scratch):
+    """Raw rows are read once for the history, and one exchange by fact key finds the restated keys of the summary."""
+    day = "2024-12-31"
+    rows = [("Cash", day, v, "A.JK", BALANCE) for v in (1.0, 2.0, 2.0)] + [("Debt", day, v, "A.JK", BALANCE) for v in (0.0, -0.0, None)]
+    raw(*rows).write.parquet(f"{scratch}/raw_statement_rows.parquet")
+    history, summary = quality.restated_value_history(spark, scratch), quality.raw_quality_summary(spark, scratch)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (history, summary)]
+    assert sorted((r.line_item, r.value, r.n_rows, r.n_values) for r in history.collect()) == [("Cash", 1.0, 1, 2), ("Cash", 2.0, 2, 2)]
+    assert [r.restated_keys for r in summary.collect()] == [1]
+    assert plans[0].count("FileScan parquet") == 1
+    exchanges = re.findall(r"hashpartitioning\(source_file#\d+, ticker#\d+, line_item#\d+, period#\d+, (\w+)", plans[1])
+    assert len(exchanges) == 1 and exchanges[0] != "value"
