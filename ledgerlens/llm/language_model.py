@@ -19,17 +19,17 @@ entry.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
+from ledgerlens.llm.packed_rows import pack, unpack
 from ledgerlens.llm.storage import stored
 from ledgerlens.llm.text_hashes import Words, positions, scramble, word_batches
 
@@ -46,8 +46,8 @@ LEAST_GAIN = 3.0
 SHARED_PART = 1 << 19
 #: The bit map has 64 times as many bits.
 MAP_WORDS = 1 << 20
-#: Sequences that a task gathers before it counts them.
-COUNTED_AT_ONCE = 1 << 21
+#: Sequences that a task gathers before it counts them or looks them up.
+GATHERED = 1 << 21
 #: Hash of the end of a text, which counts as a word.
 END = np.uint64(0x2545F4914F6CDD1D)
 
@@ -105,53 +105,85 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (own >> (keys >> np.uint64(58))) & (own >> (keys >> np.uint64(52) & np.uint64(63))) & np.uint64(1) == 1
 
 
-def count_sequences(docs: DataFrame, size: int, frequent: Broadcast | None) -> DataFrame:
-    """``context, shorter, n``: how often each sequence of ``size`` words occurs, without its last and without its first word.
+def count_words(docs: DataFrame) -> DataFrame:
+    """``key, n``: how often each word occurs."""
 
-    Only sequences of which both parts may be ``frequent`` count. Single words have no context.
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in gathered(with_ends(words)[0][None] for batch in batches for _, words in word_batches(batch, lower=True)):
+            keys, n = np.unique(held[0], return_counts=True)
+            yield pa.record_batch({"key": pa.array(keys.view(np.int64)), "n": pa.array(n)})
+
+    return docs.mapInArrow(partial, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The columns of all ``arrays``, joined to arrays of little more than ``GATHERED`` columns."""
+    held, n_held = [], 0
+    for array in arrays:
+        held.append(array)
+        n_held += array.shape[1]
+        if n_held > GATHERED:
+            yield np.concatenate(held, axis=1)
+            held, n_held = [], 0
+    if n_held:
+        yield np.concatenate(held, axis=1)
+
+
+def count_sequences(docs: DataFrame, size: int, frequent: Broadcast, least_count: int, n_tokens: int) -> DataFrame:
+    """``key, context, shorter, n``: how often each sequence of ``size`` words occurs, if at least ``least_count`` times.
+
+    ``context`` is the key without its last word and ``shorter`` without its
+    first. Only sequences of which both may be ``frequent`` count. Most
+    sequences are rare, so they move packed, in parts of a few million.
     """
+    bits = max(n_tokens.bit_length() - 22, 2)
+    # Parts by both keys: the sequences of a frequent context are spread, and yet each part has few different keys.
+    columns = bits - bits // 2
+    by_context, by_shorter = np.uint64(64 - bits // 2), np.uint64(64 - columns)
+
+    def pairs_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, words in word_batches(batch, lower=True):
+            *_, (parts, begins) = sequences(*with_ends(words), size - 1)
+            # The parts of a sequence are neighbours, unless the text ends between them.
+            begins = begins[:-1][np.diff(begins) == 1]
+            known = may_hold(frequent.value, parts)
+            begins = begins[known[begins] & known[begins + 1]]
+            yield np.stack([parts[begins], parts[begins + 1]])
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_held = [], 0
-        for batch in batches:
-            for _, words in word_batches(batch, lower=True):
-                tokens, counts = with_ends(words)
-                *_, (parts, begins) = sequences(tokens, counts, max(size - 1, 1))
-                if size == 1:
-                    pairs = parts[None]
-                else:
-                    # The parts of a sequence are neighbours, unless the text ends between them.
-                    begins = begins[:-1][np.diff(begins) == 1]
-                    pairs = np.stack([parts[begins], parts[begins + 1]])
-                    known = may_hold(frequent.value, parts)
-                    pairs = pairs[:, known[begins] & known[begins + 1]]
-                held.append(pairs)
-                n_held += pairs.shape[1]
-                if n_held > COUNTED_AT_ONCE:
-                    yield counted(held)
-                    held, n_held = [], 0
-        if n_held:
-            yield counted(held)
-
-    rows = docs.mapInArrow(partial, "context long, shorter long, n long")
-    return rows.groupBy("context", "shorter").agg(F.sum("n").alias("n"))
-
-
-def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-    """Each differing column of the gathered arrays with its number; a few may stay apart."""
-    pairs = np.concatenate(held, axis=1)
-    half = np.uint64(32)
-    pairs = pairs[:, np.argsort(pairs[0] >> half << half | pairs[-1] >> half)]
-    first = np.flatnonzero(np.concatenate([[True], (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)]))
-    last = pairs[:, first].view(np.int64)
-    context = pa.array(last[0]) if len(last) > 1 else pa.nulls(len(first), pa.int64())
-    return pa.record_batch({"context": context, "shorter": pa.array(last[-1]), "n": pa.array(np.diff(first, append=pairs.shape[1]))})
-
-
-@F.pandas_udf(LongType())
-def sequence_key(context: pd.Series, shorter: pd.Series) -> pd.Series:
-    """The key of a sequence, from those of its two parts."""
-    return pd.Series(joined_keys(context.to_numpy().view(np.uint64), shorter.to_numpy().view(np.uint64)).view(np.int64))
+        for held in gathered(pairs for batch in batches for pairs in pairs_of(batch)):
+            context, shorter = held
+            # Part, context and shorter, each by its first bits; a few equal sequences may stay apart.
+            part = (context >> by_context) << np.uint64(columns) | shorter >> by_shorter
+            within = context << np.uint64(bits - columns) >> np.uint64(32 + bits) << np.uint64(32) | shorter << np.uint64(columns) >> np.uint64(32)
+            order = np.argsort(part << np.uint64(64 - bits) | within)
+            context, shorter, part = context[order], shorter[order], part[order]
+            first = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (shorter[1:] != shorter[:-1])]))
+            context, shorter, part, n = context[first], shorter[first], part[first], np.diff(first, append=len(order))
+            own, starts = np.unique(part, return_index=True)
+            rows = [
+                pack({"context": context[a:b], "shorter": shorter[a:b], "n": n[a:b]}, repeated=["context", "shorter"])
+                for a, b in pairwise([*starts, len(part)])
+            ]
+            yield pa.record_batch({"part": pa.array(own.view(np.int64)), "rows": pa.array(rows, pa.binary())})
+
+    def total(packed: pa.Table) -> pa.Table:
+        rows = pa.concat_tables(unpack(x) for x in packed["rows"])
+        found = counted(*(rows[name].to_numpy().view(np.uint64) for name in ("context", "shorter")), rows["n"].to_numpy())
+        often = found[-1] >= least_count
+        return pa.table({name: x[often].view(np.int64) for name, x in zip(("key", "context", "shorter", "n"), found, strict=True)})
+
+    rows = docs.mapInArrow(partial, "part long, rows binary")
+    return rows.groupBy("part").applyInArrow(total, "key long, context long, shorter long, n long")
+
+
+def counted(context: np.ndarray, shorter: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each different sequence once: its key, its two parts and the sum of ``n``."""
+    keys = joined_keys(context, shorter)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
+    return keys[first], context[order[first]], shorter[order[first]], np.add.reduceat(n[order], first) if len(keys) else n
 
 
 def state_key(context: str | Column) -> Column:
@@ -168,7 +200,7 @@ def longer_states(shorter: DataFrame, counts: DataFrame, least_gain: float) -> t
     own = shorter.select(F.col("key").alias("context"), F.col("n").alias("context_n"))
     before = shorter.select(F.col("key").alias("shorter"), F.col("p").alias("p_shorter"))
     seen = counts.join(own, "context").join(before, "shorter")
-    seen = stored(seen.withColumn("key", sequence_key("context", "shorter")), "language-model-sequences")
+    seen = stored(seen, "language-model-sequences")
     rest = seen.groupBy("context").agg((1 - F.sum(F.col("n") - DISCOUNT) / F.max("context_n")).alias("rest"))
     p = (F.col("n") - DISCOUNT) / F.col("context_n") + F.col("rest") * F.col("p_shorter")
     predicted = seen.join(rest, "context").withColumn("p_own", p)
@@ -188,14 +220,14 @@ def fit_suffix_tree(
 ) -> SuffixTree:
     """A suffix tree of all texts of ``docs``. Words lie between ASCII white space, A-Z count as a-z, null texts as empty."""
     docs = docs.select(F.col(text).alias("text"))
-    words = stored(count_sequences(docs, 1, None).select(F.col("shorter").alias("key"), "n"), "language-model-words")
+    words = stored(count_words(docs), "language-model-words")
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     tree = SuffixTree(words, totals.n, totals.v, depth)
     known = words.select("key", F.log10((F.col("n") + 0.5) / 0.5).alias("value"), F.lit(True).alias("is_word"), "n")
     shorter = words.where(F.col("n") >= least_count).withColumn("p", (F.col("n") + 0.5) / F.lit(tree.train_tokens + 0.5 * (tree.vocabulary + 1)))
     for size in range(2, depth + 2):
         frequent = docs.sparkSession.sparkContext.broadcast(bit_map(shorter))
-        counts = count_sequences(docs, size, frequent).where(F.col("n") >= least_count)
+        counts = count_sequences(docs, size, frequent, least_count, tree.train_tokens)
         shorter, entries = longer_states(shorter, counts, least_gain)
         known = known.unionByName(entries)
     tree.entries = stored(known, "language-model")
@@ -239,15 +271,18 @@ def score_texts(docs: DataFrame, tree: SuffixTree, text: str = "text", shared_pa
     """
     often, others = shared_entries(tree, shared_part)
     table, depth = docs.sparkSession.sparkContext.broadcast(often), tree.depth
+    # A text gets an answer from each part of the table, so their number grows more slowly than the corpus.
+    bits = max((tree.train_tokens.bit_length() - 15) // 3, 1)
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, open_keys, open_texts, n_texts, n_open = [], [], [], 0, 0
         for batch in batches:
             for at, words in word_batches(batch, lower=True):
                 tokens, counts = with_ends(words)
                 n = len(counts)
                 text_of = np.repeat(np.arange(n), counts)
                 found = {"n_tokens": counts, "n_known": np.zeros(n, np.int64), "base": np.zeros(n), "more": np.zeros(n)}
-                open_keys, open_texts, shorter = [], [], None
+                shorter = None
                 for size, (keys, begins) in enumerate(sequences(tokens, counts, depth + 1), 1):
                     # A longer sequence passes the state of its context and may have an entry of its own.
                     for wanted in (keys[begins],) if size == 1 else (keys[begins], ~shorter[begins]):
@@ -256,24 +291,100 @@ def score_texts(docs: DataFrame, tree: SuffixTree, text: str = "text", shared_pa
                         if size == 1:
                             found["n_known"] = np.bincount(text_of[hits], minlength=n)
                         open_keys.append(wanted[unsettled])
-                        open_texts.append(text_of[begins[unsettled]])
+                        open_texts.append((text_of[begins[unsettled]] + n_texts).astype(np.int32))
+                        n_open += len(unsettled)
                     shorter = keys
-                ids = batch.column("doc_id").slice(at, n)
-                # These rows have no entry to find; their keys only spread them.
-                yield pa.record_batch({"doc_id": ids, "key": pa.array(at + np.arange(n)), **{k: pa.array(v) for k, v in found.items()}})
-                keys, texts = np.concatenate(open_keys), np.concatenate(open_texts)
-                nothing = {k: pa.nulls(len(keys), pa.array(v).type) for k, v in found.items()}
-                yield pa.record_batch({"doc_id": ids.take(pa.array(texts)), "key": pa.array(keys.view(np.int64)), **nothing})
+                ids.append(batch.column("doc_id").slice(at, n))
+                n_texts += n
+                # What is settled needs no part of the table; the number only spreads it.
+                yield message([at % (1 << bits)], [ids[-1]], [pack(found)])
+                if n_open > GATHERED:
+                    yield asked(pa.concat_arrays(ids), np.concatenate(open_keys), np.concatenate(open_texts), bits)
+                    ids, open_keys, open_texts, n_texts, n_open = [], [], [], 0, 0
+        if n_open:
+            yield asked(pa.concat_arrays(ids), np.concatenate(open_keys), np.concatenate(open_texts), bits)
+
+    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The entries of a part come before what asks for them.
+        entries, known = [], Entries.of([])
+        for batch in batches:
+            at = 0
+            for row in np.flatnonzero(batch.column("packed").is_valid().to_numpy(zero_copy_only=False)):
+                if row > at:
+                    entries.append(batch.slice(at, row - at))
+                if entries:
+                    entries, known = [], Entries.of(entries)
+                at = row + 1
+                ids, rows = batch.column("doc_ids")[row].values, unpack(batch.column("packed")[row])
+                settled = "key" not in rows.column_names
+                sums = {name: rows[name].combine_chunks() for name in rows.column_names} if settled else known.sums(rows, len(ids))
+                yield pa.record_batch({"doc_id": ids, **sums})
+            if at < len(batch):
+                entries.append(batch.slice(at))
 
     rows = docs.select("doc_id", F.col(text).alias("text"))
-    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, key long, n_tokens long, n_known long, base double, more double"
-    known = others.select("key", "value", "is_word")
-    found = rows.mapInArrow(sums, schema).join(known, "key", "left")
-    total = lambda *parts: sum((F.coalesce(F.sum(x), F.lit(0.0)) for x in parts), F.lit(0.0))
-    base = total("base", F.when(F.col("is_word"), F.col("value"))) + F.sum("n_tokens") * tree.unseen
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    known = others.select(F.shiftrightunsigned("key", 64 - bits).alias("part"), "key", "value", "is_word")
+    both = known.unionByName(rows.mapInArrow(lookups, f"part long, doc_ids array<{id_type}>, packed binary"), allowMissingColumns=True)
+    both = both.repartition("part").sortWithinPartitions(F.col("part") * 2 + F.col("packed").isNotNull().cast("long"))
+    found = both.mapInArrow(answers, f"doc_id {id_type}, n_tokens long, n_known long, base double, more double")
+    base = F.sum("base") + F.sum("n_tokens") * tree.unseen
     return found.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + F.count_if("is_word")).alias("n_known"),
-        base.alias("base_score"),
-        (base + total("more", F.when(~F.col("is_word"), F.col("value")))).alias("score"),
+        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), base.alias("base_score"), (base + F.sum("more")).alias("score")
     )
+
+
+def message(parts: list[int], ids: list[pa.Array], packed: list[bytes]) -> pa.RecordBatch:
+    """Rows for parts of the table: the texts that each is about, and its packed numbers."""
+    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    doc_ids = pa.ListArray.from_arrays(pa.array(offsets), pa.concat_arrays(ids))
+    return pa.record_batch({"part": pa.array(parts, pa.int64()), "doc_ids": doc_ids, "packed": pa.array(packed, pa.binary())})
+
+
+def asked(ids: pa.Array, keys: np.ndarray, texts: np.ndarray, bits: int) -> pa.RecordBatch:
+    """For each part of the table its ``keys``, each once, with the places in ``ids`` of all texts that need it."""
+    order = np.argsort(keys)
+    keys, texts = keys[order], texts[order]
+    bounds = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    parts, own_ids, packed = [], [], []
+    for part in np.flatnonzero(np.diff(bounds)):
+        own, needed = keys[bounds[part] : bounds[part + 1]], texts[bounds[part] : bounds[part + 1]]
+        first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+        present = np.zeros(len(ids), bool)
+        present[needed] = True
+        places = (np.cumsum(present, dtype=np.int32) - 1)[needed]
+        by_key = pa.ListArray.from_arrays(pa.array(np.append(first, len(own)).astype(np.int32)), pa.array(places))
+        parts.append(int(part))
+        own_ids.append(ids.take(pa.array(np.flatnonzero(present))))
+        packed.append(pack({"key": own[first], "texts": by_key}))
+    return message(parts, own_ids, packed)
+
+
+@dataclass
+class Entries:
+    """One part of the table, sorted by key."""
+
+    keys: np.ndarray
+    values: np.ndarray
+    is_word: np.ndarray
+
+    @classmethod
+    def of(cls, batches: list[pa.RecordBatch]) -> Entries:
+        """The entries in the rows ``key, value, is_word`` of all ``batches``."""
+        column = lambda name, kind: np.concatenate([np.empty(0, kind), *(b.column(name).to_numpy(zero_copy_only=False).astype(kind) for b in batches)])
+        keys = column("key", np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        return cls(keys[order], column("value", np.float64)[order], column("is_word", bool)[order])
+
+    def sums(self, rows: pa.Table, n: int) -> dict[str, np.ndarray]:
+        """What the entries of the keys in ``rows`` add to each of ``n`` texts."""
+        keys, texts = rows["key"].to_numpy().view(np.uint64), rows["texts"].combine_chunks()
+        at = np.searchsorted(self.keys, keys)
+        hit = at < len(self.keys)
+        hit[hit] = self.keys[at[hit]] == keys[hit]
+        values, is_word = np.zeros(len(keys)), np.zeros(len(keys), bool)
+        values[hit], is_word[hit] = self.values[at[hit]], self.is_word[at[hit]]
+        times, places = np.diff(texts.offsets.to_numpy()), texts.flatten().to_numpy()
+        add = lambda x: np.bincount(places, np.repeat(x, times), n)
+        base, every = add(np.where(is_word, values, 0)), add(np.where(is_word, 0, values))
+        return {"n_tokens": np.zeros(n, np.int64), "n_known": add(is_word).astype(np.int64), "base": base, "more": every}

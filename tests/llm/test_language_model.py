@@ -8,11 +8,14 @@ import re
 from collections import Counter, defaultdict
 from math import log10
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from helpers import data
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.language_model import DISCOUNT, LEAST_COUNT, fit_suffix_tree, score_texts
+from ledgerlens.llm.language_model import DISCOUNT, LEAST_COUNT, asked, fit_suffix_tree, score_texts
+from ledgerlens.llm.packed_rows import pack, unpack
 
 
 def tokens(text: str | None) -> tuple[str, ...]:
@@ -94,3 +97,26 @@ def test_contexts_predict_held_out_texts(spark):
     scores = score_texts(docs.where(held_out), fit_suffix_tree(docs.where(~held_out)))
     total = scores.agg(F.sum("base_score").alias("base"), F.sum("score").alias("score"), F.sum("n_tokens").alias("n")).first()
     assert (total.score - total.base) / total.n > 0.01
+
+
+def test_a_key_that_many_texts_need_moves_once():
+    keys = np.random.default_rng(3).integers(0, 2**64, 20_000, np.uint64)
+    needed, texts = np.tile(keys, 5), np.repeat(np.arange(5, dtype=np.int32), len(keys))
+    rows = asked(pa.array([10, 11, 12, 13, 14]), needed, texts, 2)
+    assert rows["part"].to_pylist() == [0, 1, 2, 3]
+    parts = [unpack(x) for x in rows["packed"]]
+    assert np.array_equal(np.concatenate([x["key"].to_numpy().view(np.uint64) for x in parts]), np.sort(keys))
+    assert all(sorted(x) == [0, 1, 2, 3, 4] for part in parts for x in part["texts"].to_pylist())
+    assert rows["doc_ids"].to_pylist() == [[10, 11, 12, 13, 14]] * 4
+    # Moved one by one, each would take a key and an id of 8 bytes.
+    assert rows.nbytes < 4 * len(needed)
+
+
+def test_packed_sequences_take_half_of_their_bytes():
+    rng = np.random.default_rng(4)
+    words = rng.integers(0, 2**64, 2_000, np.uint64)
+    pairs = {"context": np.sort(rng.choice(words, 50_000)), "shorter": rng.choice(words, 50_000), "n": np.ones(50_000, np.int64)}
+    packed = pack(pairs, repeated=["context", "shorter"])
+    assert len(packed) < 8 * 50_000
+    rows = unpack(pa.scalar(packed))
+    assert all(np.array_equal(rows[name].to_numpy().view(x.dtype), x) for name, x in pairs.items())
